@@ -73,3 +73,16 @@ def retention(spark: SparkSession, data_dir: str, max_offset: int = 24) -> DataF
     from tillroll.operators.cohorts import retention_matrix
     return materialize(retention_matrix(activity(spark, data_dir), cohorts(spark, data_dir),
                                         last_month(spark, data_dir), max_offset))
+
+
+def modelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.config import DEFAULT_CALENDAR
+    from tillroll.operators.clv import modelled_sales as _sales
+    return _sales(classified(spark, data_dir), cohorts(spark, data_dir),
+                  DEFAULT_CALENDAR.first_cohort)
+
+
+def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration and holdout summaries, materialized: fits and scoring reuse them."""
+    from tillroll.operators.clv import calibration_holdout
+    return materialize(calibration_holdout(modelled_sales(spark, data_dir)))
