@@ -10,6 +10,9 @@ in one task as raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +32,12 @@ def _money_sum(cond: Column, col: str) -> Column:
     return F.sum(F.when(cond, F.col(col)))
 
 
-def customer_invoice_rollup(txn: DataFrame) -> DataFrame:
-    """Identified lines grouped to (customer, invoice, country, sale month)."""
+def customer_invoice_rollup(txn: DataFrame, keys: Sequence[Column] = ()) -> DataFrame:
+    """Identified lines grouped to (keys..., customer, invoice, country, sale month)."""
     tt = F.col("transaction_type")
     is_sale = tt == config.SALE
     return (txn.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", "invoice", "country",
+            .groupBy(*keys, "customer_id", "invoice", "country",
                      F.when(is_sale, month_start("invoice_ts")).alias("sale_month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.max(tt.isin(*config.CUSTOMER_TYPES).cast("int")).alias("has_customer_type"),
@@ -48,16 +51,12 @@ def customer_invoice_rollup(txn: DataFrame) -> DataFrame:
                  _money_sum(tt == config.CANCELLATION, "line_value").alias("cancelled")))
 
 
-def customer_table(txn: DataFrame) -> DataFrame:
-    """One row per identified customer with a sale, cancellation or free-item line.
-
-    Country is the most frequent over all the customer's lines of any type,
-    ties to the smallest name. Counts of orders are distinct invoices; money
-    sums are exact decimals and 0 when empty.
-    """
-    rollup = customer_invoice_rollup(txn)
+def customers_from_rollup(rollup: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Customer measures from the invoice roll-up, per (keys..., customer)."""
+    keys = list(keys)
+    cust = [*keys, "customer_id"]
     invoices = (rollup.where(F.col("has_customer_type") == 1)
-                .groupBy("customer_id", "invoice")
+                .groupBy(*cust, "invoice")
                 .agg(F.max("has_sale").alias("has_sale"),
                      F.max("has_cancellation").alias("has_cancellation"),
                      F.min("first_sale_ts").alias("first_sale_ts"),
@@ -65,7 +64,7 @@ def customer_table(txn: DataFrame) -> DataFrame:
                      F.sum("items").alias("items"),
                      F.sum("gross").alias("gross"),
                      F.sum("cancelled").alias("cancelled")))
-    orders = invoices.groupBy("customer_id").agg(
+    orders = invoices.groupBy(*cust).agg(
         F.min("first_sale_ts").alias("first_purchase_date"),
         F.max("last_sale_ts").alias("last_purchase_date"),
         F.count(F.lit(1)).alias("order_count"),
@@ -74,25 +73,56 @@ def customer_table(txn: DataFrame) -> DataFrame:
         F.coalesce(F.sum("items"), F.lit(0)).cast("long").alias("item_count"),
         F.coalesce(F.sum("gross"), F.lit(0)).cast(MONEY).alias("gross_revenue"),
         (-F.coalesce(F.sum("cancelled"), F.lit(0))).cast(MONEY).alias("return_value"))
-    countries = (rollup.groupBy("customer_id", "country").agg(F.sum("lines").alias("n"))
-                 .groupBy("customer_id")
+    countries = (rollup.groupBy(*cust, "country").agg(F.sum("lines").alias("n"))
+                 .groupBy(*cust)
                  .agg(F.min_by("country", F.struct((-F.col("n")).alias("k"),
                                                    F.col("country").alias("c")))
                       .alias("country")))
     months = (rollup.where(F.col("sale_month").isNotNull())
-              .groupBy("customer_id").agg(F.count_distinct("sale_month").alias("active_months")))
-    out = (orders.join(countries, "customer_id", "left")
-           .join(months, "customer_id", "left"))
+              .groupBy(*cust).agg(F.count_distinct("sale_month").alias("active_months")))
+    out = orders.join(countries, cust, "left").join(months, cust, "left")
     net = (F.col("gross_revenue") - F.col("return_value")).cast(MONEY)
     return out.select(
-        "customer_id", "country", "first_purchase_date", "last_purchase_date", "order_count",
-        "sale_order_count", "cancellation_order_count", "item_count", "gross_revenue",
-        "return_value", net.alias("net_revenue"),
+        *keys, "customer_id", "country", "first_purchase_date", "last_purchase_date",
+        "order_count", "sale_order_count", "cancellation_order_count", "item_count",
+        "gross_revenue", "return_value", net.alias("net_revenue"),
         F.coalesce("active_months", F.lit(0)).cast("long").alias("active_months"),
         F.when(F.col("sale_order_count") > 0,
                net.cast("double") / F.col("sale_order_count")).alias("average_order_value"))
 
 
+def customer_table(txn: DataFrame) -> DataFrame:
+    """One row per identified customer with a sale, cancellation or free-item line.
+
+    Country is the most frequent over all the customer's lines of any type,
+    ties to the smallest name. Counts of orders are distinct invoices; money
+    sums are exact decimals and 0 when empty.
+    """
+    return customers_from_rollup(customer_invoice_rollup(txn))
+
+
+def customers_as_of(txn: DataFrame, cutoffs: Sequence[dt.datetime],
+                    key: str = "cutoff_ts") -> DataFrame:
+    """The customer table rebuilt from the lines known at each cutoff (ts <= cutoff).
+
+    Each line is tagged with the first cutoff at or after it; the small
+    invoice roll-up, not the lines, is then repeated for the later cutoffs.
+    """
+    ordered = sorted(cutoffs)
+    bucket = F.lit(None).cast("timestamp_ntz")
+    for c in reversed(ordered):
+        bucket = F.when(F.col("invoice_ts") <= F.lit(c).cast("timestamp_ntz"),
+                        F.lit(c).cast("timestamp_ntz")).otherwise(bucket)
+    rollup = customer_invoice_rollup(txn.withColumn("_bucket", bucket)
+                                     .where(F.col("_bucket").isNotNull()), [F.col("_bucket")])
+    spark = txn.sparkSession
+    cut = spark.createDataFrame([(c,) for c in ordered], f"{key} timestamp_ntz")
+    # The cutoff list is a handful of rows given by the caller.
+    expanded = (rollup.crossJoin(F.broadcast(cut)).where(F.col("_bucket") <= F.col(key))
+                .drop("_bucket"))
+    return customers_from_rollup(expanded, [key])
+
+
 def snapshot_date(txn: DataFrame, ts: str = "invoice_ts") -> DataFrame:
     """One row: the date after the latest line of any type."""
     return txn.agg(F.date_add(F.to_date(F.max(ts)), 1).alias("snapshot_date"))
