@@ -15,7 +15,9 @@ from tillroll.operators import cohorts as coh_ops
 from tillroll.operators import stats
 from tillroll.plans import stages
 
-FIRST = F.lit(DEFAULT_CALENDAR.first_cohort).cast("date")
+def _first():
+    """The left-censored first cohort month."""
+    return F.lit(DEFAULT_CALENDAR.first_cohort).cast("date")
 
 
 def _one_row_left(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def retention_milestones(spark: SparkSession, data_dir: str, offsets=(1, 3, 6, 1
 def _m1(spark: SparkSession, data_dir: str) -> DataFrame:
     return (stages.retention(spark, data_dir)
             .where((F.col("month_offset") == 1) & F.col("retention_pct").isNotNull()
-                   & (F.col("cohort_month") != FIRST)))
+                   & (F.col("cohort_month") != _first())))
 
 
 def early_retention_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def early_retention_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_decay_test(spark: SparkSession, data_dir: str, early: int = 1,
                          late: int = 12) -> DataFrame:
     """Paired Wilcoxon signed-rank test of early against late retention across cohorts."""
-    m = stages.retention(spark, data_dir).where(F.col("cohort_month") != FIRST)
+    m = stages.retention(spark, data_dir).where(F.col("cohort_month") != _first())
     pairs = (m.where(F.col("month_offset").isin(early, late))
              .groupBy("cohort_month")
              .agg(F.max(F.when(F.col("month_offset") == early, F.col("retention_pct"))).alias("_e"),
@@ -96,7 +98,7 @@ def retention_trend_test(spark: SparkSession, data_dir: str, offsets=(1, 3)) ->
     """Spearman correlation of cohort start month with retention at chosen offsets."""
     m = (stages.retention(spark, data_dir)
          .where(F.col("month_offset").isin(*offsets) & F.col("retention_pct").isNotNull()
-                & (F.col("cohort_month") != FIRST))
+                & (F.col("cohort_month") != _first()))
          .withColumn("_month", F.unix_date("cohort_month")))
     res = stats.spearman(m, "_month", "retention_pct", by=["month_offset"])
     wanted = spark.createDataFrame([(o,) for o in offsets], "month_offset int")
@@ -136,7 +138,7 @@ def cohort_age_confound(spark: SparkSession, data_dir: str, mature: int = 12) ->
     cohorts = stages.cohorts(spark, data_dir)
     last = stages.last_month(spark, data_dir)
     per = (seg.join(cohorts, "customer_id")
-           .where(F.col("cohort_month") != FIRST)
+           .where(F.col("cohort_month") != _first())
            .groupBy("cohort_month")
            .agg(F.count(F.lit(1)).alias("_n"),
                 F.count_if(F.col("segment") == "Champions").alias("_champ"),

@@ -74,7 +74,3 @@ def winsorize_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantile_bin_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg_ops.quantile_bin_diagnostics(stages.rfm(spark, data_dir))
 
-
-def build_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.plans.build import build_rfm_segments as _build
-    return _build(spark, data_dir)

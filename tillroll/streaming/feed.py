@@ -1,22 +1,21 @@
 """Structured Streaming over the late line feed.
 
-The feed is read as a file stream in delivery order. Redelivered lines are
-dropped by a stateful operator keyed by ``line_ref``: the first delivery (the
-smallest delivery id within a micro-batch) is kept and the key is remembered
-in the state store, so a redelivery in any later batch, or after a restart,
-adds nothing. Progress lives in the query's checkpoint folder; every sink
-below writes its output for micro-batch ``n`` to a location named after ``n``
-and replaces it on a replay, so a restart neither loses nor repeats a line.
+The feed is read as a file stream in delivery order and handled one
+micro-batch at a time. Within a batch each ``line_ref`` keeps its first
+delivery (smallest delivery id); across batches a line is new only when no
+earlier batch stored its ``line_ref`` - an insert-only merge against the keys
+already written. Progress lives in the query's checkpoint folder, and every
+output of batch ``n`` goes to a location named after ``n`` that a replay
+replaces, while the merge for batch ``n`` reads only batches before ``n``; so a
+restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.operators.transactions import classify_transactions
 from tillroll.sources.tables import FEED_SCHEMA
@@ -32,24 +31,48 @@ def feed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) ->
             .parquet(source))
 
 
-def _keep_first(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["delivery_id"].idxmin()]]
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id}"
+
+
+def first_in_batch(batch: DataFrame) -> DataFrame:
+    """One row per line_ref of the batch: the delivery with the smallest delivery id."""
+    cols = [c for c in FEED_SCHEMA.fieldNames() if c != "line_ref"]
+    return (batch.groupBy("line_ref")
+            .agg(F.min_by(F.struct(*cols), "delivery_id").alias("_first"))
+            .select("line_ref", "_first.*"))
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """One row per line_ref over the whole stream: its first delivery."""
-    return stream.groupBy("line_ref").applyInPandasWithState(
-        _keep_first, FEED_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
+
+
+def stored_keys(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
+    """line_ref values stored by batches before ``before_batch``, or None if none exist."""
+    try:
+        return spark.read.parquet(root).where(F.col("batch_id") < before_batch).select("line_ref")
+    except Exception as exc:
+        if _missing(exc):
+            return None
+        raise
+
+
+def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, keys_root: str) -> DataFrame:
+    """Deduplicated, labelled lines of the batch that no earlier batch stored.
+
+    The stored keys are first narrowed to those of this batch by a semi-join,
+    so the merge reads one column of the store and shuffles only matches.
+    """
+    first = first_in_batch(batch)
+    seen = stored_keys(spark, keys_root, batch_id)
+    if seen is not None:
+        mine = seen.join(first.select("line_ref"), "line_ref", "left_semi")
+        first = first.join(mine, "line_ref", "left_anti")
+    return typed_feed_lines(first)
 
 
 def typed_feed_lines(first: DataFrame) -> DataFrame:
-    """Deduplicated feed lines with their type and value, in the stored layout."""
+    """Feed lines with their type and value, in the stored layout."""
     return (classify_transactions(first.withColumn("source", F.lit("feed")))
             .withColumnRenamed("arrived_at", "first_arrived_at")
             .select("delivery_id", *FEED_LINE_COLUMNS))
@@ -57,8 +80,19 @@ def typed_feed_lines(first: DataFrame) -> DataFrame:
 
 def run_to_end(stream: DataFrame, checkpoint: str,
                on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now through ``on_batch`` and stop."""
-    query = (stream.writeStream.foreachBatch(on_batch)
+    """Process everything available now through ``on_batch`` and stop.
+
+    Each micro-batch is persisted while ``on_batch`` runs, so it is read from
+    the source once however often the handler uses it.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -66,32 +100,52 @@ def run_to_end(stream: DataFrame, checkpoint: str,
         raise RuntimeError(str(query.exception()))
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def run_deduplicated(spark: SparkSession, source: str, checkpoint: str, keys_root: str,
+                     on_lines: Callable[[DataFrame, int], None],
+                     files_per_trigger: int = 1) -> None:
+    """Feed ``on_lines`` the new deduplicated lines of each batch.
+
+    After ``on_lines`` the accepted keys are stored under ``keys_root`` for the
+    batch id, unless ``on_lines`` stores them there itself (the line stage does).
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = new_lines(spark, batch, batch_id, keys_root).persist()
+        try:
+            on_lines(lines, batch_id)
+        finally:
+            lines.unpersist()
+
+    run_to_end(feed_stream(spark, source, files_per_trigger), checkpoint, handle)
+
+
+def write_keys(lines: DataFrame, keys_root: str, batch_id: int) -> None:
+    """Record the line_refs a batch accepted."""
+    lines.select("line_ref").write.mode("overwrite").parquet(batch_path(keys_root, batch_id))
 
 
 def append_feed_lines(spark: SparkSession, source: str, stage: str, checkpoint: str,
                       files_per_trigger: int = 1) -> DataFrame:
-    """Append each new deduplicated, labelled feed line to the stage exactly once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(stage, batch_id))
+    """Append each new deduplicated, labelled feed line to the stage exactly once.
+
+    The stage doubles as the key store of the merge.
+    """
+    def write(lines: DataFrame, batch_id: int) -> None:
+        lines.write.mode("overwrite").parquet(batch_path(stage, batch_id))
 
-    stream = typed_feed_lines(first_deliveries(feed_stream(spark, source, files_per_trigger)))
-    run_to_end(stream, checkpoint, write)
+    run_deduplicated(spark, source, checkpoint, stage, write, files_per_trigger)
     return read_batches(spark, stage, FEED_LINE_COLUMNS)
 
 
+def typed_schema(spark: SparkSession) -> DataFrame:
+    """An empty frame with the stored layout of deduplicated feed lines."""
+    return typed_feed_lines(spark.createDataFrame([], FEED_SCHEMA))
+
+
 def read_batches(spark: SparkSession, root: str, columns) -> DataFrame:
     """All micro-batch outputs under ``root``; empty when no batch has written yet."""
-    schema = typed_schema(spark).select(*columns).schema
     try:
         return spark.read.parquet(root).select(*columns)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
+        if _missing(exc):
+            return spark.createDataFrame([], typed_schema(spark).select(*columns).schema)
         raise
-
-
-def typed_schema(spark: SparkSession) -> DataFrame:
-    """An empty frame with the stored layout of deduplicated feed lines."""
-    return typed_feed_lines(spark.createDataFrame([], FEED_SCHEMA))

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from tillroll import config
 from tillroll.functions.rules import month_offset, month_start
 from tillroll.operators.customers import customer_invoice_rollup, customers_from_rollup
-from tillroll.streaming.feed import (
-    batch_path, feed_stream, first_deliveries, read_batches, run_to_end, typed_feed_lines,
-)
+from tillroll.streaming.feed import batch_path, read_batches, run_deduplicated, write_keys
 
 # Rows of the invoice roll-up are merged by these keys.
 ROLLUP_KEYS = ("customer_id", "invoice", "country", "sale_month")
@@ -31,10 +29,6 @@ def _merge_rollup(rollup: DataFrame) -> DataFrame:
         F.sum("cancelled").alias("cancelled"))
 
 
-def _as_lines(feed: DataFrame) -> DataFrame:
-    return feed.withColumnRenamed("first_arrived_at", "arrived_at")
-
-
 class CustomerUpsert:
     """The customer table kept current by merging the customers each batch touches.
 
@@ -96,12 +90,14 @@ def incremental_customer_upsert(spark: SparkSession, txn: DataFrame, source: str
     if store.latest() < 0:
         store.initial(txn)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    keys = f"{root}/keys"
+
+    def on_lines(lines: DataFrame, batch_id: int) -> None:
         # Versions are numbered by batch: batch n reads version n and writes n + 1.
-        store.merge(batch, batch_id)
+        store.merge(lines, batch_id)
+        write_keys(lines, keys, batch_id)
 
-    stream = typed_feed_lines(first_deliveries(feed_stream(spark, source)))
-    run_to_end(stream, checkpoint, on_batch)
+    run_deduplicated(spark, source, checkpoint, keys, on_lines)
     return store.table(store.latest())
 
 
@@ -134,7 +130,6 @@ def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
             F.count(F.lit(1)).alias("lines"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         batch.where(~_on_time(close_days)).write.mode("overwrite") \
             .parquet(batch_path(f"{root}/late_lines", batch_id))
         partials(batch.where(_on_time(close_days))) \
@@ -163,10 +158,9 @@ def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
                    .join(emitted, "invoice_date", "left_anti"))
         closing.select(*_daily_columns()).write.mode("overwrite") \
             .parquet(batch_path(f"{root}/closed_days", batch_id))
-        batch.unpersist()
+        write_keys(batch, f"{root}/keys", batch_id)
 
-    stream = typed_feed_lines(first_deliveries(feed_stream(spark, source)))
-    run_to_end(stream, checkpoint, on_batch)
+    run_deduplicated(spark, source, checkpoint, f"{root}/keys", on_batch)
     return daily_view(spark, root, close_days)
 
 
@@ -229,9 +223,9 @@ def monthly_activity(spark: SparkSession, txn: DataFrame, source: str, root: str
                                      "left_semi")
         (new.join(touched_stored, ["customer_id", "activity_month"], "left_anti")
          .write.mode("overwrite").parquet(batch_path(f"{root}/pairs", batch_id)))
+        write_keys(batch, f"{root}/keys", batch_id)
 
-    stream = typed_feed_lines(first_deliveries(feed_stream(spark, source)))
-    run_to_end(stream, checkpoint, on_batch)
+    run_deduplicated(spark, source, checkpoint, f"{root}/keys", on_batch)
     return activity_view(spark, root)
 
 
