@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-import random
 
 import numpy as np
 import pytest
@@ -45,7 +45,7 @@ def test_calibration_counts_days_and_respects_the_cutoff_time(spark):
     assert set(got) == {1}
     r = got[1]
     assert (r["frequency_cal"], r["recency_cal"]) == (1, 50)
-    assert r["T_cal"] == (cal_end.date() - __import__("datetime").date(2011, 1, 10)).days
+    assert r["T_cal"] == (cal_end.date() - dt.date(2011, 1, 10)).days
     assert r["monetary_value_cal"] == 10.0
     assert r["frequency_holdout"] == 1 and r["monetary_value_holdout"] == 4.0
 

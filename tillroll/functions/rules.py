@@ -79,3 +79,17 @@ def month_offset(later: Column | str, earlier: Column | str) -> Column:
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return ((F.year(a) - F.year(b)) * 12 + (F.month(a) - F.month(b))).cast("int")
+
+
+def is_type(kind: str) -> Column:
+    """``transaction_type == kind`` plus the plain column conditions that type implies.
+
+    The extra conditions are redundant but can be pushed into the Parquet scan,
+    where the type expression cannot, so row groups without such lines are skipped.
+    """
+    cond = F.col("transaction_type") == kind
+    if kind == "sale":
+        cond = cond & (F.col("quantity") > 0) & (F.col("price") > 0)
+    elif kind == "cancellation":
+        cond = cond & F.col("invoice").startswith(config.CANCELLATION_PREFIX)
+    return cond

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillroll import config
 from tillroll.config import Calendar, ClvParams
 from tillroll.functions.clv import expected_order_value, expected_purchases, probability_alive
+from tillroll.functions.rules import is_type
 
 
 def modelled_sales(txn: DataFrame, cohorts: DataFrame, first_cohort: dt.date) -> DataFrame:
     """Identified sale lines of customers outside the left-censored first cohort."""
     keep = cohorts.where(F.col("cohort_month") != F.lit(first_cohort).cast("date"))
-    return (txn.where((F.col("transaction_type") == config.SALE) & F.col("customer_id").isNotNull())
+    return (txn.where(is_type(config.SALE) & F.col("customer_id").isNotNull())
             .join(keep.select("customer_id"), "customer_id", "left_semi"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import config
-from tillroll.functions.rules import month_offset, month_start
+from tillroll.functions.rules import is_type, month_offset, month_start
 
 
 def cohort_assignment(customers: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def monthly_activity(txn: DataFrame, cohorts: DataFrame) -> DataFrame:
 
     Months holding only returns, free items or other types do not count.
     """
-    months = (txn.where((F.col("transaction_type") == config.SALE)
+    months = (txn.where(is_type(config.SALE)
                         & F.col("customer_id").isNotNull())
               .select("customer_id", month_start("invoice_ts").alias("activity_month"))
               .distinct())
@@ -75,10 +75,10 @@ def retention_check(txn: DataFrame, activity: DataFrame, cohorts: DataFrame,
 
     cell_recount recounts every observed cell directly from the sale lines.
     """
-    first_sale = (txn.where((F.col("transaction_type") == config.SALE)
+    first_sale = (txn.where(is_type(config.SALE)
                             & F.col("customer_id").isNotNull())
                   .groupBy("customer_id").agg(month_start(F.min("invoice_ts")).alias("_first")))
-    recount_months = (txn.where((F.col("transaction_type") == config.SALE)
+    recount_months = (txn.where(is_type(config.SALE)
                                 & F.col("customer_id").isNotNull())
                       .select("customer_id", month_start("invoice_ts").alias("_month"))
                       .distinct()

@@ -7,21 +7,32 @@ of rows holding it (``t``) and the number of rows strictly below it
 ``sum(t^3 - t)`` and the order statistic at zero-based position ``j`` is the
 value with ``below <= j < below + t``.
 
-The table is built without a window over a whole group: distinct values are
-counted first (which collapses ties and hot keys), cut into buckets at sketched
-bounds, ranked inside each bucket in parallel, and shifted by the totals of the
-lower buckets, which form a small table.
+The table is built without a window over a whole group:
+
+1. distinct values are counted (which collapses ties and hot keys);
+2. a rank sketch per group places bucket bounds - a few numbers per group
+   that reach the driver;
+3. the row total of each (group, bucket) - again a small table - gives each
+   bucket the number of rows of the lower buckets;
+4. each bucket is ranked by a window partitioned by (group, bucket), in
+   parallel, and shifted by its offset.
+
+Steps 2 and 3 are small eager aggregates, so the final plan reads the counts
+once and joins only small local tables. Quantiles need only the buckets that
+hold their order statistics, so only those are sorted.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Relative rank error of the sketch that places bucket bounds. The bounds only
-# balance the buckets; ranks stay exact whatever they are.
+# Rank error of the sketch that places bucket bounds. The bounds only balance
+# the buckets; ranks stay exact whatever they are.
 _SKETCH_ACCURACY = 1000
 
 
@@ -35,6 +46,82 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
             .groupBy(*by, value).agg(F.count(F.lit(1)).alias("t")))
 
 
+class _Layout:
+    """Bucket bounds and per-bucket offsets of a counted column, held on the driver."""
+
+    def __init__(self, counts: DataFrame, value: str, by: Sequence[str]):
+        self.spark = counts.sparkSession
+        self.value = value
+        self.by = list(by)
+        self.key_fields = [counts.schema[c] for c in self.by]
+        nb = _buckets(counts)
+        probs = [i / nb for i in range(1, nb)]
+        rows = (counts.groupBy(*self.by)
+                .agg(F.percentile_approx(F.col(value).cast("double"), probs,
+                                         _SKETCH_ACCURACY).alias("_bounds"))
+                .collect())
+        self.bounds = {tuple(r[c] for c in self.by): [float(b) for b in r["_bounds"]]
+                       for r in rows}
+        self.bucketed = self._assign(counts)
+        totals = self.bucketed.groupBy(*self.by, "_bucket").agg(F.sum("t").alias("_tot")).collect()
+        per_key: dict[tuple, list[tuple[int, int]]] = {}
+        for r in totals:
+            per_key.setdefault(tuple(r[c] for c in self.by), []).append((r["_bucket"], r["_tot"]))
+        self.offsets: dict[tuple, list[tuple[int, int, int]]] = {}
+        self.sizes: dict[tuple, int] = {}
+        for key, buckets in per_key.items():
+            running = 0
+            spans = []
+            for bucket, tot in sorted(buckets):
+                spans.append((bucket, running, int(tot)))
+                running += int(tot)
+            self.offsets[key] = spans
+            self.sizes[key] = running
+
+    def _key_schema(self, extra: list[T.StructField]) -> T.StructType:
+        return T.StructType([T.StructField(f.name, f.dataType, True) for f in self.key_fields]
+                            + extra)
+
+    def _join_small(self, df: DataFrame, small: DataFrame) -> DataFrame:
+        # The small side has one row per group (or per group and bucket).
+        return df.join(F.broadcast(small), on=self.by) if self.by else df.crossJoin(F.broadcast(small))
+
+    def _assign(self, counts: DataFrame) -> DataFrame:
+        bounds = self.spark.createDataFrame(
+            [(*k, b) for k, b in self.bounds.items()],
+            self._key_schema([T.StructField("_bounds", T.ArrayType(T.DoubleType()))]))
+        v = F.col(self.value).cast("double")
+        return (self._join_small(counts, bounds)
+                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b <= v)))
+                .drop("_bounds"))
+
+    def offsets_frame(self, buckets: set | None = None) -> DataFrame:
+        rows = [(*k, b, off) for k, spans in self.offsets.items() for b, off, _ in spans
+                if buckets is None or (k, b) in buckets]
+        return self.spark.createDataFrame(
+            rows, self._key_schema([T.StructField("_bucket", T.IntegerType()),
+                                    T.StructField("_offset", T.LongType())]))
+
+    def ranked(self, buckets: set | None = None) -> DataFrame:
+        """(by..., value, t, below), for all buckets or only the given (key, bucket) pairs."""
+        inside = Window.partitionBy(*self.by, "_bucket").orderBy(self.value).rowsBetween(
+            Window.unboundedPreceding, -1)
+        offsets = self.offsets_frame(buckets)
+        base = self.bucketed
+        if buckets is not None:
+            base = base.join(F.broadcast(offsets.select(*self.by, "_bucket")),
+                             on=[*self.by, "_bucket"], how="left_semi")
+        local = base.withColumn("_local", F.coalesce(F.sum("t").over(inside), F.lit(0)))
+        return (local.join(F.broadcast(offsets), on=[*self.by, "_bucket"])
+                .select(*self.by, self.value, "t",
+                        (F.col("_offset") + F.col("_local")).alias("below")))
+
+    def bucket_of(self, key: tuple, position: int) -> int:
+        spans = self.offsets[key]
+        starts = [off for _, off, _ in spans]
+        return spans[bisect.bisect_right(starts, position) - 1][0]
+
+
 def ranks_from_counts(counts: DataFrame, value: str, by: Sequence[str] = (),
                       count_col: str = "t") -> DataFrame:
     """Turn (by..., value, count) into (by..., value, t, below).
@@ -42,27 +129,8 @@ def ranks_from_counts(counts: DataFrame, value: str, by: Sequence[str] = (),
     ``below`` is the number of rows of the group whose value is strictly
     smaller. Group keys must not be null.
     """
-    by = list(by)
-    nb = _buckets(counts)
     counts = counts.select(*by, value, F.col(count_col).cast("long").alias("t"))
-    probs = [i / nb for i in range(1, nb)]
-    bounds = counts.groupBy(*by).agg(
-        F.percentile_approx(F.col(value), probs, _SKETCH_ACCURACY).alias("_bounds"))
-    if by:
-        bucketed = counts.join(bounds, on=by)
-    else:
-        bucketed = counts.crossJoin(bounds)
-    bucketed = bucketed.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b <= F.col(value)))).drop("_bounds")
-    inside = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.coalesce(F.sum("t").over(inside), F.lit(0)))
-    totals = bucketed.groupBy(*by, "_bucket").agg(F.sum("t").alias("_tot"))
-    lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_bucket",
-                            F.coalesce(F.sum("_tot").over(lower), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, on=[*by, "_bucket"])
-            .select(*by, value, "t", (F.col("_offset") + F.col("_local")).alias("below")))
+    return _Layout(counts, value, by).ranked()
 
 
 def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -84,49 +152,62 @@ def tie_term(t: Column | str = "t") -> Column:
     return F.sum(td * td * td - td)
 
 
-def quantiles_from_ranks(ranks: DataFrame, value: str, probs: Sequence[float],
-                         by: Sequence[str] = (), name: str = "quantiles") -> DataFrame:
+def _lerp(v0: float, v1: float, frac: float) -> float:
+    diff = v1 - v0
+    return v1 - diff * (1.0 - frac) if frac >= 0.5 else v0 + diff * frac
+
+
+def quantiles_from_counts(counts: DataFrame, value: str, probs: Sequence[float],
+                          by: Sequence[str] = (), name: str = "quantiles") -> DataFrame:
     """Exact quantiles per group by linear interpolation at position (n - 1) p.
 
-    Returns (by..., n, name) with ``name`` an array of doubles in the order of
-    ``probs``. Only the few rows holding the needed order statistics are kept
-    by a join against a probe table of (group, p) rows.
+    Returns a small table (by..., n, name) with ``name`` an array of doubles in
+    the order of ``probs``; only the buckets holding the needed order
+    statistics are ranked.
     """
     by = list(by)
-    spark = ranks.sparkSession
-    sizes = ranks.groupBy(*by).agg(F.sum("t").alias("n"))
-    prob_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)],
-                                    "_pi int, _p double")
-    probe = sizes.crossJoin(F.broadcast(prob_df))
-    pos = (F.col("n") - 1).cast("double") * F.col("_p")
-    probe = (probe.withColumn("_pos", pos)
-             .withColumn("_j0", F.floor("_pos").cast("long"))
-             .withColumn("_frac", F.col("_pos") - F.col("_j0"))
-             .withColumn("_j1", F.least(F.col("_j0") + 1, F.col("n") - 1))
-             .withColumn("_which", F.explode(F.array(F.lit(0), F.lit(1))))
-             .withColumn("_j", F.when(F.col("_which") == 0, F.col("_j0")).otherwise(F.col("_j1"))))
-    r = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in by],
-                     F.col(value).cast("double").alias("_v"), "t", "below")
-    cond = [F.col(f"_r_{c}") == F.col(c) for c in by]
-    cond += [F.col("below") <= F.col("_j"), F.col("_j") < F.col("below") + F.col("t")]
-    cond_expr = cond[0]
-    for c in cond[1:]:
-        cond_expr = cond_expr & c
-    hits = probe.join(r, on=cond_expr, how="inner")
-    per_p = hits.groupBy(*by, "n", "_pi", "_frac").agg(
-        F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_v1"))
-    diff = F.col("_v1") - F.col("_v0")
-    q = F.when(F.col("_frac") >= 0.5, F.col("_v1") - diff * (1.0 - F.col("_frac"))) \
-         .otherwise(F.col("_v0") + diff * F.col("_frac"))
-    per_p = per_p.withColumn("_q", q)
-    return (per_p.groupBy(*by, "n")
-            .agg(F.sort_array(F.collect_list(F.struct("_pi", "_q"))).alias("_qs"))
-            .select(*by, "n", F.transform("_qs", lambda s: s["_q"]).alias(name)))
+    layout = _Layout(counts.select(*by, value, "t"), value, by)
+    wanted: dict[tuple, list[tuple[int, int, float]]] = {}
+    needed = set()
+    for key, n in layout.sizes.items():
+        spec = []
+        for p in probs:
+            pos = (n - 1) * float(p)
+            j0 = int(pos // 1)
+            j1 = min(j0 + 1, n - 1)
+            spec.append((j0, j1, pos - j0))
+            needed.add((key, layout.bucket_of(key, j0)))
+            needed.add((key, layout.bucket_of(key, j1)))
+        wanted[key] = spec
+    spark = counts.sparkSession
+    schema = layout._key_schema([T.StructField("n", T.LongType()),
+                                 T.StructField(name, T.ArrayType(T.DoubleType()))])
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    positions = sorted({j for spec in wanted.values() for j0, j1, _ in spec for j in (j0, j1)})
+    ranked = layout.ranked(needed)
+    pos_col = F.array(*[F.lit(j) for j in positions])
+    hits = (ranked.withColumn("_hit", F.filter(pos_col, lambda j: (F.col("below") <= j)
+                                               & (j < F.col("below") + F.col("t"))))
+            .where(F.size("_hit") > 0)
+            .select(*by, F.col(value).cast("double").alias("_v"), F.explode("_hit").alias("_j"))
+            .collect())
+    at = {(tuple(r[c] for c in by), r["_j"]): r["_v"] for r in hits}
+    rows = []
+    for key, spec in wanted.items():
+        qs = [_lerp(at[(key, j0)], at[(key, j1)], frac) for j0, j1, frac in spec]
+        rows.append((*key, layout.sizes[key], qs))
+    return spark.createDataFrame(rows, schema)
+
+
+def quantiles_from_ranks(ranks: DataFrame, value: str, probs: Sequence[float],
+                         by: Sequence[str] = (), name: str = "quantiles") -> DataFrame:
+    """Exact quantiles from a (by..., value, t, ...) table of counted values."""
+    return quantiles_from_counts(ranks.select(*by, value, "t"), value, probs, by, name)
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                     name: str = "quantiles") -> DataFrame:
     """Exact interpolated quantiles of ``value`` (cast to double) per group."""
     base = df.select(*by, F.col(value).cast("double").alias(value))
-    return quantiles_from_ranks(value_ranks(base, value, by), value, probs, by, name)
+    return quantiles_from_counts(value_counts(base, value, by), value, probs, by, name)

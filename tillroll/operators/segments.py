@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.functions.rules import bins_below, frequency_score, segment_label
-from tillroll.operators.ranks import exact_quantiles, quantiles_from_ranks, value_ranks
+from tillroll.operators.ranks import exact_quantiles, quantiles_from_counts, value_counts
 
 
 def interior_probs(bins: int) -> list[float]:
@@ -33,8 +33,8 @@ def score_edges(df: DataFrame, cols: Sequence[str], bins: int = 5,
         F.struct(F.lit(c).alias("_metric"), F.col(c).cast("double").alias("_x")) for c in cols
     ])).alias("_m")).select(*by, "_m._metric", "_m._x")
     keys = [*by, "_metric"]
-    q = quantiles_from_ranks(value_ranks(long, "_x", keys), "_x", interior_probs(bins), keys,
-                             name="_edges")
+    q = quantiles_from_counts(value_counts(long, "_x", keys), "_x", interior_probs(bins), keys,
+                              name="_edges")
     return q.groupBy(*by).agg(*[
         F.max(F.when(F.col("_metric") == c, F.col("_edges"))).alias(f"{c}_edges") for c in cols])
 
@@ -116,8 +116,8 @@ def describe_metrics(df: DataFrame, metrics: Sequence[str], by: Sequence[str] =
     moments = long.groupBy(*keys).agg(
         F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"), F.max("x").alias("max"))
-    quart = quantiles_from_ranks(value_ranks(long, "x", keys), "x", [0.25, 0.5, 0.75], keys,
-                                 name="_q").drop("n")
+    quart = quantiles_from_counts(value_counts(long, "x", keys), "x", [0.25, 0.5, 0.75], keys,
+                                  name="_q").drop("n")
     return (moments.join(quart, on=keys, how="left")
             .select(*keys, "n", "mean",
                     F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
@@ -142,11 +142,12 @@ def quantile_bin_diagnostics(rfm: DataFrame, metrics: Sequence[str] = ("recency_
     long = rfm.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x")) for m in metrics
     ])).alias("_m")).select("_m.metric", "_m.x")
-    ranks = value_ranks(long, "x", ["metric"])
-    distinct = ranks.groupBy("metric").agg(F.count(F.lit(1)).alias("distinct_values"))
+    counts = value_counts(long, "x", ["metric"])
+    distinct = counts.groupBy("metric").agg(F.count(F.lit(1)).alias("distinct_values"))
     frames = []
     for b in bin_counts:
-        q = quantiles_from_ranks(ranks, "x", [i / b for i in range(b + 1)], ["metric"], name="edges")
+        q = quantiles_from_counts(counts, "x", [i / b for i in range(b + 1)], ["metric"],
+                                  name="edges")
         frames.append(q.select("metric", F.lit(b).alias("bins"), "edges"))
     out = frames[0]
     for f in frames[1:]:

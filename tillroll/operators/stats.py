@@ -19,7 +19,7 @@ from tillroll.functions.special import (
     chi2_upper_p, f_upper_p, normal_two_sided_p, normal_upper_p, spearman_p,
 )
 from tillroll.operators.ranks import (
-    mid_rank, quantiles_from_ranks, ranks_from_counts, tie_term, value_ranks,
+    mid_rank, quantiles_from_counts, ranks_from_counts, tie_term, value_counts, value_ranks,
 )
 
 
@@ -155,7 +155,7 @@ def levene(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> Dat
     base = (df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
             .select(*by, F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")))
     keys = [*by, "_g"]
-    med = quantiles_from_ranks(value_ranks(base, "_v", keys), "_v", [0.5], keys, name="_med") \
+    med = quantiles_from_counts(value_counts(base, "_v", keys), "_v", [0.5], keys, name="_med") \
         .select(*keys, F.col("_med")[0].alias("_median"))
     # One median per (sample, group): a table bounded by the number of groups.
     dev = base.join(F.broadcast(med), keys).withColumn("_z", F.abs(F.col("_v") - F.col("_median")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import config
-from tillroll.functions.rules import line_value, transaction_type
+from tillroll.functions.rules import is_type, line_value, transaction_type
 
 BUSINESS_KEY = ("invoice", "stock_code", "quantity", "invoice_ts", "price", "customer_id")
 
@@ -67,7 +67,7 @@ def transaction_type_summary(txn: DataFrame) -> DataFrame:
 
 def duplicate_revenue_impact(txn: DataFrame) -> DataFrame:
     """Sale revenue with every row against one row per business key (nulls equal)."""
-    sales = txn.where(F.col("transaction_type") == config.SALE)
+    sales = txn.where(is_type(config.SALE))
     # Grouping treats nulls as equal keys, which is the wanted semantics.
     groups = sales.groupBy(*BUSINESS_KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("line_value").alias("_v"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
+from tillroll.functions.rules import is_type
 from tillroll.operators.ranks import exact_quantiles
 from tillroll.operators.stats import dunn_pairs, kruskal_wallis, levene, mann_whitney
 
@@ -34,7 +35,7 @@ def negative_monetary_audit(rfm: DataFrame, txn: DataFrame,
                             manual_code: str = config.MANUAL_CODE) -> DataFrame:
     """Customers with negative value: how many are driven by returns on the manual code."""
     neg = rfm.where(F.col("monetary") < 0).select("customer_id", "monetary")
-    canc = (txn.where(F.col("transaction_type") == config.CANCELLATION)
+    canc = (txn.where(is_type(config.CANCELLATION))
             .join(neg.select("customer_id"), "customer_id", "left_semi")
             .groupBy("customer_id")
             .agg((-F.sum("line_value")).alias("_returned"),

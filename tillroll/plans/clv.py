@@ -129,7 +129,7 @@ def clv_independence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge maximum-likelihood predictions on the holdout: errors, ranking and capture."""
+    """Assess maximum-likelihood predictions on the holdout: errors, ranking and capture."""
     from tillroll.operators import evaluation as ev
     params, _ = fitted_params(spark, data_dir)
     val = stages.materialize(validation_table(spark, data_dir, params))

@@ -25,5 +25,7 @@ def ingest_workbook_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine written by the last ingest of this folder."""
-    return read_stage(spark, stage_path(spark, data_dir, "ingest_quarantine"))
+    """Rows of the export that do not parse, with the first failing column."""
+    rows = read_sheet_rows(spark, data_dir)
+    workbook.check_export(rows)
+    return workbook.quarantine(workbook.parse_export(rows))

@@ -75,13 +75,13 @@ def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from tillroll.operators.segments import interior_probs
     from tillroll.operators.validation import long_metrics
-    from tillroll.operators.ranks import quantiles_from_ranks, value_ranks
+    from tillroll.operators.ranks import quantiles_from_counts, value_counts
     rfm = stages.rfm(spark, data_dir)
     probs = interior_probs(5)
     approx = prof.approx_quantile_edges(rfm, ["recency_days", "monetary"], probs)
     long = long_metrics(rfm, ["recency_days", "monetary"])
-    exact = quantiles_from_ranks(value_ranks(long, "x", ["metric"]), "x", probs, ["metric"],
-                                 name="_q")
+    exact = quantiles_from_counts(value_counts(long, "x", ["metric"]), "x", probs, ["metric"],
+                                  name="_q")
     exact = exact.select("metric", F.posexplode("_q").alias("_i", "exact_edge")).select(
         "metric", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"),
         "exact_edge")

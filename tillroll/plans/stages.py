@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import customers as cust_ops
 from tillroll.operators import segments as seg_ops
 from tillroll.operators.transactions import classify_transactions
+import uuid
+
 from tillroll.session import checkpoint_dir
 from tillroll.sources import read_invoice_lines
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+    """Write ``df`` as a table in the shared checkpoint folder and continue from it.
 
     Used for customer-level tables that several branches of one job reuse; it
-    also cuts the lineage, so a lost executor never replays the line scan.
+    cuts the lineage, so a lost executor never replays the line scan, and
+    computes the table once (an RDD checkpoint of an uncached plan runs it twice).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tillroll-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import config
-from tillroll.functions.rules import month_offset, month_start
+from tillroll.functions.rules import is_type, month_offset, month_start
 from tillroll.operators.customers import customer_invoice_rollup, customers_from_rollup
 from tillroll.streaming.feed import batch_path, read_batches, run_deduplicated, write_keys
 
@@ -205,7 +205,7 @@ def monthly_activity(spark: SparkSession, txn: DataFrame, source: str, root: str
     initial = f"{root}/pairs/batch_id=-1"
 
     def pairs(lines: DataFrame) -> DataFrame:
-        return (lines.where((F.col("transaction_type") == config.SALE)
+        return (lines.where(is_type(config.SALE)
                             & F.col("customer_id").isNotNull())
                 .select("customer_id", month_start("invoice_ts").alias("activity_month"))
                 .distinct())
