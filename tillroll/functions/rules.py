@@ -93,3 +93,8 @@ def is_type(kind: str) -> Column:
     elif kind == "cancellation":
         cond = cond & F.col("invoice").startswith(config.CANCELLATION_PREFIX)
     return cond
+
+
+def timestamp_literal(value) -> Column:
+    """A wall-clock timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

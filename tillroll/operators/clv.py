@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.config import Calendar, ClvParams
 from tillroll.functions.clv import expected_order_value, expected_purchases, probability_alive
-from tillroll.functions.rules import is_type
+from tillroll.functions.rules import is_type, timestamp_literal
 
 
-def modelled_sales(txn: DataFrame, cohorts: DataFrame, first_cohort: dt.date) -> DataFrame:
-    """Identified sale lines of customers outside the left-censored first cohort."""
-    keep = cohorts.where(F.col("cohort_month") != F.lit(first_cohort).cast("date"))
-    return (txn.where(is_type(config.SALE) & F.col("customer_id").isNotNull())
-            .join(keep.select("customer_id"), "customer_id", "left_semi"))
+def identified_sales(txn: DataFrame) -> DataFrame:
+    """Sale lines that carry a customer."""
+    return txn.where(is_type(config.SALE) & F.col("customer_id").isNotNull())
 
 
 def calibration_holdout(sales: DataFrame, calendar: Calendar = config.DEFAULT_CALENDAR) -> DataFrame:
     """Per-customer purchase-day summaries before the cutoff and in the holdout window.
 
-    Lines compare by timestamp, so later hours of the cutoff day fall in the
-    holdout. Purchases are counted in days: ``frequency_cal`` is purchase days
-    minus one and ``monetary_value_cal`` the mean day value after the first day.
+    ``sales`` are the identified sale lines. Customers of the left-censored
+    first cohort (first sale in ``calendar.first_cohort``) are left out; the
+    cohort comes from the same per-day aggregate, so no line is joined to a
+    customer table. Lines compare by timestamp, so later hours of the cutoff
+    day fall in the holdout. Purchases are counted in days: ``frequency_cal``
+    is purchase days minus one and ``monetary_value_cal`` the mean day value
+    after the first day.
     """
-    c = F.lit(calendar.calibration_end).cast("timestamp_ntz")
-    o = F.lit(calendar.observation_end).cast("timestamp_ntz")
+    c = timestamp_literal(calendar.calibration_end)
+    o = timestamp_literal(calendar.observation_end)
     period = F.when(F.col("invoice_ts") <= c, F.lit("cal")) \
-              .when(F.col("invoice_ts") <= o, F.lit("hold"))
-    daily = (sales.withColumn("_period", period).where(F.col("_period").isNotNull())
+              .when(F.col("invoice_ts") <= o, F.lit("hold")).otherwise(F.lit("later"))
+    daily = (sales.withColumn("_period", period)
              .groupBy("customer_id", F.to_date("invoice_ts").alias("_day"), "_period")
              .agg(F.sum("line_value").alias("_v"), F.count(F.lit(1)).alias("_lines")))
     cal = F.col("_period") == "cal"
     hold = F.col("_period") == "hold"
     per = daily.groupBy("customer_id").agg(
+        F.min("_day").alias("_first_any"),
         F.count_if(cal).alias("_days"),
         F.min(F.when(cal, F.col("_day"))).alias("_first"),
         F.max(F.when(cal, F.col("_day"))).alias("_last"),
@@ -52,7 +53,9 @@ def calibration_holdout(sales: DataFrame, calendar: Calendar = config.DEFAULT_CA
     m_hold = F.when(F.col("_hold_lines") > 0,
                     F.col("_hold_sum").cast("double") / F.col("_hold_lines")).otherwise(F.lit(0.0))
     duration = (calendar.observation_end - calendar.calibration_end).days
-    return (per.where(F.col("_days") > 0)
+    first_cohort = F.lit(calendar.first_cohort).cast("date")
+    return (per.where((F.col("_days") > 0)
+                      & (F.trunc("_first_any", "month") != first_cohort))
             .select("customer_id", x.alias("frequency_cal"),
                     F.datediff("_last", "_first").cast("long").alias("recency_cal"),
                     F.datediff(cal_date, "_first").cast("long").alias("T_cal"),
@@ -87,9 +90,13 @@ def baseline_clv(cal: DataFrame, horizon: int = 162) -> DataFrame:
 
 def holdout_actuals(sales: DataFrame, cal: DataFrame,
                     calendar: Calendar = config.DEFAULT_CALENDAR) -> DataFrame:
-    """Distinct invoices and revenue in the holdout window per calibration customer, 0 if none."""
-    c = F.lit(calendar.calibration_end).cast("timestamp_ntz")
-    o = F.lit(calendar.observation_end).cast("timestamp_ntz")
+    """Distinct invoices and revenue in the holdout window per calibration customer, 0 if none.
+
+    Lines are aggregated per customer first; only the customer-level result
+    meets the calibration table.
+    """
+    c = timestamp_literal(calendar.calibration_end)
+    o = timestamp_literal(calendar.observation_end)
     hold = (sales.where((F.col("invoice_ts") > c) & (F.col("invoice_ts") <= o))
             .groupBy("customer_id")
             .agg(F.count_distinct("invoice").alias("_orders"), F.sum("line_value").alias("_rev")))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import config
-from tillroll.functions.rules import month_start
+from tillroll.functions.rules import month_start, timestamp_literal
 
 MONEY = "decimal(38,3)"
 
@@ -111,8 +111,8 @@ def customers_as_of(txn: DataFrame, cutoffs: Sequence[dt.datetime],
     ordered = sorted(cutoffs)
     bucket = F.lit(None).cast("timestamp_ntz")
     for c in reversed(ordered):
-        bucket = F.when(F.col("invoice_ts") <= F.lit(c).cast("timestamp_ntz"),
-                        F.lit(c).cast("timestamp_ntz")).otherwise(bucket)
+        bucket = F.when(F.col("invoice_ts") <= timestamp_literal(c),
+                        timestamp_literal(c)).otherwise(bucket)
     rollup = customer_invoice_rollup(txn.withColumn("_bucket", bucket)
                                      .where(F.col("_bucket").isNotNull()), [F.col("_bucket")])
     spark = txn.sparkSession

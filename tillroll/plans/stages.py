@@ -81,10 +81,9 @@ def retention(spark: SparkSession, data_dir: str, max_offset: int = 24) -> DataF
 
 
 def modelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.config import DEFAULT_CALENDAR
-    from tillroll.operators.clv import modelled_sales as _sales
-    return _sales(classified(spark, data_dir), cohorts(spark, data_dir),
-                  DEFAULT_CALENDAR.first_cohort)
+    """Identified sale lines; calibration leaves out the left-censored cohort itself."""
+    from tillroll.operators.clv import identified_sales
+    return identified_sales(classified(spark, data_dir))
 
 
 def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
