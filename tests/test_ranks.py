@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import bisect
 import random
 
 import numpy as np
 import pytest
 
+from tillroll.operators import ranks as ranks_module
 from tillroll.operators.ranks import exact_quantiles, value_ranks
 
 
@@ -40,3 +42,19 @@ def test_rows_below_and_ties(spark):
 def test_single_value_and_nulls(spark):
     df = spark.createDataFrame([(None,), (4.0,), (None,)], "x double")
     assert exact_quantiles(df, "x", [0.2, 0.8], name="q").first()["q"] == [4.0, 4.0]
+
+
+def test_bucketed_path_matches_numpy(spark, monkeypatch):
+    # Force several buckets per group, as on tables with many distinct values.
+    monkeypatch.setattr(ranks_module, "_ONE_BUCKET_LIMIT", 5)
+    rows = _data(23, 3000, 60)
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.2, 0.5, 0.8, 1.0]
+    got = {r["g"]: r["q"] for r in exact_quantiles(df, "x", probs, ["g"], name="q").collect()}
+    ranked = {(r["g"], r["x"]): (r["t"], r["below"])
+              for r in value_ranks(df, "x", ["g"]).collect()}
+    for g in ("p", "q"):
+        xs = sorted(x for k, x in rows if k == g)
+        assert got[g] == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12, abs=1e-12)
+        for v in set(xs):
+            assert ranked[(g, v)] == (xs.count(v), bisect.bisect_left(xs, v))

@@ -11,7 +11,7 @@ The table is built without a window over a whole group:
 
 1. distinct values are counted (which collapses ties and hot keys);
 2. a rank sketch per group places bucket bounds - a few numbers per group
-   that reach the driver;
+   that reach the driver (groups with few distinct values get one bucket);
 3. the row total of each (group, bucket) - again a small table - gives each
    bucket the number of rows of the lower buckets;
 4. each bucket is ranked by a window partitioned by (group, bucket), in
@@ -34,6 +34,9 @@ from pyspark.sql import types as T
 # Rank error of the sketch that places bucket bounds. The bounds only balance
 # the buckets; ranks stay exact whatever they are.
 _SKETCH_ACCURACY = 1000
+# Groups with at most this many distinct values are ranked in one bucket: a
+# window over that many rows fits any task, and one small job is saved.
+_ONE_BUCKET_LIMIT = 200_000
 
 
 def _buckets(df: DataFrame) -> int:
@@ -58,15 +61,23 @@ class _Layout:
         probs = [i / nb for i in range(1, nb)]
         rows = (counts.groupBy(*self.by)
                 .agg(F.percentile_approx(F.col(value).cast("double"), probs,
-                                         _SKETCH_ACCURACY).alias("_bounds"))
+                                         _SKETCH_ACCURACY).alias("_bounds"),
+                     F.count(F.lit(1)).alias("_distinct"), F.sum("t").alias("_rows"))
                 .collect())
-        self.bounds = {tuple(r[c] for c in self.by): [float(b) for b in r["_bounds"]]
-                       for r in rows}
+        one_bucket = all(r["_distinct"] <= _ONE_BUCKET_LIMIT for r in rows)
+        self.bounds = {tuple(r[c] for c in self.by):
+                       [] if one_bucket else [float(b) for b in r["_bounds"]] for r in rows}
         self.bucketed = self._assign(counts)
-        totals = self.bucketed.groupBy(*self.by, "_bucket").agg(F.sum("t").alias("_tot")).collect()
         per_key: dict[tuple, list[tuple[int, int]]] = {}
-        for r in totals:
-            per_key.setdefault(tuple(r[c] for c in self.by), []).append((r["_bucket"], r["_tot"]))
+        if one_bucket:
+            for r in rows:
+                per_key[tuple(r[c] for c in self.by)] = [(0, int(r["_rows"]))]
+        else:
+            totals = (self.bucketed.groupBy(*self.by, "_bucket").agg(F.sum("t").alias("_tot"))
+                      .collect())
+            for r in totals:
+                per_key.setdefault(tuple(r[c] for c in self.by), []).append(
+                    (r["_bucket"], r["_tot"]))
         self.offsets: dict[tuple, list[tuple[int, int, int]]] = {}
         self.sizes: dict[tuple, int] = {}
         for key, buckets in per_key.items():
