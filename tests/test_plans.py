@@ -27,3 +27,19 @@ def test_customer_rollup_pushes_the_null_filter_and_uses_no_window(spark, sf0001
     plan = _plan(cust.customer_table(stages.classified(spark, sf0001)))
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
     assert "windowspecdefinition" not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from tillroll.plans import clv
+
+    def run():
+        return (profiling.profile_overview(spark, sf0001).collect(),
+                sorted(clv.calibration_holdout(spark, sf0001).collect()))
+
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == base
