@@ -35,7 +35,14 @@ def classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(cust_ops.customer_table(classified(spark, data_dir)))
+    """The customer table, from a stored invoice roll-up.
+
+    The roll-up is written once, so its three customer-level branches read a
+    table about twenty times smaller than the lines instead of scanning the
+    lines three times.
+    """
+    rollup = materialize(cust_ops.customer_invoice_rollup(classified(spark, data_dir)))
+    return materialize(cust_ops.customers_from_rollup(rollup))
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
