@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def headline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_seg = read_stage(spark, seg_path)
         stored_rfm = read_stage(spark, stage_path(spark, data_dir, "rfm"))
         stored_cust = read_stage(spark, stage_path(spark, data_dir, "customers"))
-    except Exception:
+    except AnalysisException:  # the stage tables have not been written yet
         build_rfm_segments(spark, data_dir)
         stored_seg = read_stage(spark, seg_path)
         stored_rfm = read_stage(spark, stage_path(spark, data_dir, "rfm"))
