@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, quality
+from tillroll.llm import language, quality, token_counts
 from tillroll.llm.tables import id_fold, read_documents
 
 
@@ -28,3 +30,17 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "found.n_words", "found.word_chars", "found.n_symbols", "found.n_dup_lines",
         "found.n_repeat_words", "found.base_failed", "found.kept", "found.char_distance",
         "found.word_distance")
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                          limit: int = 4096) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds ``limit`` tokens.
+
+    ``tokenizer_dir`` holds the vocabulary files; the default is TOKENIZER_DIR.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    n_tokens = token_counts.count_tokens(spark, model, F.col("text"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
+    return (read_documents(spark, data_dir)
+            .select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > limit))
