@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, quality, token_counts
-from tillroll.llm.tables import id_fold, read_documents
+from tillroll.llm import contamination, language, quality, token_counts
+from tillroll.llm.tables import id_fold, read_documents, read_table
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,12 @@ def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return (read_documents(spark, data_dir)
             .select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > limit))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat a ten-word window of a benchmark item."""
+    found = contamination.report_contamination(
+        read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256)
+                        .alias("items_sha256"), "contaminated")

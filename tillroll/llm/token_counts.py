@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space inside vocabulary entries
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Chunks and transitions held per worker; beyond that, the tables start again.
-MAX_CHUNKS = 400_000
-MAX_TRANSITIONS = 400_000
+MAX_CHUNKS = 200_000
+MAX_TRANSITIONS = 250_000
 
 
 class TokenTransducer:
