@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, language, quality, token_counts
+from tillroll.llm import contamination, language, line_dedup, quality, token_counts
 from tillroll.llm.tables import id_fold, read_documents, read_table
 
 
@@ -53,3 +53,9 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256)
                         .alias("items_sha256"), "contaminated")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the three-line passages that earlier documents hold."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(documents)
