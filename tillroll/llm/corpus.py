@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, language, line_dedup, quality, token_counts
+from tillroll.llm import (
+    contamination, language, line_dedup, near_dedup, quality, token_counts,
+)
 from tillroll.llm.tables import id_fold, read_documents, read_table
 
 
@@ -59,3 +61,10 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the three-line passages that earlier documents hold."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents)
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near-duplicate documents; the one with the smallest id of each group is kept."""
+    groups = near_dedup.group_near_duplicates(read_documents(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
