@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    contamination, language, line_dedup, near_dedup, quality, token_counts,
+    contamination, language, likelihood, line_dedup, near_dedup, quality, token_counts,
 )
 from tillroll.llm.tables import id_fold, read_documents, read_table
 
@@ -68,3 +68,11 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_dedup.group_near_duplicates(read_documents(spark, data_dir))
     return groups.select("doc_id", "n_shingles", "component_id",
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def score_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with models learnt from four of five id folds."""
+    held_out = id_fold(F.col("doc_id"), 5) == 1
+    documents = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
+    scored = likelihood.score_documents(documents, documents.where("not held_out"))
+    return scored.select("doc_id", "held_out", "likelihood.*")
