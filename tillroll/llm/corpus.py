@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    contamination, language, likelihood, line_dedup, near_dedup, quality, token_counts,
+    contamination, language, likelihood, line_dedup, near_dedup, packing, quality, token_counts,
 )
 from tillroll.llm.tables import id_fold, read_documents, read_table
 
@@ -76,3 +76,15 @@ def score_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     scored = likelihood.score_documents(documents, documents.where("not held_out"))
     return scored.select("doc_id", "held_out", "likelihood.*")
+
+
+def pack_sequences(spark: SparkSession, data_dir: str,
+                   tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack every document into sequences of 2,048 tokens; one row per piece.
+
+    ``tokenizer_dir`` holds the vocabulary files; the default is TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read_documents(spark, data_dir), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
