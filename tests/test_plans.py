@@ -24,7 +24,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_customer_rollup_pushes_the_null_filter_and_uses_no_window(spark, sf0001):
-    plan = _plan(cust.customer_table(stages.classified(spark, sf0001)))
+    plan = _plan(cust.customer_table(stages.Chain(spark, sf0001).classified))
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
     assert "windowspecdefinition" not in plan
 

@@ -8,7 +8,6 @@ import random
 import numpy as np
 import pytest
 
-from tillroll.operators import ranks as ranks_module
 from tillroll.operators.ranks import exact_quantiles, value_ranks
 
 
@@ -44,9 +43,7 @@ def test_single_value_and_nulls(spark):
     assert exact_quantiles(df, "x", [0.2, 0.8], name="q").first()["q"] == [4.0, 4.0]
 
 
-def test_bucketed_path_matches_numpy(spark, monkeypatch):
-    # Force several buckets per group, as on tables with many distinct values.
-    monkeypatch.setattr(ranks_module, "_ONE_BUCKET_LIMIT", 5)
+def test_several_buckets_per_group_match_numpy(spark):
     rows = _data(23, 3000, 60)
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.2, 0.5, 0.8, 1.0]

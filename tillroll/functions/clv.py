@@ -55,30 +55,30 @@ def probability_alive(x, t_x, big_t, r, alpha, a, b) -> Column:
     return F.when(x > 0, 1.0 / (1.0 + F.exp(log_term))).otherwise(F.lit(1.0))
 
 
-def series_terms(alpha: float, horizon: float, tol: float = 1e-16) -> int:
-    """Terms of the Euler series needed for its largest argument, z = t / (alpha + t)."""
-    z_max = horizon / (alpha + horizon)
-    if z_max <= 0:
-        return 1
-    need = math.log(tol) / math.log(z_max) if z_max < 1 else 1e9
-    return int(min(max(need + 50, 100), 20000))
+# Terms below this share of the sum can't change a double any more.
+_NEGLIGIBLE = 1e-17
 
 
-def hyp2f1(a_: Column, b_: Column, c_: Column, z: Column, terms: int) -> Column:
-    """Gauss hypergeometric series sum_k (a)_k (b)_k / ((c)_k k!) z^k over ``terms`` terms."""
+def hyp2f1(a_: Column, b_: Column, c_: Column, z: Column) -> Column:
+    """Gauss hypergeometric series sum_k (a)_k (b)_k / ((c)_k k!) z^k for 0 <= z < 1.
+
+    Each row sums as many terms as its own z needs: they fall at least as fast
+    as z^k once k exceeds a few dozen, as a_ + b_ < c_ + 1 here.
+    """
     init = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
+    needed = F.when(z > 0, F.ceil(F.lit(math.log(_NEGLIGIBLE)) / F.log(z)) + 50).otherwise(0)
 
     def step(acc, k):
         kd = k.cast("double")
         term = acc["term"] * (a_ + kd) * (b_ + kd) / ((c_ + kd) * (kd + 1.0)) * z
         return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(max(terms - 2, 0))), init, step,
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), needed.cast("long")), init, step,
                        lambda acc: acc["total"])
 
 
-def expected_purchases(x, t_x, big_t, horizon: float, r: float, alpha: float, a: float, b: float,
-                       terms: int | None = None) -> Column:
+def expected_purchases(x, t_x, big_t, horizon: float, r: float, alpha: float, a: float,
+                       b: float) -> Column:
     """Expected purchases in the next ``horizon`` days, conditional on the history.
 
     Uses the Euler transform (1-z)^(r+x) 2F1(r+x, b+x; a+b+x-1; z) =
@@ -86,10 +86,9 @@ def expected_purchases(x, t_x, big_t, horizon: float, r: float, alpha: float, a:
     any number of purchases.
     """
     xc, tx, tt = _c(x).cast("double"), _c(t_x).cast("double"), _c(big_t).cast("double")
-    n_terms = terms or series_terms(alpha, horizon)
     z = F.lit(float(horizon)) / (F.lit(alpha) + tt + F.lit(float(horizon)))
     c_ = F.lit(a + b - 1.0) + xc
-    f = hyp2f1(F.lit(a + b - 1.0 - r), F.lit(a - 1.0), c_, z, n_terms)
+    f = hyp2f1(F.lit(a + b - 1.0 - r), F.lit(a - 1.0), c_, z)
     bracket = 1.0 - F.pow(1.0 - z, F.lit(a - 1.0)) * f
     lead = (F.lit(a + b - 1.0) + xc) / F.lit(a - 1.0)
     return probability_alive(xc, tx, tt, r, alpha, a, b) * lead * bracket

@@ -27,8 +27,8 @@ def mann_whitney_counts(m: int, n: int) -> np.ndarray:
         shift = n + i
         if shift < size:
             poly[shift:] -= poly[:size - shift].copy()
-        for k in range(i, size):
-            poly[k] += poly[k - i]
+        for start in range(min(i, size)):
+            poly[start::i] = np.cumsum(poly[start::i])
     return poly
 
 

@@ -133,3 +133,52 @@ def compare_figures(expected: DataFrame, actual: DataFrame) -> DataFrame:
     ok = F.when(F.col("is_money"), diff < 0.01).otherwise(F.col("actual") == F.col("expected"))
     return j.select("figure", "expected", "actual", diff.alias("drift"),
                     F.coalesce(ok, F.lit(False)).alias("ok"))
+
+
+DOCUMENT_TOTALS = ("overview struct<total_customers:double,total_revenue:double>, "
+                   "segments array<struct<customers:bigint>>")
+
+
+def document_totals(document: DataFrame) -> DataFrame:
+    """One row of a dashboard document's totals: customers, revenue and segment_customers.
+
+    ``document`` is its JSON text, a row per line. What can't be read is null.
+    """
+    parsed = F.from_json("value", DOCUMENT_TOTALS)
+    summed = F.aggregate(F.col("d.segments.customers"), F.lit(0).cast("long"), lambda a, n: a + n)
+    return document.select(parsed.alias("d")).agg(
+        F.max("d.overview.total_customers").alias("customers"),
+        F.max("d.overview.total_revenue").alias("revenue"),
+        F.max(summed).cast("double").alias("segment_customers"))
+
+
+def full_chain(revenue: DataFrame, rfm: DataFrame, seg: DataFrame, population: DataFrame,
+               totals: DataFrame) -> DataFrame:
+    """The six links in order: step, link, diff_value, diff_count and ok.
+
+    ``revenue`` and ``population`` come from the two reconciliations above,
+    ``totals`` from ``document_totals``.
+    """
+    steps = ["transactions_to_customers", "customers_to_rfm", "rfm_to_segments",
+             "segments_to_cohorts"]
+    counts = rfm.agg(F.count("*").alias("_rfm")).crossJoin(
+        seg.agg(F.count_distinct("customer_id").alias("_seg")))
+    count = F.when(F.col("link") == steps[2], F.abs(F.col("_rfm") - F.col("_seg"))) \
+        .when(F.col("link") == steps[3], F.col("missing_cohorts"))
+    step = F.array_position(F.array(*map(F.lit, steps)), F.col("link")).cast("int")
+    first = revenue.crossJoin(counts).select(
+        step.alias("step"), "link", F.col("diff_value").cast(MONEY).alias("diff_value"),
+        count.cast("long").alias("diff_count"), "ok")
+    fifth = population.select(
+        F.lit(5).alias("step"), F.lit("cohorts_to_clv").alias("link"),
+        F.lit(None).cast(MONEY).alias("diff_value"),
+        F.col("unexplained").cast("long").alias("diff_count"), "ok")
+    table = seg.agg(F.count("*").alias("_n"),
+                    F.coalesce(F.sum("monetary"), F.lit(0)).alias("_sum"))
+    value = F.abs(F.round(F.col("revenue").cast(MONEY), 2) - F.round("_sum", 2)).cast(MONEY)
+    missing = F.abs(F.col("customers") - F.col("_n")).cast("long")
+    last = totals.crossJoin(table).select(
+        F.lit(6).alias("step"), F.lit("tables_to_dashboard").alias("link"),
+        value.alias("diff_value"), missing.alias("diff_count"),
+        F.coalesce((missing == 0) & (value < 1.0), F.lit(False)).alias("ok"))
+    return first.unionByName(fifth).unionByName(last).coalesce(1).orderBy("step")

@@ -22,11 +22,15 @@ def monthly_activity(txn: DataFrame, cohorts: DataFrame) -> DataFrame:
 
     Months holding only returns, free items or other types do not count.
     """
-    months = (txn.where(is_type(config.SALE)
-                        & F.col("customer_id").isNotNull())
-              .select("customer_id", month_start("invoice_ts").alias("activity_month"))
-              .distinct())
-    return (months.join(cohorts, "customer_id")
+    sales = txn.where(is_type(config.SALE) & F.col("customer_id").isNotNull())
+    return activity_from_months(
+        sales.select("customer_id", month_start("invoice_ts").alias("activity_month")), cohorts)
+
+
+def activity_from_months(months: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Monthly activity from (customer_id, activity_month) pairs; nulls and repeats don't count."""
+    return (months.where(F.col("activity_month").isNotNull()).distinct()
+            .join(cohorts, "customer_id")
             .select("customer_id", "activity_month", "cohort_month",
                     month_offset("activity_month", "cohort_month").alias("month_offset")))
 

@@ -9,17 +9,16 @@ value with ``below <= j < below + t``.
 
 The table is built without a window over a whole group:
 
-1. distinct values are counted (which collapses ties and hot keys);
-2. a rank sketch per group places bucket bounds - a few numbers per group
-   that reach the driver (groups with few distinct values get one bucket);
-3. the row total of each (group, bucket) - again a small table - gives each
-   bucket the number of rows of the lower buckets;
-4. each bucket is ranked by a window partitioned by (group, bucket), in
-   parallel, and shifted by its offset.
-
-Steps 2 and 3 are small eager aggregates, so the final plan reads the counts
-once and joins only small local tables. Quantiles need only the buckets that
-hold their order statistics, so only those are sorted.
+1. distinct values are counted, which collapses ties and hot keys;
+2. the counts are range-partitioned by group and value and stored with the
+   number of their partition, the bucket;
+3. the row total of each bucket, a small table, gives each bucket the number of
+   rows of the lower ones;
+4. each bucket is ranked by a window of its own, in parallel, and shifted by
+   that number.
+
+The input is read once, for the stored counts. Quantiles need only the buckets
+that hold their order statistics, so only those are sorted.
 """
 
 from __future__ import annotations
@@ -31,13 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rank error of the sketch that places bucket bounds. The bounds only balance
-# the buckets; ranks stay exact whatever they are.
-_SKETCH_ACCURACY = 1000
-# Groups with at most this many distinct values are ranked in one bucket: a
-# window over that many rows fits any task, and one small job is saved.
-_ONE_BUCKET_LIMIT = 200_000
-
+from tillroll.sources.stages import materialize
 
 def _buckets(df: DataFrame) -> int:
     return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -50,34 +43,20 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 
 class _Layout:
-    """Bucket bounds and per-bucket offsets of a counted column, held on the driver."""
+    """Stored counts of a column with their buckets, and the buckets' offsets on the driver."""
 
     def __init__(self, counts: DataFrame, value: str, by: Sequence[str]):
         self.spark = counts.sparkSession
         self.value = value
         self.by = list(by)
         self.key_fields = [counts.schema[c] for c in self.by]
-        nb = _buckets(counts)
-        probs = [i / nb for i in range(1, nb)]
-        rows = (counts.groupBy(*self.by)
-                .agg(F.percentile_approx(F.col(value).cast("double"), probs,
-                                         _SKETCH_ACCURACY).alias("_bounds"),
-                     F.count(F.lit(1)).alias("_distinct"), F.sum("t").alias("_rows"))
-                .collect())
-        one_bucket = all(r["_distinct"] <= _ONE_BUCKET_LIMIT for r in rows)
-        self.bounds = {tuple(r[c] for c in self.by):
-                       [] if one_bucket else [float(b) for b in r["_bounds"]] for r in rows}
-        self.bucketed = self._assign(counts)
+        self.bucketed = materialize(
+            counts.repartitionByRange(_buckets(counts), *self.by, value)
+            .withColumn("_bucket", F.spark_partition_id()))
         per_key: dict[tuple, list[tuple[int, int]]] = {}
-        if one_bucket:
-            for r in rows:
-                per_key[tuple(r[c] for c in self.by)] = [(0, int(r["_rows"]))]
-        else:
-            totals = (self.bucketed.groupBy(*self.by, "_bucket").agg(F.sum("t").alias("_tot"))
-                      .collect())
-            for r in totals:
-                per_key.setdefault(tuple(r[c] for c in self.by), []).append(
-                    (r["_bucket"], r["_tot"]))
+        for r in (self.bucketed.groupBy(*self.by, "_bucket").agg(F.sum("t").alias("_tot"))
+                  .collect()):
+            per_key.setdefault(tuple(r[c] for c in self.by), []).append((r["_bucket"], r["_tot"]))
         self.offsets: dict[tuple, list[tuple[int, int, int]]] = {}
         self.sizes: dict[tuple, int] = {}
         for key, buckets in per_key.items():
@@ -93,19 +72,6 @@ class _Layout:
         return T.StructType([T.StructField(f.name, f.dataType, True) for f in self.key_fields]
                             + extra)
 
-    def _join_small(self, df: DataFrame, small: DataFrame) -> DataFrame:
-        # The small side has one row per group (or per group and bucket).
-        return df.join(F.broadcast(small), on=self.by) if self.by else df.crossJoin(F.broadcast(small))
-
-    def _assign(self, counts: DataFrame) -> DataFrame:
-        bounds = self.spark.createDataFrame(
-            [(*k, b) for k, b in self.bounds.items()],
-            self._key_schema([T.StructField("_bounds", T.ArrayType(T.DoubleType()))]))
-        v = F.col(self.value).cast("double")
-        return (self._join_small(counts, bounds)
-                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b <= v)))
-                .drop("_bounds"))
-
     def offsets_frame(self, buckets: set | None = None) -> DataFrame:
         rows = [(*k, b, off) for k, spans in self.offsets.items() for b, off, _ in spans
                 if buckets is None or (k, b) in buckets]

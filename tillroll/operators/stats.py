@@ -105,6 +105,37 @@ def mann_whitney(df: DataFrame, value: str, group: str, first, by: Sequence[str]
     return _mann_whitney_finish(agg, by)
 
 
+def mann_whitney_one_to_each(df: DataFrame, value: str, group: str, first,
+                             by: Sequence[str] = ()) -> DataFrame:
+    """U of the ``first`` group against each other group in turn, per sample.
+
+    No row is repeated: U and the ties of a pair follow from how many rows of
+    ``first`` lie below and at each value of the other group. Columns as in
+    ``mann_whitney``, with ``group`` naming the other group.
+    """
+    by = _keys(by)
+    counts = (df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
+              .groupBy(*by, F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    is_first = F.col("_g") == F.lit(first)
+    own = F.coalesce(F.sum(F.when(is_first, F.col("_c"))), F.lit(0))
+    ranks = ranks_from_counts(counts.groupBy(*by, "_v").agg(own.alias("t")), "_v", by)
+    cubes = lambda t: t.cast("double") * t * t - t
+    sizes = ranks.groupBy(*by).agg(F.sum("t").alias("n1"), F.sum(cubes(F.col("t"))).alias("_own"))
+    both = F.col("t") + F.col("_c")
+    others = (counts.where(~is_first).join(ranks, [*by, "_v"]).groupBy(*by, "_g")
+              .agg(F.sum("_c").alias("n2"),
+                   F.sum(F.col("_c") * (F.col("below") + F.col("t") / 2.0)).alias("_u2"),
+                   F.sum(cubes(both) - cubes(F.col("t"))).alias("_more")))
+    joined = others.join(sizes, by) if by else others.crossJoin(sizes)
+    n1 = F.col("n1").cast("double")
+    agg = joined.select(
+        *by, F.col("_g").alias(group), "n1", "n2",
+        (n1 * F.col("n2") - F.col("_u2") + n1 * (n1 + 1.0) / 2.0).alias("_r1"),
+        (F.col("_own") + F.col("_more")).alias("_tau"))
+    return _mann_whitney_finish(agg, [*by, group])
+
+
 def _mann_whitney_finish(agg: DataFrame, by: list[str]) -> DataFrame:
     n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("double")
     n2 = F.coalesce(F.col("n2"), F.lit(0)).cast("double")
@@ -143,7 +174,9 @@ def dunn_pairs(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) ->
     big_n = F.col("n_total").cast("double")
     var = (big_n * (big_n + 1.0) / 12.0 - F.col("tau") / (12.0 * (big_n - 1.0))) * \
         (1.0 / F.col("_na") + 1.0 / F.col("_nb"))
-    z = F.abs(F.col("_ra") / F.col("_na") - F.col("_rb") / F.col("_nb")) / F.sqrt(var)
+    # A sample whose values are all equal has no variance, and so no z.
+    z = F.when(var > 1e-9 * big_n, F.abs(F.col("_ra") / F.col("_na") - F.col("_rb") / F.col("_nb"))
+               / F.sqrt(var))
     m = F.col("_k") * (F.col("_k") - 1) / 2.0
     return pairs.select(*by, "group_a", "group_b", z.alias("z"),
                         F.least(F.lit(1.0), normal_two_sided_p(z) * m).alias("p_adjusted"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.operators.ranks import exact_quantiles
-from tillroll.operators.stats import kruskal_wallis, mann_whitney
+from tillroll.operators.stats import dunn_pairs, kruskal_wallis, mann_whitney_one_to_each
 
 COMBINED_COLUMNS = (
     "customer_id", "country", "recency_days", "frequency", "monetary", "r_score", "f_score",
@@ -209,8 +209,7 @@ def country_groups(rfm: DataFrame, customers: DataFrame, min_customers: int = 30
                    active_days: int = 90) -> DataFrame:
     """RFM customers with their country group (small countries pooled) and activity flag."""
     counts = rfm.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per country: bounded by the number of countries.
-    return (rfm.join(F.broadcast(counts), "country", "left")
+    return (rfm.join(counts, "country", "left")
             .join(customers.select("customer_id", "order_count"), "customer_id", "left")
             .select("customer_id", "country",
                     F.when(F.col("_n") >= min_customers, F.col("country"))
@@ -240,39 +239,44 @@ def country_summary(groups: DataFrame, comb: DataFrame) -> DataFrame:
                     "clv_coverage_pct", "avg_clv_measured")
 
 
-def country_tests(groups: DataFrame, min_customers: int = 30,
-                  metrics: Sequence[str] = ("recency_days", "monetary")) -> DataFrame:
-    """Kruskal-Wallis across qualifying countries and Mann-Whitney of the largest against each.
-
-    Each pairwise test ranks its own pooled pair, so rows of the largest
-    country are paired once with each other qualifying country.
-    """
-    spark = groups.sparkSession
+def _qualifying(groups: DataFrame, min_customers: int, metrics: Sequence[str]) -> DataFrame:
+    """Customers of countries with enough of them, one row per metric: country, metric and x."""
     counts = groups.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
-    qual = counts.where(F.col("_n") >= min_customers)
-    largest = qual.agg(F.min_by("country", F.struct((-F.col("_n")).alias("k"),
-                                                    F.col("country").alias("c"))).alias("_largest"))
-    rows = groups.join(F.broadcast(qual.select("country")), "country")
-    long = rows.select("country", F.explode(F.array(*[
+    rows = groups.join(counts.where(F.col("_n") >= min_customers), "country")
+    return rows.select("country", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x")) for m in metrics
     ])).alias("_m")).select("country", "_m.metric", "_m.x")
+
+
+def country_tests(groups: DataFrame, min_customers: int = 30,
+                  metrics: Sequence[str] = ("recency_days", "monetary")) -> DataFrame:
+    """Kruskal-Wallis across qualifying countries and Mann-Whitney of the largest against each."""
+    spark = groups.sparkSession
+    long = _qualifying(groups, min_customers, metrics)
+    top = (groups.where(F.col("country").isNotNull()).groupBy("country").count()
+           .where(F.col("count") >= min_customers).orderBy(F.desc("count"), "country").first())
+    largest = top["country"] if top else None
     kw = kruskal_wallis(long, "x", "country", by=["metric"]).select("metric", "statistic",
                                                                      "p_value")
-    others = qual.crossJoin(F.broadcast(largest)).where(F.col("country") != F.col("_largest")) \
-        .select(F.col("country").alias("group_b"), "_largest")
-    # Pair every other country with the largest: rows of the largest are repeated per pair.
-    pair_rows = (long.crossJoin(F.broadcast(largest)).where(F.col("country") == F.col("_largest"))
-                 .crossJoin(F.broadcast(others.select("group_b")))
-                 .unionByName(long.join(F.broadcast(others), long["country"] == others["group_b"])
-                              .select("country", "metric", "x", "_largest", "group_b")))
-    mw = mann_whitney(pair_rows.withColumn("_is_a", F.col("country") == F.col("_largest")),
-                      "x", "_is_a", True, by=["metric", "group_b"])
-    mw = (mw.crossJoin(F.broadcast(largest))
-          .select(F.lit("mann_whitney").alias("test"), "metric", F.col("_largest").alias("group_a"),
-                  "group_b", F.col("u_statistic").alias("statistic"), "p_value"))
+    mw = mann_whitney_one_to_each(long, "x", "country", largest, by=["metric"]).select(
+        F.lit("mann_whitney").alias("test"), "metric",
+        F.lit(largest).cast("string").alias("group_a"), F.col("country").alias("group_b"),
+        F.col("u_statistic").alias("statistic"), "p_value")
     wanted = spark.createDataFrame([(m,) for m in metrics], "metric string")
     kw_full = (wanted.join(kw, "metric", "left")
                .select(F.lit("kruskal_wallis").alias("test"), "metric",
                        F.lit(None).cast("string").alias("group_a"), F.lit("*").alias("group_b"),
                        "statistic", "p_value"))
     return kw_full.unionByName(mw)
+
+
+def country_overlaps(groups: DataFrame, min_customers: int = 30,
+                     metrics: Sequence[str] = ("recency_days", "monetary")) -> DataFrame:
+    """Dunn's test of every two qualifying countries; ``overlap`` where it can't tell them apart.
+
+    z, p_adjusted and overlap are null for a metric whose values are all equal.
+    """
+    pairs = dunn_pairs(_qualifying(groups, min_customers, metrics), "x", "country", by=["metric"])
+    return pairs.select("metric", F.col("group_a").alias("country_a"),
+                        F.col("group_b").alias("country_b"), "z", "p_adjusted",
+                        (F.col("p_adjusted") >= 0.05).alias("overlap"))

@@ -2,67 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.config import DEFAULT_CALENDAR
+from tillroll.config import DEFAULT_CALENDAR, Calendar
 from tillroll.operators import audit
+from tillroll.operators import value as val_ops
 from tillroll.plans import stages
+from tillroll.plans.report import stored_document
+from tillroll.plans.value import combined_pinned
 from tillroll.session import stage_path
 from tillroll.sources import read_stage, write_stage
+from tillroll.sources.stages import read_stage_if_any
 
 
 def stage_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.stage_invariants(stages.rfm(spark, data_dir), stages.segments(spark, data_dir),
-                                  stages.activity(spark, data_dir))
+    chain = stages.Chain(spark, data_dir)
+    return audit.stage_invariants(chain.rfm, chain.segments,
+                                  chain.activity)
 
 
 def reconcile_revenue_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check conservation across four stage links and store the result beside the stages."""
+    chain = stages.Chain(spark, data_dir)
     result = audit.reconcile_revenue_chain(
-        stages.classified(spark, data_dir), stages.customers(spark, data_dir),
-        stages.rfm(spark, data_dir), stages.segments(spark, data_dir),
-        stages.cohorts(spark, data_dir))
+        chain.classified, chain.customers,
+        chain.rfm, chain.segments,
+        chain.cohorts)
     path = stage_path(spark, data_dir, "reconciliation")
     write_stage(result, path)
     return read_stage(spark, path)
 
 
-def reconcile_clv_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.reconcile_clv_population(stages.cohorts(spark, data_dir),
-                                          stages.calibration(spark, data_dir),
-                                          DEFAULT_CALENDAR.first_cohort,
-                                          DEFAULT_CALENDAR.calibration_end)
+def reconcile_clv_population(spark: SparkSession, data_dir: str,
+                             calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    chain = stages.Chain(spark, data_dir, calendar)
+    return audit.reconcile_clv_population(chain.cohorts, chain.calibration,
+                                          calendar.first_cohort,
+                                          calendar.calibration_end)
 
 
-def _figures(spark: SparkSession, data_dir: str, customers: DataFrame, rfm: DataFrame,
-             seg: DataFrame) -> DataFrame:
-    from tillroll.operators.value import revenue_at_risk
-    from tillroll.plans.value import combined_pinned
-    return audit.headline_figures(stages.lines(spark, data_dir), customers, rfm, seg,
-                                  revenue_at_risk(combined_pinned(spark, data_dir)))
+def headline_figures(chain: stages.Chain) -> DataFrame:
+    """The eight headline figures, computed afresh from raw lines."""
+    risk = val_ops.revenue_at_risk(combined_pinned(chain))
+    return audit.headline_figures(chain.lines, chain.customers, chain.rfm, chain.segments, risk)
 
 
-def headline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the eight headline figures from raw lines and compare with the stored ones.
+def headline_audit(spark: SparkSession, data_dir: str,
+                   expected: DataFrame | None = None) -> DataFrame:
+    """Recompute the eight headline figures and flag drift against the expected ones.
 
-    The stored figures are those of the stage tables written by the segment
-    build; when they are missing the build is run first. Money may drift by
-    less than 0.01, counts not at all.
+    ``expected`` has figure, value and is_money. Without it, the figures that an
+    earlier run stored are expected; the first run stores them. Money may drift
+    by less than 0.01, counts not at all.
     """
-    from tillroll.plans.build import build_rfm_segments
-    seg_path = stage_path(spark, data_dir, "segments")
-    try:
-        stored_seg = read_stage(spark, seg_path)
-        stored_rfm = read_stage(spark, stage_path(spark, data_dir, "rfm"))
-        stored_cust = read_stage(spark, stage_path(spark, data_dir, "customers"))
-    except AnalysisException:  # the stage tables have not been written yet
-        build_rfm_segments(spark, data_dir)
-        stored_seg = read_stage(spark, seg_path)
-        stored_rfm = read_stage(spark, stage_path(spark, data_dir, "rfm"))
-        stored_cust = read_stage(spark, stage_path(spark, data_dir, "customers"))
-    expected = _figures(spark, data_dir, stored_cust, stored_rfm, stored_seg)
-    actual = _figures(spark, data_dir, stages.customers(spark, data_dir),
-                      stages.rfm(spark, data_dir), stages.segments(spark, data_dir))
-    return audit.compare_figures(expected, actual).orderBy(F.col("figure"))
+    actual = stages.materialize(headline_figures(stages.Chain(spark, data_dir)))
+    if expected is None:
+        path = stage_path(spark, data_dir, "headline_figures")
+        expected = read_stage_if_any(spark, path)
+        if expected is None:
+            write_stage(actual, path)
+            expected = actual
+    return audit.compare_figures(expected, actual).orderBy("figure")
+
+
+def reconcile_full_chain(spark: SparkSession, data_dir: str,
+                         calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Check all six links from invoice lines to the stored dashboard document; store the result.
+
+    The document is checked as it was found. Only where none is stored yet is one
+    written first.
+    """
+    chain = stages.Chain(spark, data_dir, calendar)
+    document = stored_document(chain)
+    revenue = audit.reconcile_revenue_chain(
+        chain.classified, chain.customers, chain.rfm, chain.segments, chain.cohorts)
+    population = audit.reconcile_clv_population(
+        chain.cohorts, chain.calibration, calendar.first_cohort, calendar.calibration_end)
+    result = audit.full_chain(revenue, chain.rfm, chain.segments, population,
+                              audit.document_totals(document))
+    path = stage_path(spark, data_dir, "full_reconciliation")
+    write_stage(result, path)
+    return read_stage(spark, path)

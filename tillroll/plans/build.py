@@ -26,11 +26,12 @@ def build_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the stored segment table.
     """
-    customers = stages.customers(spark, data_dir)
-    rfm = stages.materialize(cust_ops.rfm_table(customers, stages.snapshot(spark, data_dir)))
-    seg = stages.segments_full(spark, data_dir)
+    chain = stages.Chain(spark, data_dir)
+    customers = chain.customers
+    rfm = stages.materialize(cust_ops.rfm_table(customers, chain.snapshot))
+    seg = chain.segments_full
     excluded = cust_ops.rfm_excluded(customers)
-    invariants = audit.stage_invariants(rfm, seg, stages.activity(spark, data_dir))
+    invariants = audit.stage_invariants(rfm, seg, chain.activity)
     write_stage(customers, stage_path(spark, data_dir, "customers"))
     write_stage(rfm, stage_path(spark, data_dir, "rfm"))
     write_stage(excluded, stage_path(spark, data_dir, "rfm_excluded"))
@@ -45,12 +46,12 @@ def build_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A failed check raises before anything is written. Returns the stored long matrix.
     """
-    cohorts = stages.materialize(stages.cohorts(spark, data_dir))
-    activity = stages.materialize(coh_ops.monthly_activity(stages.classified(spark, data_dir),
-                                                           cohorts))
+    chain = stages.Chain(spark, data_dir)
+    cohorts = chain.cohorts
+    activity = stages.materialize(chain.activity)
     matrix = stages.materialize(coh_ops.retention_matrix(activity, cohorts,
-                                                         stages.last_month(spark, data_dir)))
-    checks = coh_ops.retention_check(stages.classified(spark, data_dir), activity, cohorts, matrix)
+                                                         chain.last_month))
+    checks = coh_ops.retention_check(chain.classified, activity, cohorts, matrix)
     failed = checks.where(~F.col("passed")).collect()
     if failed:
         raise StageCheckError("retention checks failed: "

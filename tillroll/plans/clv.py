@@ -5,59 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import DEFAULT_CALENDAR, PUBLISHED_CLV, ClvParams
+from tillroll.config import DEFAULT_CALENDAR, PUBLISHED_CLV, Calendar, ClvParams
 from tillroll.operators import clv as clv_ops
 from tillroll.operators import fitting
 from tillroll.plans import stages
 
-HORIZON = DEFAULT_CALENDAR.horizon_days
 
+def calibration_holdout(spark: SparkSession, data_dir: str,
+                        calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return stages.Chain(spark, data_dir, calendar).calibration
 
-def calibration_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.calibration(spark, data_dir)
 
+def fit_bgnbd(spark: SparkSession, data_dir: str,
+              calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return fitting.fit_bgnbd(stages.Chain(spark, data_dir, calendar).calibration).to_frame(spark)
 
-def fit_bgnbd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fitting.fit_bgnbd(stages.calibration(spark, data_dir)).to_frame(spark)
 
-
-def fit_gamma_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fitting.fit_gamma_gamma(stages.calibration(spark, data_dir)).to_frame(spark)
+def fit_gamma_gamma(spark: SparkSession, data_dir: str,
+                    calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return fitting.fit_gamma_gamma(stages.Chain(spark, data_dir, calendar).calibration).to_frame(spark)
 
 
 def score_clv_pinned(spark: SparkSession, data_dir: str,
-                     params: ClvParams = PUBLISHED_CLV) -> DataFrame:
+                     params: ClvParams = PUBLISHED_CLV,
+                     calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Score every calibration customer with fixed model parameters."""
-    return (clv_ops.score_clv(stages.calibration(spark, data_dir), params, HORIZON)
+    return (clv_ops.score_clv(stages.Chain(spark, data_dir, calendar).calibration, params, calendar.horizon_days)
             .select("customer_id", "prob_alive", "predicted_purchases_bgnbd",
                     "predicted_avg_value_ggf", "predicted_clv_bgnbd_ggf"))
 
 
-def baseline_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv_ops.baseline_clv(stages.calibration(spark, data_dir), HORIZON) \
+def baseline_clv(spark: SparkSession, data_dir: str,
+                 calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return clv_ops.baseline_clv(stages.Chain(spark, data_dir, calendar).calibration, calendar.horizon_days) \
         .select("customer_id", "baseline_clv")
 
 
-def holdout_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv_ops.holdout_actuals(stages.modelled_sales(spark, data_dir),
-                                   stages.calibration(spark, data_dir))
+def holdout_actuals(spark: SparkSession, data_dir: str,
+                    calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    chain = stages.Chain(spark, data_dir, calendar)
+    return clv_ops.holdout_actuals(chain.modelled_sales, chain.calibration)
 
 
-def validation_table(spark: SparkSession, data_dir: str, params: ClvParams) -> DataFrame:
+def validation_table(chain: stages.Chain, params: ClvParams) -> DataFrame:
     """Calibration rows scored with ``params``, with the baseline and holdout actuals."""
-    cal = stages.calibration(spark, data_dir)
-    scored = clv_ops.baseline_clv(clv_ops.score_clv(cal, params, HORIZON), HORIZON)
-    actual = clv_ops.holdout_actuals(stages.modelled_sales(spark, data_dir), cal)
+    cal = chain.calibration
+    scored = clv_ops.baseline_clv(clv_ops.score_clv(cal, params, chain.calendar.horizon_days), chain.calendar.horizon_days)
+    actual = clv_ops.holdout_actuals(chain.modelled_sales, cal)
     return scored.join(actual, "customer_id", "left")
 
 
-def fitted_params(spark: SparkSession, data_dir: str) -> tuple[ClvParams, DataFrame]:
+def fitted_params(chain: stages.Chain) -> tuple[ClvParams, DataFrame]:
     """Fit both models; fail with a clear error when either fit does not converge."""
-    cal = stages.calibration(spark, data_dir)
+    cal = chain.calibration
     bg = fitting.fit_bgnbd(cal)
     gg = fitting.fit_gamma_gamma(cal)
-    table = bg.to_frame(spark).withColumn("model", F.lit("bgnbd")).unionByName(
-        gg.to_frame(spark).withColumn("model", F.lit("gamma_gamma")))
+    table = bg.to_frame(chain.spark).withColumn("model", F.lit("bgnbd")).unionByName(
+        gg.to_frame(chain.spark).withColumn("model", F.lit("gamma_gamma")))
     if not bg.converged:
         raise RuntimeError(f"BG/NBD fit did not converge: {bg.as_dict()}")
     if not gg.converged:
@@ -72,67 +76,77 @@ VALIDATION_COLUMNS = (
 )
 
 
-def build_clv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_clv_validation(spark: SparkSession, data_dir: str,
+                         calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Fit both models on the calibration rows, score, validate and store the results.
 
     Stores the parameter table (estimates, standard errors, converged flag),
     the calibration table and the scored validation table; stops with an error
     before scoring when a fit does not converge.
     """
+    chain = stages.Chain(spark, data_dir, calendar)
     from tillroll.session import stage_path
     from tillroll.sources import read_stage, write_stage
-    cal = stages.calibration(spark, data_dir)
-    params, table = fitted_params(spark, data_dir)
+    cal = chain.calibration
+    params, table = fitted_params(chain)
     write_stage(table, stage_path(spark, data_dir, "clv_parameters"))
     write_stage(cal, stage_path(spark, data_dir, "calibration"))
     path = stage_path(spark, data_dir, "clv_validation")
-    write_stage(validation_table(spark, data_dir, params).select(*VALIDATION_COLUMNS), path)
+    write_stage(validation_table(chain, params).select(*VALIDATION_COLUMNS), path)
     return read_stage(spark, path)
 
 
-def _pinned_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def _pinned_long(chain: stages.Chain) -> DataFrame:
     from tillroll.operators.evaluation import predictions_long
-    return predictions_long(validation_table(spark, data_dir, PUBLISHED_CLV))
+    return predictions_long(validation_table(chain, PUBLISHED_CLV))
 
 
-def purchase_count_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_count_errors(spark: SparkSession, data_dir: str,
+                          calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     from tillroll.operators.evaluation import purchase_count_errors as _errors
-    return _errors(validation_table(spark, data_dir, PUBLISHED_CLV))
+    return _errors(validation_table(stages.Chain(spark, data_dir, calendar), PUBLISHED_CLV))
 
 
-def clv_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_ranking_quality(spark: SparkSession, data_dir: str,
+                        calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     from tillroll.operators.evaluation import ranking_quality
-    return ranking_quality(_pinned_long(spark, data_dir))
+    return ranking_quality(_pinned_long(stages.Chain(spark, data_dir, calendar)))
 
 
-def clv_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_error_metrics(spark: SparkSession, data_dir: str,
+                      calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     from tillroll.operators.evaluation import error_metrics
-    return error_metrics(_pinned_long(spark, data_dir))
+    return error_metrics(_pinned_long(stages.Chain(spark, data_dir, calendar)))
 
 
-def decile_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def decile_capture(spark: SparkSession, data_dir: str,
+                   calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     from tillroll.operators.evaluation import decile_capture as _deciles
-    return _deciles(_pinned_long(spark, data_dir))
+    return _deciles(_pinned_long(stages.Chain(spark, data_dir, calendar)))
 
 
-def capture_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_ceiling(spark: SparkSession, data_dir: str,
+                    calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     from tillroll.operators.evaluation import capture_ceiling as _ceiling
-    return _ceiling(validation_table(spark, data_dir, PUBLISHED_CLV))
+    return _ceiling(validation_table(stages.Chain(spark, data_dir, calendar), PUBLISHED_CLV))
 
 
-def clv_independence_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_independence_check(spark: SparkSession, data_dir: str,
+                           calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Rank correlation of order count with average order value among repeat buyers."""
     from tillroll.operators.stats import spearman
-    cust = stages.customers(spark, data_dir).where(F.col("sale_order_count") > 1)
+    cust = stages.Chain(spark, data_dir, calendar).customers.where(F.col("sale_order_count") > 1)
     return spearman(cust, "sale_order_count", "average_order_value").select(
         "n", F.col("rho").alias("spearman_rho"), F.col("p_value").alias("spearman_p"))
 
 
-def clv_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_model_quality(spark: SparkSession, data_dir: str,
+                      calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Assess maximum-likelihood predictions on the holdout: errors, ranking and capture."""
+    chain = stages.Chain(spark, data_dir, calendar)
     from tillroll.operators import evaluation as ev
-    params, _ = fitted_params(spark, data_dir)
-    val = stages.materialize(validation_table(spark, data_dir, params))
+    params, _ = fitted_params(chain)
+    val = stages.materialize(validation_table(chain, params))
     pc = ev.purchase_count_errors(val)
     model = ev.predictions_long(val, {"model": "predicted_clv_bgnbd_ggf"})
     err = ev.error_metrics(model)

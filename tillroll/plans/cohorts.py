@@ -7,17 +7,17 @@ tests here run on tiny inputs whatever the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import DEFAULT_CALENDAR
+from tillroll.config import DEFAULT_CALENDAR, Calendar
 from tillroll.operators import cohorts as coh_ops
 from tillroll.operators import stats
 from tillroll.plans import stages
 
-def _first():
+def _first(calendar: Calendar) -> Column:
     """The left-censored first cohort month."""
-    return F.lit(DEFAULT_CALENDAR.first_cohort).cast("date")
+    return F.lit(calendar.first_cohort).cast("date")
 
 
 def _one_row_left(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -25,34 +25,40 @@ def _one_row_left(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, on=F.lit(True), how="left")
 
 
-def cohort_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.activity(spark, data_dir)
+def cohort_monthly_activity(spark: SparkSession, data_dir: str,
+                            calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return stages.Chain(spark, data_dir, calendar).activity
 
 
-def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.retention(spark, data_dir)
+def retention_matrix(spark: SparkSession, data_dir: str,
+                     calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return stages.Chain(spark, data_dir, calendar).retention
 
 
-def retention_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coh_ops.retention_wide(stages.retention(spark, data_dir))
+def retention_matrix_wide(spark: SparkSession, data_dir: str,
+                          calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return coh_ops.retention_wide(stages.Chain(spark, data_dir, calendar).retention)
 
 
-def retention_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    activity = stages.materialize(stages.activity(spark, data_dir))
-    cohorts = stages.cohorts(spark, data_dir)
-    matrix = coh_ops.retention_matrix(activity, cohorts, stages.last_month(spark, data_dir))
-    return coh_ops.retention_check(stages.classified(spark, data_dir), activity, cohorts, matrix)
+def retention_check(spark: SparkSession, data_dir: str,
+                    calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    chain = stages.Chain(spark, data_dir, calendar)
+    activity = stages.materialize(chain.activity)
+    cohorts = chain.cohorts
+    matrix = coh_ops.retention_matrix(activity, cohorts, chain.last_month)
+    return coh_ops.retention_check(chain.classified, activity, cohorts, matrix)
 
 
 def retention_curves(spark: SparkSession, data_dir: str,
-                     cohorts=DEFAULT_CALENDAR.curve_cohorts) -> DataFrame:
-    return coh_ops.retention_curves(stages.retention(spark, data_dir), cohorts,
-                                    DEFAULT_CALENDAR.first_cohort)
+                     cohorts=DEFAULT_CALENDAR.curve_cohorts,
+                     calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return coh_ops.retention_curves(stages.Chain(spark, data_dir, calendar).retention, cohorts,
+                                    calendar.first_cohort)
 
 
 def retention_milestones(spark: SparkSession, data_dir: str, offsets=(1, 3, 6, 12)) -> DataFrame:
     """Unweighted mean and median retention over all observable cohorts at chosen offsets."""
-    m = stages.retention(spark, data_dir).where(F.col("retention_pct").isNotNull())
+    m = stages.Chain(spark, data_dir, calendar).retention.where(F.col("retention_pct").isNotNull())
     per = m.groupBy("month_offset").agg(F.count(F.lit(1)).alias("cohorts_observed"),
                                         F.avg("retention_pct").alias("mean_retention_pct"),
                                         F.median("retention_pct").alias("median_retention_pct"))
@@ -64,14 +70,15 @@ def retention_milestones(spark: SparkSession, data_dir: str, offsets=(1, 3, 6, 1
                     .alias("median_retention_pct")))
 
 
-def _m1(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (stages.retention(spark, data_dir)
+def _m1(chain: stages.Chain) -> DataFrame:
+    return (chain.retention
             .where((F.col("month_offset") == 1) & F.col("retention_pct").isNotNull()
-                   & (F.col("cohort_month") != _first())))
+                   & (F.col("cohort_month") != _first(chain.calendar))))
 
 
-def early_retention_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    m1 = _m1(spark, data_dir)
+def early_retention_drop(spark: SparkSession, data_dir: str,
+                         calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    m1 = _m1(stages.Chain(spark, data_dir, calendar))
     return m1.agg(F.count(F.lit(1)).alias("n_cohorts"), F.avg("retention_pct").alias("mean_m1"),
                   F.median("retention_pct").cast("double").alias("median_m1"),
                   F.min("retention_pct").alias("min_m1"), F.max("retention_pct").alias("max_m1"),
@@ -79,9 +86,10 @@ def early_retention_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_decay_test(spark: SparkSession, data_dir: str, early: int = 1,
-                         late: int = 12) -> DataFrame:
+                         late: int = 12,
+                         calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Paired Wilcoxon signed-rank test of early against late retention across cohorts."""
-    m = stages.retention(spark, data_dir).where(F.col("cohort_month") != _first())
+    m = stages.Chain(spark, data_dir, calendar).retention.where(F.col("cohort_month") != _first(calendar))
     pairs = (m.where(F.col("month_offset").isin(early, late))
              .groupBy("cohort_month")
              .agg(F.max(F.when(F.col("month_offset") == early, F.col("retention_pct"))).alias("_e"),
@@ -96,9 +104,9 @@ def retention_decay_test(spark: SparkSession, data_dir: str, early: int = 1,
 
 def retention_trend_test(spark: SparkSession, data_dir: str, offsets=(1, 3)) -> DataFrame:
     """Spearman correlation of cohort start month with retention at chosen offsets."""
-    m = (stages.retention(spark, data_dir)
+    m = (stages.Chain(spark, data_dir, calendar).retention
          .where(F.col("month_offset").isin(*offsets) & F.col("retention_pct").isNotNull()
-                & (F.col("cohort_month") != _first()))
+                & (F.col("cohort_month") != _first(chain.calendar)))
          .withColumn("_month", F.unix_date("cohort_month")))
     res = stats.spearman(m, "_month", "retention_pct", by=["month_offset"])
     wanted = spark.createDataFrame([(o,) for o in offsets], "month_offset int")
@@ -110,7 +118,7 @@ def retention_trend_test(spark: SparkSession, data_dir: str, offsets=(1, 3)) ->
 
 def retention_season_test(spark: SparkSession, data_dir: str, months=(10, 11, 12)) -> DataFrame:
     """Mann-Whitney test of month-one retention, holiday-season cohorts against the rest."""
-    m1 = _m1(spark, data_dir).withColumn("_holiday", F.month("cohort_month").isin(*months))
+    m1 = _m1(stages.Chain(spark, data_dir, calendar)).withColumn("_holiday", F.month("cohort_month").isin(*months))
     summary = m1.agg(
         F.count_if(F.col("_holiday")).alias("n_holiday"),
         F.avg(F.when(F.col("_holiday"), F.col("retention_pct"))).alias("mean_holiday"),
@@ -121,24 +129,28 @@ def retention_season_test(spark: SparkSession, data_dir: str, months=(10, 11, 12
             .withColumn("significant", F.col("p_value") < 0.05))
 
 
-def cohort_size_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coh_ops.cohort_size_seasonality(stages.retention(spark, data_dir),
-                                           DEFAULT_CALENDAR.first_cohort)
+def cohort_size_seasonality(spark: SparkSession, data_dir: str,
+                            calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return coh_ops.cohort_size_seasonality(stages.Chain(spark, data_dir, calendar).retention,
+                                           calendar.first_cohort)
 
 
-def segment_cohort_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coh_ops.segment_cohort_mix(stages.segments(spark, data_dir),
-                                      stages.cohorts(spark, data_dir),
-                                      stages.last_month(spark, data_dir))
+def segment_cohort_mix(spark: SparkSession, data_dir: str,
+                       calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    chain = stages.Chain(spark, data_dir, calendar)
+    return coh_ops.segment_cohort_mix(chain.segments, chain.cohorts,
+                                      chain.last_month)
 
 
-def cohort_age_confound(spark: SparkSession, data_dir: str, mature: int = 12) -> DataFrame:
+def cohort_age_confound(spark: SparkSession, data_dir: str, mature: int = 12,
+                        calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Spearman of cohort age with the share of Champions and with mean value."""
-    seg = stages.segments(spark, data_dir)
-    cohorts = stages.cohorts(spark, data_dir)
-    last = stages.last_month(spark, data_dir)
+    chain = stages.Chain(spark, data_dir, calendar)
+    seg = chain.segments
+    cohorts = chain.cohorts
+    last = chain.last_month
     per = (seg.join(cohorts, "customer_id")
-           .where(F.col("cohort_month") != _first())
+           .where(F.col("cohort_month") != _first(calendar))
            .groupBy("cohort_month")
            .agg(F.count(F.lit(1)).alias("_n"),
                 F.count_if(F.col("segment") == "Champions").alias("_champ"),

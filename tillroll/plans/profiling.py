@@ -10,63 +10,63 @@ from tillroll.plans import stages
 
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_overview(stages.lines(spark, data_dir))
+    return prof.profile_overview(stages.Chain(spark, data_dir).lines)
 
 
 def approx_profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.approx_profile_overview(stages.lines(spark, data_dir))
+    return prof.approx_profile_overview(stages.Chain(spark, data_dir).lines)
 
 
 def profile_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_top_values(stages.lines(spark, data_dir), "country", 15)
+    return prof.profile_top_values(stages.Chain(spark, data_dir).lines, "country", 15)
 
 
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_missing(stages.lines(spark, data_dir))
+    return prof.profile_missing(stages.Chain(spark, data_dir).lines)
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_duplicates(stages.lines(spark, data_dir), txn_ops.BUSINESS_KEY)
+    return prof.profile_duplicates(stages.Chain(spark, data_dir).lines, txn_ops.BUSINESS_KEY)
 
 
 def profile_signs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_signs(stages.lines(spark, data_dir))
+    return prof.profile_signs(stages.Chain(spark, data_dir).lines)
 
 
 def profile_prefix_by_sign(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_prefix_by_sign(stages.lines(spark, data_dir))
+    return prof.profile_prefix_by_sign(stages.Chain(spark, data_dir).lines)
 
 
 def profile_prefix_by_missing_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_prefix_by_missing_customer(stages.lines(spark, data_dir))
+    return prof.profile_prefix_by_missing_customer(stages.Chain(spark, data_dir).lines)
 
 
 def profile_negative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_negative_prices(stages.lines(spark, data_dir))
+    return prof.profile_negative_prices(stages.Chain(spark, data_dir).lines)
 
 
 def profile_code_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_code_format(stages.lines(spark, data_dir))
+    return prof.profile_code_format(stages.Chain(spark, data_dir).lines)
 
 
 def profile_admin_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.profile_admin_codes(stages.lines(spark, data_dir))
+    return prof.profile_admin_codes(stages.Chain(spark, data_dir).lines)
 
 
 def transaction_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return txn_ops.transaction_type_summary(stages.classified(spark, data_dir))
+    return txn_ops.transaction_type_summary(stages.Chain(spark, data_dir).classified)
 
 
 def revenue_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return txn_ops.revenue_tiers(stages.classified(spark, data_dir))
+    return txn_ops.revenue_tiers(stages.Chain(spark, data_dir).classified)
 
 
 def duplicate_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return txn_ops.duplicate_revenue_impact(stages.classified(spark, data_dir))
+    return txn_ops.duplicate_revenue_impact(stages.Chain(spark, data_dir).classified)
 
 
 def non_merchandise_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return txn_ops.non_merchandise_entities(stages.classified(spark, data_dir))
+    return txn_ops.non_merchandise_entities(stages.Chain(spark, data_dir).classified)
 
 
 def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.segments import interior_probs
     from tillroll.operators.validation import long_metrics
     from tillroll.operators.ranks import quantiles_from_counts, value_counts
-    rfm = stages.rfm(spark, data_dir)
+    rfm = stages.Chain(spark, data_dir).rfm
     probs = interior_probs(5)
     approx = prof.approx_quantile_edges(rfm, ["recency_days", "monetary"], probs)
     long = long_metrics(rfm, ["recency_days", "monetary"])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import config
+from tillroll.operators import audit
 from tillroll.operators import profiling as prof
 from tillroll.operators import report
 from tillroll.operators import segments as seg_ops
@@ -18,18 +20,18 @@ from tillroll.session import stage_path
 BASE_RATE = 0.20
 
 
-def dashboard_document(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_document(chain: stages.Chain) -> DataFrame:
     """The nine-section dashboard document as one row."""
-    comb = combined_pinned(spark, data_dir)
-    customers = stages.customers(spark, data_dir)
-    matrix = stages.retention(spark, data_dir)
+    comb = combined_pinned(chain)
+    customers = chain.customers
+    matrix = chain.retention
     overview = val_ops.overview_kpis(comb, customers)
     segs = seg_ops.segment_overview(comb).select("segment_order", "segment", "customers",
                                                  F.col("revenue").cast("double").alias("revenue"))
     miles = (matrix.where(F.col("month_offset").isin(1, 3, 6, 12) & F.col("retention_pct").isNotNull())
              .groupBy("month_offset").agg(F.avg("retention_pct").alias("mean"),
                                           F.count(F.lit(1)).alias("n_cohorts")))
-    groups = val_ops.country_groups(stages.rfm(spark, data_dir), customers)
+    groups = val_ops.country_groups(chain.rfm, customers)
     countries = val_ops.country_summary(groups, comb).select(
         "country_group", "customers", F.col("total_revenue").cast("double").alias("revenue"),
         F.col("avg_recency_days").alias("avg_recency"))
@@ -57,47 +59,58 @@ def dashboard_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_dashboard_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard document as JSON and return it as read back."""
     path = stage_path(spark, data_dir, "dashboard_document")
-    report.write_document(dashboard_document(spark, data_dir), path)
+    report.write_document(dashboard_document(stages.Chain(spark, data_dir)), path)
     return spark.read.json(path)
 
 
+def stored_document(chain: stages.Chain) -> DataFrame:
+    """The stored dashboard document as text, as it was found; written first only if there is none."""
+    path = stage_path(chain.spark, chain.data_dir, "dashboard_document")
+    try:
+        return chain.spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    report.write_document(dashboard_document(chain), path)
+    return chain.spark.read.text(path)
+
+
 def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the written document back and compare its totals with the combined table."""
-    path = stage_path(spark, data_dir, "dashboard_document")
-    report.write_document(dashboard_document(spark, data_dir), path)
-    doc = spark.read.json(path).select(
-        F.col("overview.total_customers").cast("double").alias("_dc"),
-        F.col("overview.total_revenue").cast("double").alias("_dr"),
-        F.aggregate(F.col("segments"), F.lit(0).cast("long"),
-                    lambda acc, s: acc + s["customers"].cast("long")).cast("double").alias("_ds"))
-    comb = combined_pinned(spark, data_dir).agg(
-        F.count(F.lit(1)).cast("double").alias("_tc"),
-        F.sum("monetary").cast("double").alias("_tr"))
-    j = doc.crossJoin(comb)
-    rows = [("customer_count", "_dc", "_tc", 0.0), ("total_revenue", "_dr", "_tr", 0.01),
-            ("segment_customer_sum", "_ds", "_tc", 0.0)]
-    return j.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check"), F.col(d).alias("document_value"),
-                 F.col(t).alias("table_value"),
-                 (F.abs(F.col(d) - F.col(t)) <= tol).alias("ok"))
-        for n, d, t, tol in rows])).alias("_r")).select("_r.*")
+    """Compare the totals of the stored dashboard document with the segmented customers."""
+    chain = stages.Chain(spark, data_dir)
+    totals = audit.document_totals(stored_document(chain))
+    table = chain.segments.agg(F.count(F.lit(1)).cast("double").alias("_n"),
+                               F.sum("monetary").cast("double").alias("_sum"))
+    rows = [("customer_count", "customers", "_n", 0.0), ("total_revenue", "revenue", "_sum", 0.01),
+            ("segment_customer_sum", "segment_customers", "_n", 0.0)]
+    return totals.crossJoin(table).select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.col(found).alias("document_value"),
+                 F.col(right).alias("table_value"),
+                 F.coalesce(F.abs(F.col(found) - F.col(right)) <= tolerance, F.lit(False))
+                 .alias("ok"))
+        for name, found, right, tolerance in rows])).alias("_r")).select("_r.*")
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All profiles of the raw extract in one written document.
 
     Profiles bounded by a code or label set are embedded in full; the lines
-    with negative prices are stored as a table beside the document and
-    summarised in it.
+    with negative prices, and the stock codes that don't look like products, are
+    stored as tables beside the document and summarised in it.
     """
-    lines = stages.lines(spark, data_dir)
-    txn = stages.classified(spark, data_dir)
+    chain = stages.Chain(spark, data_dir)
+    lines = chain.lines
+    txn = chain.classified
     negative = prof.profile_negative_prices(lines)
     neg_path = stage_path(spark, data_dir, "dq_negative_price_lines")
     negative.write.mode("overwrite").parquet(neg_path)
     neg_summary = spark.read.parquet(neg_path).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("quantity") * F.col("price")).alias("value"),
         F.lit(neg_path).alias("stored_at"))
+    code_path = stage_path(spark, data_dir, "dq_unusual_codes")
+    prof.profile_code_format(lines).write.mode("overwrite").parquet(code_path)
+    code_summary = spark.read.parquet(code_path).agg(
+        F.count(F.lit(1)).alias("codes"), F.lit(code_path).alias("stored_at"))
     doc = report.assemble({
         "overview": report.section_struct(prof.profile_overview(lines), "overview"),
         "top_countries": report.section_array(prof.profile_top_values(lines), "top_countries",
@@ -112,8 +125,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             prof.profile_prefix_by_missing_customer(lines), "prefix_by_missing_customer",
             ["prefix"]),
         "negative_prices": report.section_struct(neg_summary, "negative_prices"),
-        "code_format": report.section_array(prof.profile_code_format(lines), "code_format",
-                                            ["stock_code"]),
+        "code_format": report.section_struct(code_summary, "code_format"),
         "admin_codes": report.section_array(prof.profile_admin_codes(lines, config.ADMIN_CODES),
                                             "admin_codes", ["stock_code"]),
         "transaction_types": report.section_array(txn_ops.transaction_type_summary(txn),

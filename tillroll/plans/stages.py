@@ -1,99 +1,115 @@
-"""Lazy builders for the shared stage chain, from raw lines to segments."""
+"""The stage chain from raw lines to segments, cohorts and lifetime-value summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
 
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.config import DEFAULT_CALENDAR, Calendar
+from tillroll.operators import clv as clv_ops
+from tillroll.operators import cohorts as cohort_ops
 from tillroll.operators import customers as cust_ops
 from tillroll.operators import segments as seg_ops
 from tillroll.operators.transactions import classify_transactions
-import uuid
-
-from tillroll.session import checkpoint_dir
 from tillroll.sources import read_invoice_lines
+from tillroll.sources.stages import materialize
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table in the shared checkpoint folder and continue from it.
-
-    Used for customer-level tables that several branches of one job reuse; it
-    cuts the lineage, so a lost executor never replays the line scan, and
-    computes the table once (an RDD checkpoint of an uncached plan runs it twice).
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tillroll-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_invoice_lines(spark, data_dir)
+SEGMENT_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score",
+                   "m_score", "rfm_score_sum", "rfm_score_code", "segment")
 
 
-def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_transactions(lines(spark, data_dir))
+class Chain:
+    """The stages of one job, each computed at most once and handed on.
 
+    The first stage that needs customers reads the lines once: that pass stores
+    the invoice roll-up and notes the latest timestamp. Customers, RFM, segments,
+    cohorts, activity and retention all follow from the roll-up.
 
-def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table, from a stored invoice roll-up.
-
-    The roll-up is written once, so its three customer-level branches read a
-    table about twenty times smaller than the lines instead of scanning the
-    lines three times.
+    ``lines`` replaces the invoice lines of ``data_dir``, in the same columns.
     """
-    rollup = materialize(cust_ops.customer_invoice_rollup(classified(spark, data_dir)))
-    return materialize(cust_ops.customers_from_rollup(rollup))
-
-
-def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust_ops.snapshot_date(lines(spark, data_dir))
-
-
-def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust_ops.rfm_table(customers(spark, data_dir), snapshot(spark, data_dir))
-
-
-def segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(seg_ops.rfm_segments(rfm(spark, data_dir)))
-
-
-def segments_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments with the country of the RFM table, as stored by the segment build."""
-    r = rfm(spark, data_dir)
-    return materialize(seg_ops.score_and_segment(r).select(
-        "customer_id", "country", "recency_days", "frequency", "monetary", "r_score", "f_score",
-        "m_score", "rfm_score_sum", "rfm_score_code", "segment"))
-
-
-def cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.cohorts import cohort_assignment
-    return cohort_assignment(customers(spark, data_dir))
-
-
-def activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.cohorts import monthly_activity
-    return monthly_activity(classified(spark, data_dir), cohorts(spark, data_dir))
-
-
-def last_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tillroll.operators.cohorts import last_month as _last
-    return _last(lines(spark, data_dir))
-
-
-def retention(spark: SparkSession, data_dir: str, max_offset: int = 24) -> DataFrame:
-    """The long retention matrix, materialized: it feeds many small cohort reports."""
-    from tillroll.operators.cohorts import retention_matrix
-    return materialize(retention_matrix(activity(spark, data_dir), cohorts(spark, data_dir),
-                                        last_month(spark, data_dir), max_offset))
-
-
-def modelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identified sale lines; calibration leaves out the left-censored cohort itself."""
-    from tillroll.operators.clv import identified_sales
-    return identified_sales(classified(spark, data_dir))
-
 
-def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibration and holdout summaries, materialized: fits and scoring reuse them."""
-    from tillroll.operators.clv import calibration_holdout
-    return materialize(calibration_holdout(modelled_sales(spark, data_dir)))
+    def __init__(self, spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR,
+                 lines: DataFrame | None = None):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.calendar = calendar
+        self._given = lines
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return read_invoice_lines(self.spark, self.data_dir) if self._given is None else self._given
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        return classify_transactions(self.lines)
+
+    @cached_property
+    def _rolled(self) -> tuple[DataFrame, object]:
+        """The stored invoice roll-up and the latest timestamp of any line."""
+        seen = Observation()
+        lines = self.classified.observe(seen, F.max("invoice_ts").alias("latest"))
+        return materialize(cust_ops.customer_invoice_rollup(lines)), seen
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        return self._rolled[0]
+
+    @cached_property
+    def latest(self) -> DataFrame:
+        """One row: the latest timestamp of any line."""
+        return self.spark.createDataFrame([(self._rolled[1].get["latest"],)],
+                                          "invoice_ts timestamp_ntz")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return materialize(cust_ops.customers_from_rollup(self.rollup))
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        return cust_ops.snapshot_date(self.latest)
+
+    @cached_property
+    def rfm(self) -> DataFrame:
+        return cust_ops.rfm_table(self.customers, self.snapshot)
+
+    @cached_property
+    def segments_full(self) -> DataFrame:
+        """Segments with the country of the RFM table, as stored by the segment build."""
+        return materialize(seg_ops.score_and_segment(self.rfm).select(
+            "customer_id", "country", *SEGMENT_COLUMNS[1:]))
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return self.segments_full.select(*SEGMENT_COLUMNS)
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        return cohort_ops.cohort_assignment(self.customers)
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        return cohort_ops.activity_from_months(
+            self.rollup.select("customer_id", F.col("sale_month").alias("activity_month")),
+            self.cohorts)
+
+    @cached_property
+    def last_month(self) -> DataFrame:
+        return cohort_ops.last_month(self.latest)
+
+    @cached_property
+    def retention(self) -> DataFrame:
+        """The long retention matrix, stored: it feeds many small cohort reports."""
+        return materialize(cohort_ops.retention_matrix(self.activity, self.cohorts,
+                                                       self.last_month))
+
+    @cached_property
+    def modelled_sales(self) -> DataFrame:
+        """Identified sale lines; calibration leaves out the left-censored cohort itself."""
+        return clv_ops.identified_sales(self.classified)
+
+    @cached_property
+    def calibration(self) -> DataFrame:
+        """Calibration and holdout summaries, stored: fits and scoring reuse them."""
+        return materialize(clv_ops.calibration_holdout(self.modelled_sales, self.calendar))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import stages
 from tillroll.session import stage_path
+from tillroll.sources import read_stage
 from tillroll.sources.tables import table_path
 from tillroll.streaming import feed, jobs
 
@@ -29,9 +30,19 @@ def feed_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.append_feed_lines(spark, feed_source(data_dir), stage, progress)
 
 
+def extract_and_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored extract lines and feed lines together, each stored row once.
+
+    Reads what ``classify_transactions`` and ``feed_dedup_append`` have stored.
+    """
+    return feed.all_lines(
+        read_stage(spark, stage_path(spark, data_dir, "transactions")),
+        feed.read_batches(spark, stage_path(spark, data_dir, "feed_lines"), feed.FEED_LINE_COLUMNS))
+
+
 def incremental_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root, progress = _places(spark, data_dir, "customer_upsert")
-    return jobs.incremental_customer_upsert(spark, stages.classified(spark, data_dir),
+    return jobs.incremental_customer_upsert(spark, stages.Chain(spark, data_dir).classified,
                                             feed_source(data_dir), root, progress)
 
 
@@ -42,5 +53,5 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     root, progress = _places(spark, data_dir, "monthly_activity")
-    return jobs.monthly_activity(spark, stages.classified(spark, data_dir),
+    return jobs.monthly_activity(spark, stages.Chain(spark, data_dir).classified,
                                  feed_source(data_dir), root, progress)

@@ -8,74 +8,95 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.config import PUBLISHED_CLV
+from tillroll.config import DEFAULT_CALENDAR, Calendar, PUBLISHED_CLV
 from tillroll.operators import value as val_ops
 from tillroll.plans import clv as clv_plans
 from tillroll.plans import stages
 
 
-def combined_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_pinned(chain: stages.Chain) -> DataFrame:
     """Segments joined with predictions scored with the fixed published parameters."""
-    val = clv_plans.validation_table(spark, data_dir, PUBLISHED_CLV)
-    return stages.materialize(val_ops.combined_value_view(stages.segments_full(spark, data_dir),
-                                                          val))
+    val = clv_plans.validation_table(chain, PUBLISHED_CLV)
+    return stages.materialize(val_ops.combined_value_view(chain.segments_full, val))
 
 
-def combined_value_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_value_view(spark: SparkSession, data_dir: str,
+                        calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Segments joined with predictions of freshly fitted models; stored as a stage table."""
+    chain = stages.Chain(spark, data_dir, calendar)
     from tillroll.session import stage_path
     from tillroll.sources import read_stage, write_stage
-    params, _ = clv_plans.fitted_params(spark, data_dir)
-    val = clv_plans.validation_table(spark, data_dir, params)
+    params, _ = clv_plans.fitted_params(chain)
+    val = clv_plans.validation_table(chain, params)
     path = stage_path(spark, data_dir, "combined")
-    write_stage(val_ops.combined_value_view(stages.segments_full(spark, data_dir), val), path)
+    write_stage(val_ops.combined_value_view(chain.segments_full, val), path)
     return read_stage(spark, path)
 
 
-def segment_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val_ops.segment_value_summary(combined_pinned(spark, data_dir))
+def segment_value_summary(spark: SparkSession, data_dir: str,
+                          calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return val_ops.segment_value_summary(combined_pinned(stages.Chain(spark, data_dir, calendar)))
 
 
-def value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val_ops.value_mismatches(combined_pinned(spark, data_dir))
+def value_mismatches(spark: SparkSession, data_dir: str,
+                     calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return val_ops.value_mismatches(combined_pinned(stages.Chain(spark, data_dir, calendar)))
 
 
-def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val_ops.revenue_at_risk(combined_pinned(spark, data_dir))
+def revenue_at_risk(spark: SparkSession, data_dir: str,
+                    calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return val_ops.revenue_at_risk(combined_pinned(stages.Chain(spark, data_dir, calendar)))
 
 
-def model_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val_ops.model_at_risk(combined_pinned(spark, data_dir))
+def model_at_risk(spark: SparkSession, data_dir: str,
+                  calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return val_ops.model_at_risk(combined_pinned(stages.Chain(spark, data_dir, calendar)))
 
 
-def campaign_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val_ops.campaign_audiences(combined_pinned(spark, data_dir))
+def campaign_audiences(spark: SparkSession, data_dir: str,
+                       calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return val_ops.campaign_audiences(combined_pinned(stages.Chain(spark, data_dir, calendar)))
 
 
-def campaign_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val_ops.campaign_economics(val_ops.campaign_audiences(combined_pinned(spark, data_dir)))
+def campaign_economics(spark: SparkSession, data_dir: str,
+                       calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return val_ops.campaign_economics(val_ops.campaign_audiences(combined_pinned(stages.Chain(spark, data_dir, calendar))))
 
 
-def top_at_risk_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    comb = combined_pinned(spark, data_dir)
+def top_at_risk_targets(spark: SparkSession, data_dir: str,
+                        calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    comb = combined_pinned(stages.Chain(spark, data_dir, calendar))
     return val_ops.top_at_risk_targets(val_ops.campaign_audiences(comb), comb)
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val_ops.overview_kpis(stages.rfm(spark, data_dir), stages.customers(spark, data_dir))
+def overview_kpis(spark: SparkSession, data_dir: str,
+                  calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    chain = stages.Chain(spark, data_dir, calendar)
+    return val_ops.overview_kpis(chain.rfm, chain.customers)
 
 
-def country_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val_ops.country_groups(stages.rfm(spark, data_dir), stages.customers(spark, data_dir))
+def country_groups(spark: SparkSession, data_dir: str,
+                   calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    chain = stages.Chain(spark, data_dir, calendar)
+    return val_ops.country_groups(chain.rfm, chain.customers)
 
 
-def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = val_ops.country_groups(stages.rfm(spark, data_dir),
-                                    stages.customers(spark, data_dir))
-    return val_ops.country_summary(groups, combined_pinned(spark, data_dir))
+def country_summary(spark: SparkSession, data_dir: str,
+                    calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    chain = stages.Chain(spark, data_dir, calendar)
+    groups = val_ops.country_groups(chain.rfm, chain.customers)
+    return val_ops.country_summary(groups, combined_pinned(chain))
 
 
-def country_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = val_ops.country_groups(stages.rfm(spark, data_dir),
-                                    stages.customers(spark, data_dir))
+def country_tests(spark: SparkSession, data_dir: str,
+                  calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    chain = stages.Chain(spark, data_dir, calendar)
+    groups = val_ops.country_groups(chain.rfm, chain.customers)
     return val_ops.country_tests(groups)
+
+
+def segment_overlaps_by_country(spark: SparkSession, data_dir: str,
+                                calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Which countries with enough customers differ in recency and value."""
+    chain = stages.Chain(spark, data_dir, calendar)
+    return val_ops.country_overlaps(val_ops.country_groups(chain.rfm, chain.customers))

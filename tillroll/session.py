@@ -81,5 +81,6 @@ def stage_path(spark: SparkSession, source: str, table: str) -> str:
     The same input always maps to the same place, so a rerun after a stop
     replaces what an earlier run left behind instead of adding to it.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{stage_root(spark)}/{tag}/{table}"

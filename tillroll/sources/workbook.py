@@ -19,10 +19,10 @@ REQUIRED_COLUMNS = ("line_no", "sheet", "invoice", "stock_code", "description",
 # Text that stands for a missing value in the export.
 MISSING_TEXT = "nan"
 
-INTEGER = r"^-?[0-9]+$"
-DECIMAL_3 = r"^-?[0-9]+(\.[0-9]{1,3})?$"
-WHOLE_NUMBER = r"^[0-9]+(\.0)?$"
-DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER = r"\A-?[0-9]+\z"
+DECIMAL_3 = r"\A-?[0-9]+(\.[0-9]{1,3})?\z"
+WHOLE_NUMBER = r"\A[0-9]+(\.0)?\z"
+DATE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 class ExportSchemaError(ValueError):
@@ -60,13 +60,13 @@ def parse_export(rows: DataFrame) -> DataFrame:
     quantity = F.when(qty_txt.rlike(INTEGER), F.col("quantity").try_cast("long"))
     price = F.when(price_txt.rlike(DECIMAL_3), F.col("price").try_cast("decimal(18,3)"))
     ts = _timestamp(date_txt)
-    cust_missing = cust_txt == MISSING_TEXT
+    cust_missing = cust_txt.isNull() | (cust_txt == MISSING_TEXT)
     customer = F.when(cust_txt.rlike(WHOLE_NUMBER),
                       F.regexp_replace(cust_txt, r"\.0$", "").try_cast("long"))
     failing = (F.when(quantity.isNull(), F.lit("quantity"))
                .when(ts.isNull(), F.lit("invoice_date"))
                .when(price.isNull(), F.lit("price"))
-               .when(~F.coalesce(cust_missing, F.lit(False)) & customer.isNull(),
+               .when(~cust_missing & customer.isNull(),
                      F.lit("customer_id")))
     return rows.select(
         "line_no",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.transactions import classify_transactions
+from tillroll.sources.stages import read_stage_if_any
 from tillroll.sources.tables import FEED_SCHEMA
 
 FEED_LINE_COLUMNS = ("line_ref", "invoice", "stock_code", "description", "quantity", "invoice_ts",
@@ -43,18 +44,11 @@ def first_in_batch(batch: DataFrame) -> DataFrame:
             .select("line_ref", "_first.*"))
 
 
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
-
-
 def stored_keys(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
     """line_ref values stored by batches before ``before_batch``, or None if none exist."""
-    try:
-        return spark.read.parquet(root).where(F.col("batch_id") < before_batch).select("line_ref")
-    except Exception as exc:
-        if _missing(exc):
-            return None
-        raise
+    stored = read_stage_if_any(spark, root)
+    return None if stored is None else \
+        stored.where(F.col("batch_id") < before_batch).select("line_ref")
 
 
 def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, keys_root: str) -> DataFrame:
@@ -143,9 +137,12 @@ def typed_schema(spark: SparkSession) -> DataFrame:
 
 def read_batches(spark: SparkSession, root: str, columns) -> DataFrame:
     """All micro-batch outputs under ``root``; empty when no batch has written yet."""
-    try:
-        return spark.read.parquet(root).select(*columns)
-    except Exception as exc:
-        if _missing(exc):
-            return spark.createDataFrame([], typed_schema(spark).select(*columns).schema)
-        raise
+    stored = read_stage_if_any(spark, root)
+    if stored is None:
+        stored = spark.createDataFrame([], typed_schema(spark).schema)
+    return stored.select(*columns)
+
+
+def all_lines(extract: DataFrame, feed: DataFrame) -> DataFrame:
+    """Labelled extract and feed lines as one set; columns that one of them lacks are null."""
+    return extract.unionByName(feed, allowMissingColumns=True)

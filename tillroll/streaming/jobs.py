@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll import config
 from tillroll.functions.rules import is_type, month_offset, month_start
 from tillroll.operators.customers import customer_invoice_rollup, customers_from_rollup
+from tillroll.sources.stages import read_stage_if_any
 from tillroll.streaming.feed import batch_path, read_batches, run_deduplicated, write_keys
 
 # Rows of the invoice roll-up are merged by these keys.
@@ -30,51 +31,42 @@ def _merge_rollup(rollup: DataFrame) -> DataFrame:
 
 
 class CustomerUpsert:
-    """The customer table kept current by merging the customers each batch touches.
+    """The customer table kept current by recomputing the customers each batch touches.
 
-    Stored per version ``v``: the invoice roll-up and the customer table.
-    Batch ``n`` reads version ``n`` (the initial build is version 0), merges
-    the roll-up rows of the customers it touches, recomputes only those
-    customers and writes version ``n + 1``.
+    Each batch appends its own rows of the invoice roll-up and the customers
+    recomputed from all roll-up rows stored so far, so it writes no more than what
+    it touches. The initial build is batch -1. A customer's latest row counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-
-    def path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/v={version}"
-
-    def latest(self) -> int:
-        try:
-            versions = (self.spark.read.parquet(f"{self.root}/customers")
-                        .select("v").distinct().collect())
-            return max(r["v"] for r in versions) if versions else -1
-        except Exception:
-            return -1
+        self.rollup = f"{root}/rollup"
+        self.customers = f"{root}/customers"
 
     def initial(self, txn: DataFrame) -> None:
-        rollup = customer_invoice_rollup(txn)
-        rollup.write.mode("overwrite").parquet(self.path("rollup", 0))
-        stored = self.spark.read.parquet(self.path("rollup", 0))
-        customers_from_rollup(stored).write.mode("overwrite").parquet(self.path("customers", 0))
+        """Build from the extract, unless an earlier run has done so."""
+        if read_stage_if_any(self.spark, batch_path(self.customers, -1)) is None:
+            path = batch_path(self.rollup, -1)
+            customer_invoice_rollup(txn).write.mode("overwrite").parquet(path)
+            customers_from_rollup(self.spark.read.parquet(path)).write.mode("overwrite") \
+                .parquet(batch_path(self.customers, -1))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        current = batch_id
-        new = customer_invoice_rollup(classify_feed(batch))
-        touched = new.select("customer_id").distinct()
-        old_rollup = self.spark.read.parquet(self.path("rollup", current))
-        old_customers = self.spark.read.parquet(self.path("customers", current))
-        merged = _merge_rollup(old_rollup.join(touched, "customer_id", "left_semi")
-                               .unionByName(new))
-        rollup_next = old_rollup.join(touched, "customer_id", "left_anti").unionByName(merged)
-        customers_next = (old_customers.join(touched, "customer_id", "left_anti")
-                          .unionByName(customers_from_rollup(merged)))
-        rollup_next.write.mode("overwrite").parquet(self.path("rollup", current + 1))
-        customers_next.write.mode("overwrite").parquet(self.path("customers", current + 1))
-
-    def table(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path("customers", version))
+        own = batch_path(self.rollup, batch_id)
+        customer_invoice_rollup(classify_feed(batch)).write.mode("overwrite").parquet(own)
+        touched = self.spark.read.parquet(own).select("customer_id").distinct()
+        known = (self.spark.read.parquet(self.rollup).where(F.col("batch_id") <= batch_id)
+                 .join(touched, "customer_id", "left_semi"))
+        customers_from_rollup(_merge_rollup(known)).write.mode("overwrite") \
+            .parquet(batch_path(self.customers, batch_id))
+
+    def table(self) -> DataFrame:
+        """The latest row of every customer."""
+        stored = self.spark.read.parquet(self.customers)
+        columns = [c for c in stored.columns if c not in ("customer_id", "batch_id")]
+        return (stored.groupBy("customer_id")
+                .agg(F.max_by(F.struct(*columns), "batch_id").alias("_latest"))
+                .select("customer_id", "_latest.*"))
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
@@ -84,21 +76,18 @@ def classify_feed(feed: DataFrame) -> DataFrame:
 
 
 def incremental_customer_upsert(spark: SparkSession, txn: DataFrame, source: str, root: str,
-                                checkpoint: str) -> DataFrame:
+                                checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Customer table over the extract plus every deduplicated feed line, merged per batch."""
     store = CustomerUpsert(spark, root)
-    if store.latest() < 0:
-        store.initial(txn)
-
+    store.initial(txn)
     keys = f"{root}/keys"
 
     def on_lines(lines: DataFrame, batch_id: int) -> None:
-        # Versions are numbered by batch: batch n reads version n and writes n + 1.
         store.merge(lines, batch_id)
         write_keys(lines, keys, batch_id)
 
-    run_deduplicated(spark, source, checkpoint, keys, on_lines)
-    return store.table(store.latest())
+    run_deduplicated(spark, source, checkpoint, keys, on_lines, files_per_batch)
+    return store.table()
 
 
 DAILY_COLUMNS = ("invoice_date", "gross_sales", "returns", "net_sales", "on_time_lines",
@@ -111,12 +100,13 @@ def _on_time(close_days: int):
 
 
 def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
-                  close_days: int = 3) -> DataFrame:
+                  close_days: int = 3, files_per_batch: int = 1) -> DataFrame:
     """Daily gross sales, returns and net sales of on-time feed lines.
 
     A line is on time when it arrives before its invoice date plus
-    ``close_days``; later lines go to the late-line table. A day is emitted
-    once the feed has reached its closing time and is never revised; the
+    ``close_days``; later lines go to the late-line table, and so do lines that
+    the feed hands over only after their day was emitted. A day is emitted once
+    the feed has reached its closing time and is never revised; the
     returned table adds the days still open and the late-line counts.
     """
     tt = F.col("transaction_type")
@@ -130,9 +120,16 @@ def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
             F.count(F.lit(1)).alias("lines"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~_on_time(close_days)).write.mode("overwrite") \
-            .parquet(batch_path(f"{root}/late_lines", batch_id))
-        partials(batch.where(_on_time(close_days))) \
+        emitted = spark.createDataFrame([], "invoice_date date")
+        closed = read_stage_if_any(spark, f"{root}/closed_days")
+        if closed is not None:
+            emitted = closed.where(F.col("batch_id") < batch_id).select("invoice_date")
+        same_day = F.to_date("invoice_ts") == F.col("invoice_date")
+        on_time = batch.where(_on_time(close_days)).join(emitted, same_day, "left_anti")
+        batch.where(~_on_time(close_days)) \
+            .unionByName(batch.where(_on_time(close_days)).join(emitted, same_day, "left_semi")) \
+            .write.mode("overwrite").parquet(batch_path(f"{root}/late_lines", batch_id))
+        partials(on_time) \
             .withColumn("max_arrival", F.lit(None).cast("timestamp_ntz")) \
             .unionByName(batch.agg(F.max("first_arrived_at").alias("max_arrival"))
                          .select(F.lit(None).cast("date").alias("invoice_date"),
@@ -143,11 +140,6 @@ def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
             .write.mode("overwrite").parquet(batch_path(f"{root}/partials", batch_id))
         known = spark.read.parquet(f"{root}/partials").where(F.col("batch_id") <= batch_id)
         reached = known.agg(F.max("max_arrival").alias("_reached"))
-        try:
-            emitted = (spark.read.parquet(f"{root}/closed_days")
-                       .where(F.col("batch_id") < batch_id).select("invoice_date"))
-        except Exception:
-            emitted = spark.createDataFrame([], "invoice_date date")
         closing = (known.where(F.col("invoice_date").isNotNull())
                    .groupBy("invoice_date")
                    .agg(F.sum("gross").alias("gross"), F.sum("cancelled").alias("cancelled"),
@@ -160,7 +152,7 @@ def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
             .parquet(batch_path(f"{root}/closed_days", batch_id))
         write_keys(batch, f"{root}/keys", batch_id)
 
-    run_deduplicated(spark, source, checkpoint, f"{root}/keys", on_batch)
+    run_deduplicated(spark, source, checkpoint, f"{root}/keys", on_batch, files_per_batch)
     return daily_view(spark, root, close_days)
 
 
@@ -196,7 +188,7 @@ def daily_view(spark: SparkSession, root: str, close_days: int = 3) -> DataFrame
 
 
 def monthly_activity(spark: SparkSession, txn: DataFrame, source: str, root: str,
-                     checkpoint: str) -> DataFrame:
+                     checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Distinct (customer, sale month) pairs over the extract and the feed, with cohorts.
 
     The stored table holds only the pairs, appended per batch after dropping
@@ -210,9 +202,7 @@ def monthly_activity(spark: SparkSession, txn: DataFrame, source: str, root: str
                 .select("customer_id", month_start("invoice_ts").alias("activity_month"))
                 .distinct())
 
-    try:
-        spark.read.parquet(initial).limit(1).collect()
-    except Exception:
+    if read_stage_if_any(spark, initial) is None:
         pairs(txn).write.mode("overwrite").parquet(initial)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -225,7 +215,7 @@ def monthly_activity(spark: SparkSession, txn: DataFrame, source: str, root: str
          .write.mode("overwrite").parquet(batch_path(f"{root}/pairs", batch_id)))
         write_keys(batch, f"{root}/keys", batch_id)
 
-    run_deduplicated(spark, source, checkpoint, f"{root}/keys", on_batch)
+    run_deduplicated(spark, source, checkpoint, f"{root}/keys", on_batch, files_per_batch)
     return activity_view(spark, root)
 
 
