@@ -83,5 +83,23 @@ class Calendar:
         dt.date(*d) for d in ((2009, 12, 1), (2010, 6, 1), (2011, 1, 1), (2011, 6, 1))))
 
 
+def calendar_of(first: dt.datetime, last: dt.datetime, horizon_days: int = 162) -> Calendar:
+    """The calendar of lines dated from ``first`` to ``last``.
+
+    The month of ``first`` is the left-censored cohort. Observation ends at the
+    start of the last day, and calibration ``horizon_days`` before that. Quarters
+    end within the lines' time, and curves show the first cohort and three later
+    ones, spread evenly.
+    """
+    end = dt.datetime(last.year, last.month, last.day)
+    cutoff = end - dt.timedelta(days=horizon_days)
+    month = lambda n: dt.date(first.year + (first.month - 1 + n) // 12, (first.month - 1 + n) % 12 + 1, 1)
+    months = (last.year - first.year) * 12 + last.month - first.month
+    quarters = tuple(dt.datetime.combine(month(n) - dt.timedelta(days=1), dt.time())
+                     for n in range(1, months + 1) if month(n).month in (1, 4, 7, 10))
+    return Calendar(cutoff, end, month(0), horizon_days, cutoff, quarters,
+                    tuple(sorted({month(months * i // 4) for i in range(4)})))
+
+
 DEFAULT_CALENDAR = Calendar()
 PUBLISHED_CLV = ClvParams()

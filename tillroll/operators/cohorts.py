@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
@@ -142,3 +142,39 @@ def segment_cohort_mix(seg: DataFrame, cohorts: DataFrame, last: DataFrame) -> D
                     month_offset("last_month", "cohort_month").alias("cohort_age_months"),
                     F.coalesce("_n", F.lit(0)).cast("long").alias("customers"),
                     (F.coalesce("_n", F.lit(0)) * 100.0 / F.col("_size")).alias("pct_of_cohort")))
+
+
+def revenue_curve(rollup: DataFrame, cohorts: DataFrame, activity: DataFrame,
+                  latest: DataFrame, first_month: DataFrame) -> DataFrame:
+    """What each cohort is worth as it ages, for every month since its first purchase.
+
+    ``rollup`` is the invoice roll-up with the month of each row's lines in
+    ``line_month``. Cancellations dated before the cohort month count at offset 0.
+    """
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    grid = (sizes.crossJoin(F.broadcast(last_month(latest)))
+            .select("cohort_month", "cohort_size", F.explode(F.sequence(
+                F.lit(0), month_offset("last_month", "cohort_month"))).alias("month_offset")))
+    active = activity.groupBy("cohort_month", "month_offset").agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    offset = F.greatest(F.lit(0), month_offset("line_month", "cohort_month"))
+    revenue = (rollup.join(cohorts, "customer_id")
+               .groupBy("cohort_month", offset.alias("month_offset"))
+               .agg(F.sum(F.coalesce("gross", F.lit(0)) + F.coalesce("cancelled", F.lit(0)))
+                    .alias("net")))
+    cell = ["cohort_month", "month_offset"]
+    money = lambda c: c.cast("decimal(38,3)")
+    so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
+    return (grid.join(active, cell, "left").join(revenue, cell, "left")
+            .crossJoin(F.broadcast(first_month))
+            .withColumn("net_revenue", money(F.coalesce("net", F.lit(0))))
+            .withColumn("active_customers", F.coalesce("active_customers", F.lit(0)))
+            .withColumn("cumulative_revenue", money(F.sum("net_revenue").over(so_far)))
+            .select("cohort_month", F.col("month_offset").cast("int").alias("month_offset"),
+                    "cohort_size", "active_customers", "net_revenue", "cumulative_revenue",
+                    (F.col("cumulative_revenue").cast("double") / F.col("cohort_size"))
+                    .alias("cumulative_per_customer"),
+                    F.try_divide(F.col("net_revenue").cast("double"),
+                                 F.col("active_customers").cast("double"))
+                    .alias("revenue_per_active"),
+                    (F.col("cohort_month") == F.col("first_month")).alias("left_censored")))

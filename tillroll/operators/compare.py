@@ -14,6 +14,7 @@ from tillroll.operators.customers import customers_as_of
 from tillroll.operators.ranks import exact_quantiles, value_ranks
 from tillroll.operators.segments import interior_probs, score_and_segment, winsorize
 from tillroll.operators.stats import spearman
+from tillroll.sources.stages import materialize
 
 
 def naive_rfm(lines: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def naive_rfm(lines: DataFrame, snapshot: DataFrame) -> DataFrame:
              .withColumn("naive_recency_days",
                          F.datediff("snapshot_date", F.to_date("naive_last_purchase_date"))
                          .cast("int")))
-    scored = score_and_segment(naive, "naive_recency_days", "naive_frequency", "naive_monetary")
+    scored = score_and_segment(materialize(naive), "naive_recency_days", "naive_frequency", "naive_monetary")
     return scored.select("customer_id", "naive_monetary", "naive_frequency",
                          "naive_last_purchase_date", "naive_recency_days", "r_score", "f_score",
                          "m_score", F.col("segment").alias("naive_segment"))
@@ -105,7 +106,7 @@ def segments_as_of(txn: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFrame:
                    .cast("int").alias("recency_days"),
                    F.col("sale_order_count").alias("frequency"),
                    F.col("net_revenue").alias("monetary")))
-    return score_and_segment(rfm, by=["cutoff_date"]).select(
+    return score_and_segment(materialize(rfm), by=["cutoff_date"]).select(
         "cutoff_date", "customer_id", "recency_days", "frequency", "monetary", "r_score",
         "f_score", "m_score", "segment")
 

@@ -64,16 +64,18 @@ def customers_from_rollup(rollup: DataFrame, keys: Sequence[str] = ()) -> DataFr
                      F.sum("items").alias("items"),
                      F.sum("gross").alias("gross"),
                      F.sum("cancelled").alias("cancelled")))
+    # Lines without an invoice number add value but are no order.
+    orders_with = lambda flag: F.count_if(F.col("invoice").isNotNull() & (F.col(flag) == 1))
     orders = invoices.groupBy(*cust).agg(
         F.min("first_sale_ts").alias("first_purchase_date"),
         F.max("last_sale_ts").alias("last_purchase_date"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("has_sale").cast("long").alias("sale_order_count"),
-        F.sum("has_cancellation").cast("long").alias("cancellation_order_count"),
+        F.count("invoice").alias("order_count"),
+        orders_with("has_sale").alias("sale_order_count"),
+        orders_with("has_cancellation").alias("cancellation_order_count"),
         F.coalesce(F.sum("items"), F.lit(0)).cast("long").alias("item_count"),
         F.coalesce(F.sum("gross"), F.lit(0)).cast(MONEY).alias("gross_revenue"),
         (-F.coalesce(F.sum("cancelled"), F.lit(0))).cast(MONEY).alias("return_value"))
-    countries = (rollup.groupBy(*cust, "country").agg(F.sum("lines").alias("n"))
+    countries = (rollup.where(F.col("country").isNotNull()).groupBy(*cust, "country").agg(F.sum("lines").alias("n"))
                  .groupBy(*cust)
                  .agg(F.min_by("country", F.struct((-F.col("n")).alias("k"),
                                                    F.col("country").alias("c")))

@@ -179,7 +179,8 @@ def dunn_pairs(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) ->
                / F.sqrt(var))
     m = F.col("_k") * (F.col("_k") - 1) / 2.0
     return pairs.select(*by, "group_a", "group_b", z.alias("z"),
-                        F.least(F.lit(1.0), normal_two_sided_p(z) * m).alias("p_adjusted"))
+                        F.when(z.isNotNull(), F.least(F.lit(1.0), normal_two_sided_p(z) * m))
+                        .alias("p_adjusted"))
 
 
 def levene(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:

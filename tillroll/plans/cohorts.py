@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import config
 from tillroll.config import DEFAULT_CALENDAR, Calendar
+from tillroll.functions.rules import month_start
 from tillroll.operators import cohorts as coh_ops
 from tillroll.operators import stats
 from tillroll.plans import stages
 
+
 def _first(calendar: Calendar) -> Column:
     """The left-censored first cohort month."""
     return F.lit(calendar.first_cohort).cast("date")
@@ -56,7 +59,8 @@ def retention_curves(spark: SparkSession, data_dir: str,
                                     calendar.first_cohort)
 
 
-def retention_milestones(spark: SparkSession, data_dir: str, offsets=(1, 3, 6, 12)) -> DataFrame:
+def retention_milestones(spark: SparkSession, data_dir: str, offsets=(1, 3, 6, 12),
+                         calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Unweighted mean and median retention over all observable cohorts at chosen offsets."""
     m = stages.Chain(spark, data_dir, calendar).retention.where(F.col("retention_pct").isNotNull())
     per = m.groupBy("month_offset").agg(F.count(F.lit(1)).alias("cohorts_observed"),
@@ -102,11 +106,12 @@ def retention_decay_test(spark: SparkSession, data_dir: str, early: int = 1,
             .withColumn("significant", F.col("p_value") < 0.05))
 
 
-def retention_trend_test(spark: SparkSession, data_dir: str, offsets=(1, 3)) -> DataFrame:
+def retention_trend_test(spark: SparkSession, data_dir: str, offsets=(1, 3),
+                         calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Spearman correlation of cohort start month with retention at chosen offsets."""
     m = (stages.Chain(spark, data_dir, calendar).retention
          .where(F.col("month_offset").isin(*offsets) & F.col("retention_pct").isNotNull()
-                & (F.col("cohort_month") != _first(chain.calendar)))
+                & (F.col("cohort_month") != _first(calendar)))
          .withColumn("_month", F.unix_date("cohort_month")))
     res = stats.spearman(m, "_month", "retention_pct", by=["month_offset"])
     wanted = spark.createDataFrame([(o,) for o in offsets], "month_offset int")
@@ -116,9 +121,11 @@ def retention_trend_test(spark: SparkSession, data_dir: str, offsets=(1, 3)) ->
                     (F.col("p_value") < 0.05).alias("significant")))
 
 
-def retention_season_test(spark: SparkSession, data_dir: str, months=(10, 11, 12)) -> DataFrame:
+def retention_season_test(spark: SparkSession, data_dir: str, months=(10, 11, 12),
+                          calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Mann-Whitney test of month-one retention, holiday-season cohorts against the rest."""
-    m1 = _m1(stages.Chain(spark, data_dir, calendar)).withColumn("_holiday", F.month("cohort_month").isin(*months))
+    m1 = _m1(stages.Chain(spark, data_dir, calendar)).withColumn(
+        "_holiday", F.month("cohort_month").isin(*months))
     summary = m1.agg(
         F.count_if(F.col("_holiday")).alias("n_holiday"),
         F.avg(F.when(F.col("_holiday"), F.col("retention_pct"))).alias("mean_holiday"),
@@ -173,3 +180,25 @@ def cohort_age_confound(spark: SparkSession, data_dir: str, mature: int = 12,
                                F.col("p_value").alias("p_monetary")), "sample", "left")
             .select("sample", F.coalesce("_n", F.lit(0)).cast("long").alias("n"), "corr_champions",
                     "p_champions", "corr_monetary", "p_monetary"))
+
+
+def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each cohort by month since the first purchase, running and per customer."""
+    chain = stages.Chain(spark, data_dir)
+    is_type = F.col("transaction_type")
+    monthly = stages.materialize(
+        chain.classified.where(F.col("customer_id").isNotNull()
+                               & is_type.isin(config.SALE, config.CANCELLATION))
+        .groupBy("customer_id", month_start("invoice_ts").alias("line_month"))
+        .agg(F.sum(F.when(is_type == config.SALE, F.col("line_value"))).alias("gross"),
+             F.sum(F.when(is_type == config.CANCELLATION, F.col("line_value"))).alias("cancelled"),
+             F.max(F.when(is_type == config.SALE, month_start("invoice_ts")))
+             .alias("activity_month")))
+    bounds = stages.materialize(chain.lines.agg(
+        F.max("invoice_ts").alias("invoice_ts"), month_start(F.min("invoice_ts")).alias("first_month")))
+    cohorts = monthly.where("activity_month is not null").groupBy("customer_id").agg(
+        F.min("activity_month").alias("cohort_month"))
+    activity = coh_ops.activity_from_months(
+        monthly.select("customer_id", "activity_month"), cohorts)
+    return coh_ops.revenue_curve(monthly, cohorts, activity, bounds.select("invoice_ts"),
+                                 bounds.select("first_month"))

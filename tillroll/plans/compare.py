@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULT_CALENDAR, Calendar
 from tillroll.operators import compare as cmp_ops
+from tillroll.operators import reversals
 from tillroll.operators import validation as val_ops
 from tillroll.plans import stages
 
@@ -115,3 +116,9 @@ def segment_overlaps(spark: SparkSession, data_dir: str,
                      calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     chain = stages.Chain(spark, data_dir, calendar)
     return val_ops.segment_overlaps(chain.segments, chain.customers)
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancellation line with the earlier sale line that it reverses."""
+    return reversals.match_cancellations(stages.Chain(spark, data_dir).classified,
+                                         stages.materialize)

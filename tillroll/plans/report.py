@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from tillroll.operators import value as val_ops
 from tillroll.plans import stages
 from tillroll.plans.value import combined_pinned
 from tillroll.session import stage_path
+from tillroll.sources.stages import path_exists
 
 BASE_RATE = 0.20
 
@@ -66,12 +66,8 @@ def export_dashboard_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_document(chain: stages.Chain) -> DataFrame:
     """The stored dashboard document as text, as it was found; written first only if there is none."""
     path = stage_path(chain.spark, chain.data_dir, "dashboard_document")
-    try:
-        return chain.spark.read.text(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    report.write_document(dashboard_document(chain), path)
+    if not path_exists(chain.spark, path):
+        report.write_document(dashboard_document(chain), path)
     return chain.spark.read.text(path)
 
 

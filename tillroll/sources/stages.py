@@ -29,16 +29,29 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, as Spark resolves them."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place, store = _located(spark, path)
+    return store.exists(place)
+
+
 def read_stage_if_any(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored stage table, or None where nothing has been stored yet.
 
-    Any other error, such as a damaged table or a store that can't be reached,
-    is raised.
+    A folder without data, as an interrupted write leaves it, counts as nothing.
+    Any other error, such as a store that can't be reached, is raised.
     """
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 
@@ -65,5 +78,5 @@ def drop_private_tables(spark: SparkSession) -> None:
     Call it when the results of earlier jobs have been written or collected; a
     DataFrame that still reads such a table can't be used afterwards.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_private_root(spark))
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    place, store = _located(spark, _private_root(spark))
+    store.delete(place, True)
