@@ -25,12 +25,13 @@ def test_ids_equal_the_library(library, monkeypatch):
     with open(MODEL, encoding="utf-8") as file:
         own = packing.WordTokenizer(file.read())
     rng = random.Random(1)
-    signs = ["a", "B", "'s", "'", "é", "É", "İ", "ß", "Σ", "ς", " ", "\n", "\t", "\r\n", "\x1c", "\xa0",
+    signs = ["a", "B", ".", ",", "ÿ", "×", "'s", "'", "é", "É", "İ", "ß", "Σ", "ς", " ", "\n", "\t", "\r\n", "\x1c", "\xa0",
              "\x85", "1", "²", "½", "!", "<|endoftext|>", "<|", "日本", "é", "́", "ﬁ", "😀",
              "the", "n't", "_", "-", "\xad", "ǅ", "\x00", "​", " ", "K"]
     texts = ["", " ", *signs, *("".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(4000))]
-    for text in texts:
-        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids + [1]
+    expected = [library.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    assert [ids.tolist() for ids in own.encode(texts)] == expected
+    assert [ids.tolist() for text in texts for ids in own.encode([text])] == expected
 
 
 def test_pieces_rebuild_documents(spark, library):

@@ -13,27 +13,34 @@ Texts aren't shuffled, and a shard's size bounds a task's memory.
 from __future__ import annotations
 
 import re
-import unicodedata
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm.language import text_blocks
+
 WINDOW = 2048
 END_ID = 1
 # A shard is full at this number of tokens.
 SHARD_TOKENS = 2_000_000
+# Characters encoded at once, unless a single text is longer.
+BLOCK_CHARS = 8_000_000
 # BM25: saturation of repeated terms and weight of the document length.
 K1, B = 1.2, 0.75
 # A seed looks for neighbours by so many of its weightiest terms, and takes up to so many.
 QUERY_TERMS, NEIGHBOURS = 24, 64
-MAX_KNOWN = 300_000
+# Words whose ids a worker keeps.
+MAX_KNOWN = 800_000
 
 PIECES_TYPE = ("start long, length long, tokens binary, doc_tokens long, sequence_id long, "
                "offset long")
@@ -51,43 +58,63 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokenizer:
     """Token ids of whole texts as the tokenizer file gives them, looked up word by word.
 
     White space only separates in this vocabulary, so a text's ids are those of
-    its words. Words of Latin letters skip the general pipeline; all others, and
-    special strings, go through it.
+    its words. Words are told apart in Arrow, and each distinct one is looked up
+    once per block of texts. Words of Latin letters skip the general pipeline; all
+    others, and special strings, go through it.
     """
 
     def __init__(self, model: str) -> None:
         self.library = Tokenizer.from_str(model)
         self.letters = _byte_letters()
-        self.words: dict[str, list[int]] = {}
-        self.parts: dict[str, list[int]] = {}
-
-    def _part(self, part: str) -> list[int]:
-        if part not in self.parts:
-            if len(self.parts) > MAX_KNOWN:
-                self.parts.clear()
-            shown = "".join(map(self.letters.__getitem__, part.encode()))
-            self.parts[part] = [t.id for t in self.library.model.tokenize(shown)]
-        return self.parts[part]
-
-    def _word(self, word: str) -> list[int]:
-        if _LATIN.fullmatch(word) and "<|" not in word and unicodedata.is_normalized("NFC", word):
-            return [i for part in _PART.findall(word.lower()) for i in self._part(part)]
-        return self.library.encode(word, add_special_tokens=False).ids
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text and the end id."""
-        words = text.replace("\n", " ").split(" ")
-        if len(self.words) > MAX_KNOWN:
-            self.words.clear()
-        for word in set(words).difference(self.words):
-            self.words[word] = self._word(word)
-        ids = [i for own in map(self.words.__getitem__, words) for i in own]
-        ids.append(END_ID)
-        return np.array(ids, dtype="<u4")
+        self.known: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        """Ids of a part that the vocabulary's rule doesn't split, in lower case."""
+        shown = part if part.isascii() else "".join(map(self.letters.__getitem__, part.encode()))
+        return _packed([t.id for t in self.library.model.tokenize(shown)])
+
+    def _word(self, word: str) -> bytes:
+        core = word.rstrip(".,")
+        lower = core.lower()
+        if lower.isalpha() and _LATIN.fullmatch(lower):
+            if lower == word:
+                return self._part(word)
+            return self.ids(lower) + (self.ids(word[len(core):]) if len(core) < len(word) else b"")
+        if _LATIN.fullmatch(word) and "<|" not in word:
+            return b"".join(map(self._part, _PART.findall(word.lower())))
+        return _packed(self.library.encode(word, add_special_tokens=False).ids)
+
+    def ids(self, word: str) -> bytes:
+        """Ids of a word as little-endian 32-bit numbers; the first MAX_KNOWN words are kept."""
+        found = self.known.get(word)
+        if found is None:
+            found = self._word(word)
+            if len(self.known) < MAX_KNOWN:
+                self.known[word] = found
+        return found
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, followed by the end id."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        own = [self.ids(w) for w in words.dictionary.to_pylist()]
+        pool = np.frombuffer(b"".join(own), "<u4")
+        sizes = np.array([len(i) // 4 for i in own], dtype=np.int64)
+        places = np.cumsum(sizes) - sizes
+        codes = words.indices.to_numpy()
+        each = sizes[codes]
+        ends = np.cumsum(each)
+        tokens = pool[np.arange(each.sum()) + np.repeat(places[codes] - ends + each, each)]
+        bounds = np.append(0, ends)[split.offsets.to_numpy()]
+        return [np.append(tokens[a:b], np.uint32(END_ID)) for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -179,13 +206,15 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         encode = _tokenizer(shared.value).encode
         ids, tokens, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["id"], batch["text"]):
-                ids.append(doc_id)
-                tokens.append(encode(text))
-                held += len(tokens[-1])
-                if held >= SHARD_TOKENS:
-                    yield ids, tokens
-                    ids, tokens, held = [], [], 0
+            texts = batch["text"].tolist()
+            for part in text_blocks(texts, BLOCK_CHARS):
+                for doc_id, own in zip(batch["id"][part], encode(texts[part])):
+                    ids.append(doc_id)
+                    tokens.append(own)
+                    held += len(own)
+                    if held >= SHARD_TOKENS:
+                        yield ids, tokens
+                        ids, tokens, held = [], [], 0
         if ids:
             yield ids, tokens
 
