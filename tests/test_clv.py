@@ -151,3 +151,27 @@ def test_gamma_gamma_fit_matches_independent_optimiser(spark):
     want = _nelder_mead(nll, np.log([1.0, 2.0, 100.0]))
     assert res.converged and res.n_customers == len(rep)
     assert res.estimates == pytest.approx(want, rel=1e-3)
+
+
+def test_series_converges_for_a_small_alpha(spark):
+    # With alpha near 0 and a new customer the series needs far more terms than usual.
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.clv import hyp2f1
+    a, b, c = 0.3, -0.7, 3.8
+    z = 162 / (162 + 0.05)
+    term = total = 1.0
+    for k in range(400_000):
+        term *= (a + k) * (b + k) / ((c + k) * (k + 1)) * z
+        total += term
+    got = spark.range(1).select(hyp2f1(*(F.lit(v) for v in (a, b, c, z)))).first()[0]
+    assert got == pytest.approx(total, rel=1e-12)
+
+
+def test_dates_follow_the_lines(spark):
+    from tillroll.config import DEFAULT_CALENDAR, calendar_of
+    derived = calendar_of(dt.datetime(2009, 12, 1, 9), dt.datetime(2011, 12, 9, 12, 50))
+    assert (derived.first_cohort, derived.observation_end, derived.calibration_end) == (
+        DEFAULT_CALENDAR.first_cohort, DEFAULT_CALENDAR.observation_end,
+        DEFAULT_CALENDAR.calibration_end)
+    assert derived.quarter_cutoffs[1:] == DEFAULT_CALENDAR.quarter_cutoffs

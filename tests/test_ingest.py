@@ -24,6 +24,10 @@ ROWS = [
     (10, "Year 2010-2011", "489003", "10001", "MUG", "3", "2011-02-03 10:00:00", "2.9555", "12345.0", "France"),
     (11, "Year 2010-2011", "489003", "10001", "MUG", "3", "2011-02-03 10:00:00", "2.95", "", "France"),
     (12, "Year 2010-2011", "489004", "10001", " MUG ", "3", "2011-02-03 10:00:00", "2.95", "12345.5", "France"),
+    (13, "Year 2010-2011", "489005", "10001", "MUG", "3", "2011-02-03 10:00:59", "2.95", None, "France"),
+    (14, "Year 2010-2011", "489005", "10001", "MUG", "3", "2011-02-03 10:00:60", "2.95", "12345", "France"),
+    (15, "Year 2010-2011", "489005", "10001", "MUG", "3\n", "2011-02-03 10:00:00", "2.95", "12345", "France"),
+    (16, "Year 2010-2011", "489005", "10001", "MUG", "3", "2011-02-03 10:00:00", "2.95", "12345\n", "France"),
 ]
 
 
@@ -31,9 +35,10 @@ def test_parse_and_quarantine(spark):
     parsed = workbook.parse_export(spark.createDataFrame(ROWS, SHEET_SCHEMA))
     good = {r["line_no"]: r for r in workbook.typed_lines(parsed).collect()}
     bad = {r["line_no"]: r["failing_column"] for r in workbook.quarantine(parsed).collect()}
-    assert set(good) == {1, 2, 3}
+    assert set(good) == {1, 2, 3, 13} and good[13]["customer_id"] is None
     assert bad == {4: "quantity", 5: "quantity", 6: "invoice_date", 7: "price", 8: "price",
-                   9: "invoice_date", 10: "price", 11: "customer_id", 12: "customer_id"}
+                   9: "invoice_date", 10: "price", 11: "customer_id", 12: "customer_id",
+                   14: "invoice_date", 15: "quantity", 16: "customer_id"}
     assert good[1]["customer_id"] == 13085 and good[1]["source"] == "2009-2010"
     assert good[1]["invoice_ts"] == dt.datetime(2009, 12, 1, 7, 45)
     assert good[2]["description"] is None and good[2]["customer_id"] is None

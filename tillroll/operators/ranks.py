@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from tillroll.sources.stages import materialize
 
+
 def _buckets(df: DataFrame) -> int:
     return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
 

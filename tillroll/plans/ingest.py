@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_CALENDAR, calendar_of
 from tillroll.operators import audit
 from tillroll.operators import value as val_ops
-from tillroll.operators.customers import rfm_excluded
+from tillroll.operators import customers as cust_ops
 from tillroll.operators.report import write_document
 from tillroll.plans import stages
 from tillroll.plans.report import dashboard_document
@@ -61,7 +61,7 @@ def refresh_from_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     audiences = val_ops.campaign_audiences(combined)
     tables = {
         "transactions": chain.classified, "customers": chain.customers, "rfm": chain.rfm,
-        "rfm_excluded": rfm_excluded(chain.customers), "segments": chain.segments_full,
+        "rfm_excluded": cust_ops.rfm_excluded(chain.customers), "segments": chain.segments_full,
         "cohorts": chain.cohorts, "activity": chain.activity, "retention": chain.retention,
         "calibration": chain.calibration, "combined": combined,
         "campaign_audiences": audiences,
