@@ -311,3 +311,20 @@ def test_lines_are_read_once_or_twice_per_job(spark, sf001, monkeypatch):
 def test_build_jobs_store_what_they_return(spark, sf001, tables):
     assert build.build_rfm_segments(spark, sf001).count() == len(tables["segments"])
     assert build.build_cohort_retention(spark, sf001).count() == len(tables["matrix"])
+
+
+def test_stored_parameters_are_used_without_refitting(spark, sf0001, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources import write_stage
+    from tillroll.plans.stages import Chain, materialize
+    chain = Chain(spark, sf0001)
+    rows = [(name, float(v), True) for name, v in vars(clv.PUBLISHED_CLV).items()]
+    table = spark.createDataFrame(rows, "param string, estimate double, converged boolean")
+    path = stage_path(spark, sf0001, "clv_parameters")
+    write_stage(table, path)
+    monkeypatch.setattr(clv, "fitted_params", None)
+    assert clv.stored_params(chain) == clv.PUBLISHED_CLV
+    write_stage(materialize(table.withColumn("converged", F.lit(False))), path)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        clv.stored_params(chain)

@@ -9,6 +9,9 @@ from tillroll.config import DEFAULT_CALENDAR, PUBLISHED_CLV, Calendar, ClvParams
 from tillroll.operators import clv as clv_ops
 from tillroll.operators import fitting
 from tillroll.plans import stages
+from tillroll.session import stage_path
+from tillroll.sources import read_stage, write_stage
+from tillroll.sources.stages import read_stage_if_any
 
 
 def calibration_holdout(spark: SparkSession, data_dir: str,
@@ -69,6 +72,23 @@ def fitted_params(chain: stages.Chain) -> tuple[ClvParams, DataFrame]:
     return ClvParams(**bg.as_dict(), **gg.as_dict()), table
 
 
+def stored_params(chain: stages.Chain) -> ClvParams:
+    """The parameters that ``build_clv_validation`` stored; fitted and stored if there are none.
+
+    That job replaces them. Raises when the stored fit did not converge.
+    """
+    path = stage_path(chain.spark, chain.data_dir, "clv_parameters")
+    table = read_stage_if_any(chain.spark, path)
+    if table is None:
+        params, table = fitted_params(chain)
+        write_stage(table, path)
+        return params
+    rows = table.collect()
+    if not all(r["converged"] for r in rows):
+        raise RuntimeError(f"the stored fit in {path} did not converge")
+    return ClvParams(**{r["param"]: r["estimate"] for r in rows})
+
+
 VALIDATION_COLUMNS = (
     "customer_id", "frequency_cal", "recency_cal", "T_cal", "monetary_value_cal",
     "predicted_purchases_bgnbd", "prob_alive", "predicted_avg_value_ggf",
@@ -85,8 +105,6 @@ def build_clv_validation(spark: SparkSession, data_dir: str,
     before scoring when a fit does not converge.
     """
     chain = stages.Chain(spark, data_dir, calendar)
-    from tillroll.session import stage_path
-    from tillroll.sources import read_stage, write_stage
     cal = chain.calibration
     params, table = fitted_params(chain)
     write_stage(table, stage_path(spark, data_dir, "clv_parameters"))

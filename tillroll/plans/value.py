@@ -1,6 +1,6 @@
 """Jobs that join segments with lifetime value: coverage, risk, campaigns and countries.
 
-Unless a job fits its own parameters (``combined_value_view``), predictions use
+Except in ``combined_value_view``, which scores with fitted parameters, predictions use
 the fixed published parameters so results do not depend on a fit.
 """
 
@@ -12,6 +12,8 @@ from tillroll.config import DEFAULT_CALENDAR, Calendar, PUBLISHED_CLV
 from tillroll.operators import value as val_ops
 from tillroll.plans import clv as clv_plans
 from tillroll.plans import stages
+from tillroll.session import stage_path
+from tillroll.sources import read_stage, write_stage
 
 
 def combined_pinned(chain: stages.Chain) -> DataFrame:
@@ -22,12 +24,9 @@ def combined_pinned(chain: stages.Chain) -> DataFrame:
 
 def combined_value_view(spark: SparkSession, data_dir: str,
                         calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Segments joined with predictions of freshly fitted models; stored as a stage table."""
+    """Segments joined with predictions from the stored model parameters; stored as a stage table."""
     chain = stages.Chain(spark, data_dir, calendar)
-    from tillroll.session import stage_path
-    from tillroll.sources import read_stage, write_stage
-    params, _ = clv_plans.fitted_params(chain)
-    val = clv_plans.validation_table(chain, params)
+    val = clv_plans.validation_table(chain, clv_plans.stored_params(chain))
     path = stage_path(spark, data_dir, "combined")
     write_stage(val_ops.combined_value_view(chain.segments_full, val), path)
     return read_stage(spark, path)
