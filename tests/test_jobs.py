@@ -328,3 +328,16 @@ def test_stored_parameters_are_used_without_refitting(spark, sf0001, monkeypatch
     write_stage(materialize(table.withColumn("converged", F.lit(False))), path)
     with pytest.raises(RuntimeError, match="did not converge"):
         clv.stored_params(chain)
+
+
+def test_refresh_follows_shifted_dates(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+    rows = spark.read.parquet(f"{sf0001}/sheet_rows.parquet")
+    later = F.date_format(F.col("invoice_date").try_cast("timestamp") + F.expr("interval 40 days"),
+                          "yyyy-MM-dd HH:mm:ss")
+    rows.withColumn("invoice_date", F.coalesce(later, "invoice_date")).write.parquet(
+        f"{scratch_dir}/sheet_rows.parquet")
+    columns = ["customer_id", "recency_days", "frequency", "monetary", "segment"]
+    before, after = (sorted(ingest.refresh_from_workbook(spark, folder).select(*columns).collect())
+                     for folder in (sf0001, scratch_dir))
+    assert before == after and before
