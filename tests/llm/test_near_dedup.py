@@ -73,6 +73,26 @@ def test_crowded_nodes_branch_again(spark, monkeypatch):
     assert right >= 0.97 * len(rows)
 
 
+def test_crowded_nodes_of_copies_that_sketches_cannot_part(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_DOCUMENTS", 12)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(4_000)]
+    rows = []
+    for i in range(60):
+        own = list(base)
+        own[rng.randrange(len(own))] = f"other{i}"
+        rows.append((i, " ".join(own)))
+    assert found(spark, rows) == plain_groups(rows)
+
+
+def test_crowded_nodes_keep_links_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_DOCUMENTS", 12)
+    words = [f"w{i}" for i in range(700)]
+    rows = [(i, " ".join(words[5 * i:5 * i + 300])) for i in range(80)]
+    rows += [(100 + i, " ".join(f"{i}v{j}" for j in range(40))) for i in range(3)]
+    assert found(spark, rows) == plain_groups(rows)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "a b c d e f g h i j k l m n"
     df = spark.createDataFrame([(5, text, ""), (5, text, ""), (None, text, ""), (3, text, ""),
