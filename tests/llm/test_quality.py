@@ -62,6 +62,17 @@ def test_clean_text_stays_and_junk_goes(spark):
     assert not any(kept[t] for t in junk)
 
 
+def test_shares_count_all_words(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_TRACKED_WORDS", 50)
+    texts = [" ".join(["the"] * 10 + [f"w{i}x{j}" for j in range(30)]) for i in range(40)]
+    df = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    for partitions in (1, 7):
+        found = quality.language_references(df.repartition(partitions), common_words=1)
+        assert found.words == ((b"the",),)
+        assert np.allclose(found.word_shares[0], [0.25, 0.75])
+        assert found.char_shares.shape == (1, 7)
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     references = quality.language_references(empty)

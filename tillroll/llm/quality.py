@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 COMMON_WORDS = 40
-# Word counts kept per partition while searching for common words.
+# Distinct words that a partition counts before it hands the counts on.
 _TRACKED_WORDS = 200_000
 
 CLASSES = ("lower", "upper", "digit", "space", "symbol", "punctuation", "beyond_ascii")
@@ -86,9 +86,16 @@ def distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
 def language_references(documents: DataFrame, common_words: int = COMMON_WORDS) -> References:
     """Learn a reference per language from all texts with a lang.
 
-    Each partition drops its rarest words when it tracks too many; a word that
-    makes up a thousandth of a language is far above what can be dropped.
+    All words count. A partition hands its counts on whenever it holds many
+    distinct words, so memory stays bounded and the sums are exact.
     """
+    def counts(words: dict[str, Counter], chars: dict[str, np.ndarray]) -> Iterator[pd.DataFrame]:
+        for lang, seen in words.items():
+            yield pd.DataFrame({
+                "lang": lang, "item": [*CLASSES, "words", *(w.decode() for w in seen)],
+                "is_word": [False] * (len(CLASSES) + 1) + [True] * len(seen),
+                "n": [*chars[lang].astype(int), seen.total(), *seen.values()]})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: dict[str, Counter] = {}
         chars: dict[str, np.ndarray] = {}
@@ -98,26 +105,22 @@ def language_references(documents: DataFrame, common_words: int = COMMON_WORDS)
                 seen = words.setdefault(lang, Counter())
                 seen.update(data.lower().split())
                 chars[lang] = chars.get(lang, 0) + char_histogram(data)
-                if len(seen) > 2 * _TRACKED_WORDS:
-                    words[lang] = Counter(dict(seen.most_common(_TRACKED_WORDS)))
-        for lang, seen in words.items():
-            top = seen.most_common(50 * common_words)
-            yield pd.DataFrame({
-                "lang": lang, "item": [*CLASSES, "words", *(w.decode() for w, _ in top)],
-                "is_word": [False] * (len(CLASSES) + 1) + [True] * len(top),
-                "n": [*chars[lang].astype(int), seen.total(), *(n for _, n in top)]})
+            if sum(map(len, words.values())) > _TRACKED_WORDS:
+                yield from counts(words, chars)
+                words, chars = {}, {}
+        yield from counts(words, chars)
 
     counted = (documents.select("lang", "text").dropna()
                .mapInPandas(count, "lang string, item string, is_word boolean, n long")
                .groupBy("lang", "item", "is_word").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "item")
     rows = (counted.withColumn("place", F.row_number().over(order))
-            .where((F.col("place") <= common_words) | ~F.col("is_word"))
+            .where(F.col("place") <= max(common_words, len(CLASSES) + 1))
             .orderBy("lang", "is_word", "place").toPandas())
     char_shares, words, word_shares = [], [], []
     for _, group in rows.groupby("lang"):
         totals = group[~group["is_word"]].set_index("item")["n"]
-        top = group[group["is_word"]]
+        top = group[group["is_word"]].head(common_words)
         if not totals["words"]:
             continue
         chars = totals[list(CLASSES)].to_numpy(float)
