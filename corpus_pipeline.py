@@ -17,6 +17,9 @@ from tillroll.llm import contamination, line_dedup, near_dedup, packing, quality
 from tillroll.llm.tables import read_table
 from tillroll.plans.stages import materialize
 
+# Percentage of their word sequences that near-duplicates in training data share at least.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop short, repetitive and unnatural documents."""
@@ -35,7 +38,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_dedup.keep_one_per_group(docs)
+    return near_dedup.keep_one_per_group(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

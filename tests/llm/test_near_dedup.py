@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tillroll.llm import components, near_dedup
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -93,6 +94,16 @@ def test_crowded_nodes_keep_links_in_steps(spark, monkeypatch):
     assert found(spark, rows) == plain_groups(rows)
 
 
+def test_training_data_keeps_no_copies_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"x{i}" if i in (30, 60) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed))]
+    assert {g for _, g in found(spark, rows).values()} == {1, 2}
+    df = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "a b c d e f g h i j k l m n"
     df = spark.createDataFrame([(5, text, ""), (5, text, ""), (None, text, ""), (3, text, ""),

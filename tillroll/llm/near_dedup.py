@@ -400,12 +400,13 @@ def group_near_duplicates(documents: DataFrame, percent: int = LINK_PERCENT) ->
         .alias("component_id"))
 
 
-def keep_one_per_group(documents: DataFrame) -> DataFrame:
+def keep_one_per_group(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """The rows of ``documents`` that are the smallest doc_id of their group, with all columns.
 
-    Rows without an id stay. So do all rows that share the smallest id.
+    Rows without an id stay. So do all rows that share the smallest id. ``percent``
+    is the limit of group_near_duplicates.
     """
-    groups = group_near_duplicates(documents)
+    groups = group_near_duplicates(documents, percent)
     gone = groups.where("doc_id <> component_id").select(
         F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
     same = (documents["doc_id"] == F.col("gone_id")) \
