@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    contamination, language, likelihood, line_dedup, near_dedup, packing, quality, token_counts,
+    contamination, infilling, language, likelihood, line_dedup, near_dedup, packing, quality,
+    quality_classifier, token_counts,
 )
 from tillroll.llm.tables import id_fold, read_documents, read_table
 
@@ -88,3 +89,25 @@ def pack_sequences(spark: SparkSession, data_dir: str,
     pieces = packing.pack_documents(read_documents(spark, data_dir), path)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model fitted on two of three id folds of the labels."""
+    held_out = id_fold(F.col("doc_id"), 3) == 1
+    documents = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.fit_quality(documents.where("not held_out").join(labels, "doc_id"))
+    score = quality_classifier.score_quality(spark, model, F.col("text"))
+    return (documents.select("doc_id", "held_out", score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents for infilling, and restore each text from the result."""
+    made = infilling.fill_in_middle(F.col("text"), F.col("doc_id"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    restored = infilling.restore_text(F.col("made.output"), F.col("made.form"))
+    return (read_documents(spark, data_dir).select("doc_id", made.alias("made"))
+            .select("doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars",
+                    digest(F.col("made.output")).alias("output_sha256"),
+                    digest(restored).alias("restored_sha256")))
