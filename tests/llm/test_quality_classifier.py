@@ -11,6 +11,11 @@ from tillroll.llm import corpus, quality_classifier as qc
 SCHEMA = "doc_id long, text string, label int, score string"
 
 
+def _fitted(spark, rows):
+    table = spark.createDataFrame(rows, SCHEMA)
+    return qc.fit_quality(table.drop("label"), table.drop("text"))
+
+
 def _scores(spark, model, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
     rows = df.select("doc_id", qc.score_quality(spark, model, F.col("text")).alias("s")).collect()
@@ -21,16 +26,16 @@ def test_parts_good_from_poor_texts(spark):
     rows = [(i, f"a calm sentence about number {i}", 1, "x") for i in range(60)]
     rows += [(100 + i, f"BUY!!! NOW {i} $$$", 0, "x") for i in range(60)]
     rows += [(300, None, 1, "x"), (301, "no label", None, "x"), (None, "unknown", 7, "x")]
-    model = qc.fit_quality(spark.createDataFrame(rows + rows[:5], SCHEMA))
+    model = _fitted(spark, rows + rows[:5])
     found = _scores(spark, model, ["a calm word", "$$$ BUY!!!", "", None, "a calm word " * 200_000])
     assert found[0] > 0.5 > found[1] and found[4] > 0.5
     assert found[2] == found[3] and all(0 <= s <= 1 for s in found)
 
 
 @pytest.mark.parametrize("rows, share", [
-    ([], 1 / 2), ([(1, "good", 1, "x")] * 3, 4 / 5), ([(1, "poor", 0, "x")], 1 / 3)])
+    ([], 1 / 2), ([(i, "good", 1, "x") for i in range(3)], 4 / 5), ([(1, "poor", 0, "x")], 1 / 3)])
 def test_without_both_labels_all_score_the_share_of_good_texts(spark, rows, share):
-    model = qc.fit_quality(spark.createDataFrame(rows, SCHEMA))
+    model = _fitted(spark, rows)
     np.testing.assert_allclose(_scores(spark, model, ["any", None]), share)
 
 

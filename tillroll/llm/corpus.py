@@ -96,7 +96,7 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_fold(F.col("doc_id"), 3) == 1
     documents = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality_classifier.fit_quality(documents.where("not held_out").join(labels, "doc_id"))
+    model = quality_classifier.fit_quality(documents, labels.where(id_fold(F.col("doc_id"), 3) != 1))
     score = quality_classifier.score_quality(spark, model, F.col("text"))
     return (documents.select("doc_id", "held_out", score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -1,10 +1,10 @@
 """Quality classifier: a linear support vector machine on n-grams weighted by naive Bayes.
 
 A text is the set of its byte n-grams, hashed to buckets. Each bucket is scaled
-by the log-ratio of its shares among good and poor texts, counted over all
-labelled texts. On these features a hinge-loss model is fitted by dual
-coordinate descent, one text at a time, on a sample of bounded size. Texts set
-aside from the sample turn its margins into probabilities.
+by the log-ratio of its shares among good and poor texts. On these features a
+hinge-loss model is fitted by dual coordinate descent, one text at a time. Texts
+set aside turn its margins into probabilities. The fit takes a sample of bounded
+size; every text is scored.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
-# Texts that the hinge-loss model is fitted on at most, about.
+# Labelled texts that the model is fitted on at most, about.
 FIT_TEXTS = 20_000
 # Every so many texts of the sample serve to calibrate the scores.
 CALIBRATION_SHARE = 5
@@ -59,24 +59,6 @@ class Indicators:
         return buckets[self._last[buckets] == place]
 
 
-def _count_texts(labelled: DataFrame) -> np.ndarray:
-    """Texts with each bucket, by label; the number of texts stands in one more column."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, indicators = np.zeros((2, BUCKETS + 1), dtype=np.int64), Indicators()
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                total[label, indicators.of(text)] += 1
-                total[label, BUCKETS] += 1
-        label, bucket = np.nonzero(total)
-        yield pd.DataFrame({"label": label, "bucket": bucket, "n": total[label, bucket]})
-
-    summed = (labelled.select("text", "label").mapInPandas(count, "label int, bucket int, n long")
-              .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros((2, BUCKETS + 1))
-    counts[summed["label"].to_numpy(int), summed["bucket"].to_numpy(int)] = summed["n"]
-    return counts
-
-
 def descend(rows: list[np.ndarray], values: list[np.ndarray], sign: np.ndarray, cost: float = 1.0,
             passes: int = 20, least_change: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights and bias of the squared hinge-loss model, by dual coordinate descent.
@@ -134,9 +116,40 @@ def _features(buckets: np.ndarray, ratio: np.ndarray) -> np.ndarray:
     return values / length if length else values
 
 
-def _fit_sample(sample: DataFrame, ratio: np.ndarray) -> QualityModel:
-    """Fit and calibrate on the sample, in one task that a lost executor only repeats."""
-    shared = sample.sparkSession.sparkContext.broadcast(ratio)
+def fit_texts_of(buckets: list[np.ndarray], label: np.ndarray) -> QualityModel:
+    """Fit and calibrate on texts given by their buckets; some serve only to calibrate."""
+    aside = np.arange(len(label)) % CALIBRATION_SHARE == 0
+    learn, check = np.flatnonzero(~aside), np.flatnonzero(aside)
+    counts = np.ones((2, BUCKETS))
+    for i in learn:
+        counts[label[i], buckets[i]] += 1
+    log_share = np.log(counts / counts.sum(axis=1, keepdims=True))
+    ratio = log_share[1] - log_share[0]
+    rows = [buckets[i] for i in learn]
+    weight, bias = descend(rows, [_features(r, ratio) for r in rows], 2 * label[learn] - 1)
+    margin = np.array([weight[buckets[i]] @ _features(buckets[i], ratio) + bias for i in check])
+    slope, offset = calibrate(margin, label[check])
+    return QualityModel(ratio, weight, bias, slope, offset)
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> QualityModel:
+    """Fit on ``documents`` (doc_id, text) that ``labels`` (doc_id, label) marks 1 good or 0 poor.
+
+    The fit takes about ``fit_texts`` of the labelled ids, chosen by their hash, so that
+    only their texts move, to one task that a lost executor repeats. Other labels,
+    null ids and null texts are left out. An id with several labels counts as poor if
+    one of them says so, and of several texts with one id the first in order counts.
+    With one label only, or none, every text later scores the share of good ones,
+    a half where there are none.
+    """
+    labels = (labels.select("doc_id", F.col("label").cast("int").alias("label"))
+              .where("doc_id is not null and label in (0, 1)"))
+    share = min(1.0, fit_texts / max(labels.count(), 1))
+    chosen = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+              .groupBy("doc_id").agg(F.min("label").alias("label")))
+    sample = (documents.select("doc_id", "text").where("text is not null")
+              .join(F.broadcast(chosen), "doc_id")
+              .groupBy("doc_id", "label").agg(F.min("text").alias("text")))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         indicators = Indicators()
@@ -147,47 +160,24 @@ def _fit_sample(sample: DataFrame, ratio: np.ndarray) -> QualityModel:
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = pd.concat([pd.DataFrame({"draw": [], "label": [], "buckets": []}), *batches])
-        table = table.sort_values(["draw", "label", "buckets"])
+        table = table.sort_values("draw")
         label = table["label"].to_numpy(int)
-        rows = [np.frombuffer(b, "<i4") for b in table["buckets"]]
-        values = [_features(r, shared.value) for r in rows]
-        aside = np.arange(len(rows)) % CALIBRATION_SHARE == 0
-        learn = np.flatnonzero(~aside)
-        weight, bias = descend([rows[i] for i in learn], [values[i] for i in learn],
-                               2 * label[learn] - 1)
-        margin = np.array([weight[rows[i]] @ values[i] + bias for i in np.flatnonzero(aside)])
-        slope, offset = calibrate(margin, label[aside])
-        yield pd.DataFrame({"weight": [weight.tobytes()], "bias": [bias], "slope": [slope],
-                            "offset": [offset]})
-
-    found = (sample.mapInPandas(index, "draw long, label int, buckets binary").repartition(1)
-             .mapInPandas(fit, "weight binary, bias double, slope double, offset double").first())
-    return QualityModel(ratio, np.frombuffer(found["weight"]), found["bias"], found["slope"],
-                        found["offset"])
-
-
-def fit_quality(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> QualityModel:
-    """Fit on the columns doc_id, text and label (1 good, 0 poor) of ``labelled``.
-
-    Rows with a null or another label are left out, and so are null texts. All rows
-    count for the ratios; the hinge-loss model is fitted on about ``fit_texts`` of
-    them, chosen by the hash of their id. With texts of one label only, or none,
-    every text later scores the share of good ones, a half where there are none.
-    """
-    labelled = labelled.select("text", F.col("label").cast("int").alias("label"),
-                               F.xxhash64("doc_id").alias("draw")) \
-        .where("text is not null and label in (0, 1)")
-    counts = _count_texts(labelled)
-    poor, good = counts[:, BUCKETS]
-    if not (poor and good):
-        share = (good + 1) / (poor + good + 2)
-        return QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, 0.0,
-                            float(np.log(share / (1 - share))))
-    smoothed = counts[:, :BUCKETS] + 1
-    log_share = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    share = min(1.0, fit_texts / (poor + good))
-    sample = labelled.where(F.pmod("draw", F.lit(1 << 40)) < int(share * (1 << 40)))
-    return _fit_sample(sample, log_share[1] - log_share[0])
+        good = int(label.sum())
+        if 0 < good < len(label):
+            model = fit_texts_of([np.frombuffer(b, "<i4") for b in table["buckets"]], label)
+        else:
+            model = QualityModel(np.zeros(BUCKETS), np.zeros(BUCKETS), 0.0, 0.0,
+                                 float(np.log((good + 1) / (len(label) - good + 1))))
+        yield pd.DataFrame({"ratio": [model.ratio.tobytes()], "weight": [model.weight.tobytes()],
+                            "bias": [model.bias], "slope": [model.slope],
+                            "offset": [model.offset]})
+
+    found = (sample.select(F.xxhash64("doc_id").alias("draw"), "label", "text")
+             .mapInPandas(index, "draw long, label int, buckets binary").repartition(1)
+             .mapInPandas(fit, "ratio binary, weight binary, bias double, slope double, "
+                               "offset double").first())
+    return QualityModel(np.frombuffer(found["ratio"]), np.frombuffer(found["weight"]),
+                        found["bias"], found["slope"], found["offset"])
 
 
 def score_quality(spark: SparkSession, model: QualityModel, text: Column) -> Column:
