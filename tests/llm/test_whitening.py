@@ -7,6 +7,7 @@ import pytest
 
 from tillroll.llm.eigen import largest_eigenpairs, minres
 from tillroll.llm.vectors import whiten_embeddings
+from tillroll.llm.whitening import _squares
 
 SCHEMA = "vec_id long, embedding array<float>, x string"
 
@@ -75,3 +76,9 @@ def test_minres_solves_indefinite_systems():
     right = np.hstack([rng.standard_normal((20, 3)), np.zeros((20, 1))])
     found = minres(lambda b: matrix @ b, right, steps=200, tolerance=1e-12)
     np.testing.assert_allclose(matrix @ found, right, atol=1e-9)
+
+
+def test_squares_stay_exact_or_become_null():
+    off = np.array([[3, -4], [2**31, 2**30], [2**32, 1]])
+    assert _squares(off) == [25, 2**62 + 2**60, None]
+    assert _squares(off[:1]) == [25]

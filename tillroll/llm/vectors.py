@@ -13,19 +13,16 @@ COLUMNS = ("vec_id long, component int, n long, deviation long, whitened double,
 
 
 def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
-    """Whitened components of every usable embedding, one row each.
-
-    A deviation beyond the range of a long is null.
-    """
+    """Whitened components of every usable embedding, one row each."""
     stored = read_table(spark, data_dir, "embeddings").where(whitening.is_usable(F.col("embedding")))
     rows = stored.select("vec_id", whitening.whole_numbers(F.col("embedding")).alias("x"))
     model = whitening.fit_whitening(rows.select("x"), components)
     if model is None or not len(model.eigenvalues):
         return spark.createDataFrame([], COLUMNS)
     explained = F.lit([float(v) for v in model.eigenvalues / model.trace])
-    return (rows.select("vec_id", whitening.deviation(model, F.col("x")).try_cast("long")
-                        .alias("deviation"),
-                        F.posexplode(whitening.whiten(model, F.col("x"))).alias("place", "whitened"))
+    found = rows.select("vec_id", whitening.whiten(model, F.col("x")).alias("found"))
+    return (found.select("vec_id", "found.deviation",
+                         F.posexplode("found.components").alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).alias("component"),
                     F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
                     explained[F.col("place")].alias("explained"),

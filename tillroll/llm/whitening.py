@@ -137,25 +137,30 @@ def fit_whitening(numbers: DataFrame, components: int = 32) -> Whitening | None:
     return Whitening(rows, tuple(sums), values, vectors, trace, error)
 
 
+def _squares(off: np.ndarray) -> list[int | None]:
+    """Exact sum of squares of each row; None where it exceeds a long."""
+    largest = max(abs(int(off.min())), abs(int(off.max()))) if off.size else 0
+    if off.shape[1] * largest**2 < 2**63:
+        return (off * off).sum(axis=1).tolist()
+    return [s if s < 2**63 else None for s in (off.astype(object) ** 2).sum(axis=1)]
+
+
 def whiten(model: Whitening, numbers: Column) -> Column:
-    """Array of a row's whitened components."""
+    """Struct of a row's whitened components and its deviation.
+
+    The deviation is the exact sum over all entries of (rows x entry - sum of
+    entries) squared, null where that exceeds a long.
+    """
     sums = np.array(model.sums)
     scaled = model.vectors / np.sqrt(model.eigenvalues)
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("components array<double>, deviation long")
     def project(rows: pa.Array) -> pa.Array:
-        centred = rows.flatten().to_numpy().reshape(len(rows), -1) * model.rows - sums
-        found = centred / model.rows @ scaled
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * found.shape[1]
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel()))
+        off = rows.flatten().to_numpy().reshape(len(rows), -1) * model.rows - sums
+        found = off / model.rows @ scaled
+        offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * found.shape[1])
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(offsets, pa.array(found.ravel())),
+             pa.array(_squares(off), pa.int64())], ["components", "deviation"])
 
     return project(numbers)
-
-
-def deviation(model: Whitening, numbers: Column) -> Column:
-    """Exact sum over all entries of (rows x entry - sum of entries) squared, decimal(38,0)."""
-    off = F.zip_with(numbers, F.lit(list(model.sums)), lambda x, s: x * model.rows - s)
-    zero = F.lit(0).cast("decimal(38,0)")
-    whole = lambda x: x.cast("decimal(19,0)")
-    return F.aggregate(off, zero, lambda total, x: (total + whole(x) * whole(x))
-                       .cast("decimal(38,0)"))
