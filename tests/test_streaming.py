@@ -49,7 +49,7 @@ def _glob(folder):
 
 def _first_deliveries(spark, rows):
     df = spark.createDataFrame(rows, FEED_SCHEMA)
-    return feed.typed_feed_lines(feed.first_in_batch(df))
+    return feed.typed_feed_lines(feed.first_deliveries(df))
 
 
 def test_feed_lines_survive_restart_and_redelivery(spark, scratch_dir):

@@ -1,18 +1,18 @@
 """Structured Streaming over the late line feed.
 
-The feed is read as a file stream in delivery order and handled one
-micro-batch at a time. Within a batch each ``line_ref`` keeps its first
-delivery (smallest delivery id); across batches a line is new only when no
-earlier batch stored its ``line_ref`` - an insert-only merge against the keys
-already written. Progress lives in the query's checkpoint folder, and every
-output of batch ``n`` goes to a location named after ``n`` that a replay
-replaces, while the merge for batch ``n`` reads only batches before ``n``; so a
-restart neither loses nor repeats a line.
+The feed is read as a file stream in delivery order. A state store keyed by
+``line_ref`` knows every line seen so far, so a batch costs what it brings and
+never reads what earlier batches stored. Each line is handed on in the batch that
+first brings it, from its delivery with the smallest delivery id. Progress and
+state live in the query's checkpoint folder, and every output of batch ``n`` goes
+to a location named after ``n`` that a replay replaces; so a restart neither
+loses nor repeats a line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from tillroll.sources.tables import FEED_SCHEMA
 FEED_LINE_COLUMNS = ("line_ref", "invoice", "stock_code", "description", "quantity", "invoice_ts",
                      "price", "customer_id", "country", "first_arrived_at", "transaction_type",
                      "line_value")
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def feed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -36,33 +37,26 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def first_in_batch(batch: DataFrame) -> DataFrame:
-    """One row per line_ref of the batch: the delivery with the smallest delivery id."""
+def _first_delivery():
+    """Of the deliveries of one line, all columns of the one with the smallest delivery id."""
     cols = [c for c in FEED_SCHEMA.fieldNames() if c != "line_ref"]
-    return (batch.groupBy("line_ref")
-            .agg(F.min_by(F.struct(*cols), "delivery_id").alias("_first"))
-            .select("line_ref", "_first.*"))
+    return F.min_by(F.struct(*cols), "delivery_id").alias("_first")
 
 
-def stored_keys(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
-    """line_ref values stored by batches before ``before_batch``, or None if none exist."""
-    stored = read_stage_if_any(spark, root)
-    return None if stored is None else \
-        stored.where(F.col("batch_id") < before_batch).select("line_ref")
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per line_ref of a batch table: its delivery with the smallest delivery id."""
+    return deliveries.groupBy("line_ref").agg(_first_delivery()).select("line_ref", "_first.*")
 
 
-def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, keys_root: str) -> DataFrame:
-    """Deduplicated, labelled lines of the batch that no earlier batch stored.
+def new_lines(stream: DataFrame) -> DataFrame:
+    """Per micro-batch, the first delivery of each line that no earlier batch brought.
 
-    The stored keys are first narrowed to those of this batch by a semi-join,
-    so the merge reads one column of the store and shuffles only matches.
+    All rows of a batch carry its start time, also when it is replayed. A line is new
+    as long as its first and last batch are the same.
     """
-    first = first_in_batch(batch)
-    seen = stored_keys(spark, keys_root, batch_id)
-    if seen is not None:
-        mine = seen.join(first.select("line_ref"), "line_ref", "left_semi")
-        first = first.join(mine, "line_ref", "left_anti")
-    return typed_feed_lines(first)
+    seen = (stream.withColumn("_batch", F.current_timestamp()).groupBy("line_ref")
+            .agg(_first_delivery(), F.min("_batch").alias("_since"), F.max("_batch").alias("_last")))
+    return seen.where(F.col("_since") == F.col("_last")).select("line_ref", "_first.*")
 
 
 def typed_feed_lines(first: DataFrame) -> DataFrame:
@@ -72,61 +66,41 @@ def typed_feed_lines(first: DataFrame) -> DataFrame:
             .select("delivery_id", *FEED_LINE_COLUMNS))
 
 
-def run_to_end(stream: DataFrame, checkpoint: str,
-               on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now through ``on_batch`` and stop.
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, not on the executors' heap."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
-    Each micro-batch is persisted while ``on_batch`` runs, so it is read from
-    the source once however often the handler uses it.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            on_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception():
-        raise RuntimeError(str(query.exception()))
 
-
-def run_deduplicated(spark: SparkSession, source: str, checkpoint: str, keys_root: str,
+def run_deduplicated(spark: SparkSession, source: str, checkpoint: str,
                      on_lines: Callable[[DataFrame, int], None],
                      files_per_trigger: int = 1) -> None:
-    """Feed ``on_lines`` the new deduplicated lines of each batch.
+    """Hand ``on_lines`` the new labelled lines of each batch available now, and stop.
 
-    After ``on_lines`` the accepted keys are stored under ``keys_root`` for the
-    batch id, unless ``on_lines`` stores them there itself (the line stage does).
+    Computing the lines updates the state, so ``on_lines`` runs them once: it writes them,
+    or stores them first to use them again.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = new_lines(spark, batch, batch_id, keys_root).persist()
-        try:
-            on_lines(lines, batch_id)
-        finally:
-            lines.unpersist()
-
-    run_to_end(feed_stream(spark, source, files_per_trigger), checkpoint, handle)
-
-
-def write_keys(lines: DataFrame, keys_root: str, batch_id: int) -> None:
-    """Record the line_refs a batch accepted."""
-    lines.select("line_ref").write.mode("overwrite").parquet(batch_path(keys_root, batch_id))
+    lines = new_lines(feed_stream(spark, source, files_per_trigger))
+    with state_on_disk(spark):
+        query = (lines.writeStream.outputMode("update")
+                 .foreachBatch(lambda batch, batch_id: on_lines(typed_feed_lines(batch), batch_id))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def append_feed_lines(spark: SparkSession, source: str, stage: str, checkpoint: str,
                       files_per_trigger: int = 1) -> DataFrame:
-    """Append each new deduplicated, labelled feed line to the stage exactly once.
-
-    The stage doubles as the key store of the merge.
-    """
+    """Append each new deduplicated, labelled feed line to the stage exactly once."""
     def write(lines: DataFrame, batch_id: int) -> None:
         lines.write.mode("overwrite").parquet(batch_path(stage, batch_id))
 
-    run_deduplicated(spark, source, checkpoint, stage, write, files_per_trigger)
+    run_deduplicated(spark, source, checkpoint, write, files_per_trigger)
     return read_batches(spark, stage, FEED_LINE_COLUMNS)
 
 

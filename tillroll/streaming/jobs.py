@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillroll import config
 from tillroll.functions.rules import is_type, month_offset, month_start
 from tillroll.operators.customers import customer_invoice_rollup, customers_from_rollup
-from tillroll.sources.stages import read_stage_if_any
-from tillroll.streaming.feed import batch_path, read_batches, run_deduplicated, write_keys
+from tillroll.sources.stages import materialize, read_stage_if_any
+from tillroll.streaming.feed import batch_path, read_batches, run_deduplicated
 
 # Rows of the invoice roll-up are merged by these keys.
 ROLLUP_KEYS = ("customer_id", "invoice", "country", "sale_month")
@@ -80,13 +80,7 @@ def incremental_customer_upsert(spark: SparkSession, txn: DataFrame, source: str
     """Customer table over the extract plus every deduplicated feed line, merged per batch."""
     store = CustomerUpsert(spark, root)
     store.initial(txn)
-    keys = f"{root}/keys"
-
-    def on_lines(lines: DataFrame, batch_id: int) -> None:
-        store.merge(lines, batch_id)
-        write_keys(lines, keys, batch_id)
-
-    run_deduplicated(spark, source, checkpoint, keys, on_lines, files_per_batch)
+    run_deduplicated(spark, source, checkpoint, store.merge, files_per_batch)
     return store.table()
 
 
@@ -120,6 +114,7 @@ def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
             F.count(F.lit(1)).alias("lines"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         emitted = spark.createDataFrame([], "invoice_date date")
         closed = read_stage_if_any(spark, f"{root}/closed_days")
         if closed is not None:
@@ -150,9 +145,8 @@ def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
                    .join(emitted, "invoice_date", "left_anti"))
         closing.select(*_daily_columns()).write.mode("overwrite") \
             .parquet(batch_path(f"{root}/closed_days", batch_id))
-        write_keys(batch, f"{root}/keys", batch_id)
 
-    run_deduplicated(spark, source, checkpoint, f"{root}/keys", on_batch, files_per_batch)
+    run_deduplicated(spark, source, checkpoint, on_batch, files_per_batch)
     return daily_view(spark, root, close_days)
 
 
@@ -206,16 +200,15 @@ def monthly_activity(spark: SparkSession, txn: DataFrame, source: str, root: str
         pairs(txn).write.mode("overwrite").parquet(initial)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = pairs(batch)
+        new = materialize(pairs(batch))
         stored = (spark.read.parquet(f"{root}/pairs").where(F.col("batch_id") < batch_id)
                   .select("customer_id", "activity_month"))
         touched_stored = stored.join(new.select("customer_id").distinct(), "customer_id",
                                      "left_semi")
         (new.join(touched_stored, ["customer_id", "activity_month"], "left_anti")
          .write.mode("overwrite").parquet(batch_path(f"{root}/pairs", batch_id)))
-        write_keys(batch, f"{root}/keys", batch_id)
 
-    run_deduplicated(spark, source, checkpoint, f"{root}/keys", on_batch, files_per_batch)
+    run_deduplicated(spark, source, checkpoint, on_batch, files_per_batch)
     return activity_view(spark, root)
 
 
