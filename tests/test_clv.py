@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from tests.lines import frame, line
-from tillroll.config import Calendar
+from tillroll.config import PUBLISHED_CLV, Calendar
 from tillroll.operators import clv, fitting
 from tillroll.operators.transactions import classify_transactions
+from tillroll.plans import clv as clv_jobs
+from tillroll.session import stage_path
 
 
 def test_golden_vectors(spark):
@@ -175,3 +177,42 @@ def test_dates_follow_the_lines(spark):
         DEFAULT_CALENDAR.first_cohort, DEFAULT_CALENDAR.observation_end,
         DEFAULT_CALENDAR.calibration_end)
     assert derived.quarter_cutoffs[1:] == DEFAULT_CALENDAR.quarter_cutoffs
+
+
+def test_forecast_values_one_time_buyers_by_their_only_purchase_day(spark):
+    rows = [line("1", "10001", 1, "2010-01-31 10:00", 5, 1),   # first month: real start unknown
+            line("2", "10001", 2, "2010-03-01 09:00", 10, 2),  # one day, two invoices
+            line("3", "10001", 1, "2010-03-01 18:00", 7, 2),
+            line("4", "10001", 1, "2010-03-01 09:00", 50, 3),
+            line("5", "10001", 3, "2010-04-10 09:00", 20, 3),
+            line("C6", "10001", -3, "2010-04-20 23:30", 20, 4)]
+    sales = clv.identified_sales(classify_transactions(frame(spark, rows)))
+    found = {r["customer_id"]: r for r in clv.forecast_value(
+        sales, PUBLISHED_CLV, dt.datetime(2010, 1, 31, 10), dt.datetime(2010, 4, 20, 23, 30)).collect()}
+    assert set(found) == {2, 3}
+    once, twice = found[2], found[3]
+    assert (once["frequency"], once["recency"], once["age"], once["repeat_value"]) == (0, 0, 50, 0.0)
+    assert (once["prob_alive"], once["expected_value"]) == (1.0, 27.0)
+    assert once["predicted_clv"] == pytest.approx(27 * once["predicted_purchases"])
+    assert once["clv_coverage"] == "approximated_single_purchase"
+    assert (twice["frequency"], twice["recency"], twice["age"], twice["repeat_value"]) == (1, 40, 50, 60.0)
+    p = PUBLISHED_CLV
+    assert twice["expected_value"] == pytest.approx(p.p * (p.v + 60) / (p.p + p.q - 1))
+    assert twice["clv_coverage"] == "full_bgnbd_gammagamma"
+
+
+def test_forecast_uses_stored_parameters_and_keeps_its_result(spark, sf0001, scratch_dir):
+    spark.conf.set("tillroll.stage.dir", scratch_dir)
+    try:
+        found = clv_jobs.forecast_customer_value(spark, sf0001).toPandas().set_index("customer_id")
+        assert found["predicted_clv"].notna().all() and found.index.is_unique
+        assert spark.read.parquet(stage_path(spark, sf0001, "customer_forecast")).count() == len(found)
+        parameters = stage_path(spark, sf0001, "clv_parameters")
+        rows = spark.read.parquet(parameters)
+        failed = spark.createDataFrame(
+            [{**r.asDict(), "converged": False} for r in rows.collect()], rows.schema)
+        failed.write.mode("overwrite").parquet(parameters)
+        with pytest.raises(RuntimeError, match="did not converge"):
+            clv_jobs.forecast_customer_value(spark, sf0001)
+    finally:
+        spark.conf.unset("tillroll.stage.dir")

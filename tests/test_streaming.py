@@ -6,14 +6,17 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.lines import frame, line
 from tillroll.operators import customers as cust
+from tillroll.operators.segments import rfm_segments
 from tillroll.operators.transactions import classify_transactions
-from tillroll.sources.tables import FEED_SCHEMA
-from tillroll.streaming import feed, jobs
+from tillroll.sources.tables import FEED_SCHEMA, read_invoice_lines
+from tillroll.streaming import feed, jobs, segments
 
 
 def _delivery(did, ref, invoice, qty, ts, price, customer, arrived, code="10001"):
@@ -118,3 +121,50 @@ def test_monthly_activity_adds_feed_months_and_new_cohorts(spark, scratch_dir):
         (8, dt.date(2011, 12, 1)): (dt.date(2011, 12, 1), 0),
         (99, dt.date(2012, 1, 1)): (dt.date(2012, 1, 1), 0),
     }
+
+
+SEGMENT_COLUMNS = ["customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score",
+                   "m_score", "segment"]
+
+
+def _segments(txn):
+    return rfm_segments(cust.rfm_table(cust.customer_table(txn), cust.snapshot_date(txn)))
+
+
+def test_segments_follow_the_feed_in_any_batches(spark, scratch_dir, sf0001):
+    """After each run, segments equal those of all lines, and the moves lead there."""
+    base = classify_transactions(read_invoice_lines(spark, sf0001)).persist()
+    deliveries = spark.read.parquet(f"{sf0001}/line_feed.parquet")
+    src, root = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "seg")
+    parts = deliveries.withColumn("part", F.ntile(4).over(Window.orderBy("delivery_id"))).persist()
+    before = {r["customer_id"]: r["segment"] for r in _segments(base).collect()}
+    for run, until in enumerate([1, 4]):  # the second run starts again and takes three batches
+        for part in range(1 if run == 0 else 2, until + 1):
+            parts.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{src}/{part}")
+        got = segments.customer_segments(spark, base, _glob(src), root, f"{scratch_dir}/ck").collect()
+        known = feed.typed_feed_lines(feed.first_deliveries(parts.where(F.col("part") <= until)))
+        want = _segments(base.unionByName(known, allowMissingColumns=True)).collect()
+        assert_same([r.asDict() for r in got], [r.asDict() for r in want], SEGMENT_COLUMNS)
+        assert {r["customer_id"]: r["segment_before"] for r in got} == {
+            r["customer_id"]: before.get(r["customer_id"]) for r in want}
+        followed = dict(before)
+        for move in spark.read.parquet(f"{root}/moves").orderBy("batch_id").collect():
+            assert followed.get(move["customer_id"]) == move["segment_from"]
+            followed[move["customer_id"]] = move["segment_to"]
+        assert followed == {r["customer_id"]: r["segment"] for r in want}
+    assert any(r["moved"] for r in got)
+
+
+def test_stored_counts_give_exact_quantiles(spark, scratch_dir):
+    counts = segments.StoredCounts(spark, scratch_dir)
+    frame = lambda rows: spark.createDataFrame(rows, "metric string, value double, n long")
+    values = [float(v % 37) for v in range(250)]
+    counts.start(frame([("a", v, 1) for v in values]).drop("n"))
+    counts.add(frame([("a", 5.0, -3), ("a", 99.0, 40), ("b", 1.0, 1), ("a", -7.5, 2)]), 0)
+    for _ in range(3):
+        values.remove(5.0)
+    values += [99.0] * 40 + [-7.5] * 2
+    probs = [0.0, 0.2, 0.5, 0.83, 1.0]
+    assert np.allclose(counts.quantiles("a", probs, 0), np.quantile(values, probs))
+    assert counts.quantiles("b", probs, 0) == [1.0] * 5
+    assert counts.quantiles("b", probs, -1) == []

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ def identified_sales(txn: DataFrame) -> DataFrame:
     return txn.where(is_type(config.SALE) & F.col("customer_id").isNotNull())
 
 
-def calibration_holdout(sales: DataFrame, calendar: Calendar = config.DEFAULT_CALENDAR) -> DataFrame:
+def purchase_summary(sales: DataFrame, calendar: Calendar = config.DEFAULT_CALENDAR) -> DataFrame:
     """Per-customer purchase-day summaries before the cutoff and in the holdout window.
 
     ``sales`` are the identified sale lines. Customers of the left-censored
@@ -25,7 +28,7 @@ def calibration_holdout(sales: DataFrame, calendar: Calendar = config.DEFAULT_CA
     customer table. Lines compare by timestamp, so later hours of the cutoff
     day fall in the holdout. Purchases are counted in days: ``frequency_cal``
     is purchase days minus one and ``monetary_value_cal`` the mean day value
-    after the first day.
+    after the first day, whose own value is ``first_day_value``.
     """
     c = timestamp_literal(calendar.calibration_end)
     o = timestamp_literal(calendar.observation_end)
@@ -62,7 +65,38 @@ def calibration_holdout(sales: DataFrame, calendar: Calendar = config.DEFAULT_CA
                     m_cal.alias("monetary_value_cal"),
                     F.col("_hold_days").cast("long").alias("frequency_holdout"),
                     m_hold.alias("monetary_value_holdout"),
-                    F.lit(duration).cast("long").alias("duration_holdout")))
+                    F.lit(duration).cast("long").alias("duration_holdout"),
+                    F.col("_first_v").cast("double").alias("first_day_value")))
+
+
+def calibration_holdout(sales: DataFrame, calendar: Calendar = config.DEFAULT_CALENDAR) -> DataFrame:
+    """The purchase summaries that the lifetime-value models are fitted and checked on."""
+    return purchase_summary(sales, calendar).drop("first_day_value")
+
+
+def forecast_value(sales: DataFrame, params: ClvParams, earliest: dt.datetime, latest: dt.datetime,
+                   horizon: int = 162) -> DataFrame:
+    """Purchases and spend expected within ``horizon`` days after ``latest``, per customer.
+
+    ``earliest`` and ``latest`` are the first and last timestamp of any line. Repeat
+    buyers are valued by the spend model. It says nothing about customers with a
+    single purchase day, who are expected to spend as much as on that day.
+    """
+    end = dt.datetime.combine(latest.date(), dt.time.max)
+    calendar = replace(config.DEFAULT_CALENDAR, calibration_end=end, observation_end=end,
+                       first_cohort=earliest.date().replace(day=1))
+    scored = score_clv(purchase_summary(sales, calendar), params, horizon)
+    repeat = F.col("frequency_cal") > 0
+    value = F.when(repeat, F.col("predicted_avg_value_ggf")).otherwise(F.col("first_day_value"))
+    return scored.select(
+        "customer_id", F.col("frequency_cal").alias("frequency"),
+        F.col("recency_cal").alias("recency"), F.col("T_cal").alias("age"),
+        F.col("monetary_value_cal").alias("repeat_value"), "prob_alive",
+        F.col("predicted_purchases_bgnbd").alias("predicted_purchases"),
+        value.alias("expected_value"),
+        (F.col("predicted_purchases_bgnbd") * value).alias("predicted_clv"),
+        F.when(repeat, "full_bgnbd_gammagamma").otherwise("approximated_single_purchase")
+        .alias("clv_coverage"))
 
 
 def score_clv(cal: DataFrame, params: ClvParams = config.PUBLISHED_CLV,

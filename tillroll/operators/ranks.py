@@ -130,7 +130,8 @@ def tie_term(t: Column | str = "t") -> Column:
     return F.sum(td * td * td - td)
 
 
-def _lerp(v0: float, v1: float, frac: float) -> float:
+def interpolate(v0: float, v1: float, frac: float) -> float:
+    """The point a fraction of the way from ``v0`` to ``v1``."""
     diff = v1 - v0
     return v1 - diff * (1.0 - frac) if frac >= 0.5 else v0 + diff * frac
 
@@ -173,7 +174,7 @@ def quantiles_from_counts(counts: DataFrame, value: str, probs: Sequence[float],
     at = {(tuple(r[c] for c in by), r["_j"]): r["_v"] for r in hits}
     rows = []
     for key, spec in wanted.items():
-        qs = [_lerp(at[(key, j0)], at[(key, j1)], frac) for j0, j1, frac in spec]
+        qs = [interpolate(at[(key, j0)], at[(key, j1)], frac) for j0, j1, frac in spec]
         rows.append((*key, layout.sizes[key], qs))
     return spark.createDataFrame(rows, schema)
 

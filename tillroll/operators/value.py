@@ -175,6 +175,34 @@ def campaign_economics(audiences: DataFrame, rates: Sequence[float] = (0.10, 0.2
         "roi": F.when(F.col("campaign_cost") != 0, net / F.col("campaign_cost"))})
 
 
+def campaign_results(audiences: DataFrame, later_sales: DataFrame, expected_rate: float = 0.20,
+                     cost_per_contact: float = 5.0) -> DataFrame:
+    """What each audience bought afterwards, beside the value expected at ``expected_rate``.
+
+    ``later_sales`` are sale lines after the audiences were drawn. Only at-risk members
+    count as won back; returns are not netted. Strategies without members keep a row.
+    """
+    bought = (later_sales.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+              .agg(F.sum("line_value").alias("_bought")))
+    risk = F.col("is_at_risk")
+    back = risk & F.col("_bought").isNotNull()
+    seen = (audiences.join(bought, "customer_id", "left").groupBy("strategy")
+            .agg(F.count_if(risk).alias("at_risk_targeted"), F.count_if(back).alias("won_back"),
+                 F.sum(F.when(back, F.col("_bought"))).alias("recovered_revenue")))
+    plan = campaign_economics(audiences, (expected_rate,), cost_per_contact)
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    net = F.col("recovered_revenue").cast("double") - F.col("campaign_cost")
+    return (plan.join(seen, "strategy", "left")
+            .select("strategy", "customers_targeted", count("at_risk_targeted"), count("won_back"),
+                    F.coalesce("recovered_revenue", F.lit(0)).cast("decimal(38,3)")
+                    .alias("recovered_revenue"), "expected_recovered_value", "campaign_cost")
+            .select("strategy", "customers_targeted", "at_risk_targeted", "won_back",
+                    F.try_divide(F.col("won_back") * 100.0, F.col("at_risk_targeted"))
+                    .alias("win_back_pct"), "recovered_revenue", "expected_recovered_value",
+                    "campaign_cost", net.alias("net_value"),
+                    F.try_divide(net, F.col("campaign_cost")).alias("roi")))
+
+
 def top_at_risk_targets(audiences: DataFrame, comb: DataFrame, k: int = 10) -> DataFrame:
     """The k at-risk customers with positive history and the highest capped value."""
     members = audiences.where(F.col("strategy") == STRATEGIES[1]).select("customer_id",

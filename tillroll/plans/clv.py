@@ -186,3 +186,20 @@ def clv_model_quality(spark: SparkSession, data_dir: str,
         F.struct(F.lit(m).alias("measure"), F.col(n).cast("long").alias("n"),
                  F.col(v).cast("double").alias("value")) for m, n, v in measures])).alias("_r")
     ).select("_r.*")
+
+
+def forecast_customer_value(spark: SparkSession, data_dir: str,
+                            calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Expected purchases and spend of every customer of extract and feed, from stored parameters.
+
+    Customers first seen in the month of the earliest line are left out, since their
+    real first purchase is unknown. The forecast is stored.
+    """
+    chain = stages.Chain(spark, data_dir, calendar)
+    lines = chain.classified.unionByName(stages.delivered_lines(spark, data_dir),
+                                         allowMissingColumns=True)
+    span = lines.agg(F.min("invoice_ts").alias("first"), F.max("invoice_ts").alias("last")).first()
+    path = stage_path(spark, data_dir, "customer_forecast")
+    write_stage(clv_ops.forecast_value(clv_ops.identified_sales(lines), stored_params(chain),
+                                       span["first"], span["last"], calendar.horizon_days), path)
+    return read_stage(spark, path)

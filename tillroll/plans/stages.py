@@ -15,11 +15,18 @@ from tillroll.operators import segments as seg_ops
 from tillroll.operators.transactions import classify_transactions
 from tillroll.sources import read_invoice_lines
 from tillroll.sources.stages import materialize
+from tillroll.sources.tables import read_line_feed
+from tillroll.streaming.feed import first_deliveries, typed_feed_lines
 
 SEGMENT_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score",
                    "m_score", "rfm_score_sum", "rfm_score_code", "segment")
 
 
+def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled lines of the whole feed, each counted once however often it was delivered."""
+    return typed_feed_lines(first_deliveries(read_line_feed(spark, data_dir)))
+
+
 class Chain:
     """The stages of one job, each computed at most once and handed on.
 

@@ -13,7 +13,7 @@ from tillroll.plans import stages
 from tillroll.session import stage_path
 from tillroll.sources import read_stage
 from tillroll.sources.tables import table_path
-from tillroll.streaming import feed, jobs
+from tillroll.streaming import feed, jobs, segments
 
 
 def feed_source(data_dir: str) -> str:
@@ -55,3 +55,13 @@ def streaming_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     root, progress = _places(spark, data_dir, "monthly_activity")
     return jobs.monthly_activity(spark, stages.Chain(spark, data_dir).classified,
                                  feed_source(data_dir), root, progress)
+
+
+def feed_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customer segments over extract and feed, and who moved since the extract.
+
+    Every change of segment is kept in the table ``moves`` of the job's folder.
+    """
+    root, progress = _places(spark, data_dir, "customer_segments")
+    return segments.customer_segments(spark, stages.Chain(spark, data_dir).classified,
+                                      feed_source(data_dir), root, progress)

@@ -7,8 +7,10 @@ the fixed published parameters so results do not depend on a fit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.config import DEFAULT_CALENDAR, Calendar, PUBLISHED_CLV
+from tillroll.config import DEFAULT_CALENDAR, PUBLISHED_CLV, SALE, Calendar
+from tillroll.functions.rules import is_type
 from tillroll.operators import value as val_ops
 from tillroll.plans import clv as clv_plans
 from tillroll.plans import stages
@@ -62,6 +64,17 @@ def campaign_economics(spark: SparkSession, data_dir: str,
     return val_ops.campaign_economics(val_ops.campaign_audiences(combined_pinned(stages.Chain(spark, data_dir, calendar))))
 
 
+def campaign_results(spark: SparkSession, data_dir: str,
+                     calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """What each audience of the extract bought according to the feed that came after it."""
+    chain = stages.Chain(spark, data_dir, calendar)
+    audiences = stages.materialize(val_ops.campaign_audiences(combined_pinned(chain)))
+    later = (stages.delivered_lines(spark, data_dir).where(is_type(SALE))
+             .join(F.broadcast(chain.latest.toDF("_extract_end")),
+                   F.col("invoice_ts") > F.col("_extract_end")))
+    return val_ops.campaign_results(audiences, later)
+
+
 def top_at_risk_targets(spark: SparkSession, data_dir: str,
                         calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     comb = combined_pinned(stages.Chain(spark, data_dir, calendar))

@@ -60,9 +60,11 @@ class CustomerUpsert:
         customers_from_rollup(_merge_rollup(known)).write.mode("overwrite") \
             .parquet(batch_path(self.customers, batch_id))
 
-    def table(self) -> DataFrame:
-        """The latest row of every customer."""
+    def table(self, until: int | None = None) -> DataFrame:
+        """The latest row of every customer, or the latest up to batch ``until``."""
         stored = self.spark.read.parquet(self.customers)
+        if until is not None:
+            stored = stored.where(F.col("batch_id") <= until)
         columns = [c for c in stored.columns if c not in ("customer_id", "batch_id")]
         return (stored.groupBy("customer_id")
                 .agg(F.max_by(F.struct(*columns), "batch_id").alias("_latest"))
