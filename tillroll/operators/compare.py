@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.functions.rules import bins_below
-from tillroll.operators.customers import customers_as_of
+from tillroll.operators.customers import rfm_as_of
 from tillroll.operators.ranks import exact_quantiles, value_ranks
 from tillroll.operators.segments import interior_probs, score_and_segment, winsorize
 from tillroll.operators.stats import spearman
@@ -99,13 +99,7 @@ def segments_as_of(txn: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFrame:
 
     The snapshot of a cutoff is its date plus one day.
     """
-    cust = customers_as_of(txn, cutoffs, "cutoff_ts")
-    rfm = (cust.where(F.col("sale_order_count") > 0)
-           .select(F.to_date("cutoff_ts").alias("cutoff_date"), "customer_id",
-                   F.datediff(F.date_add(F.to_date("cutoff_ts"), 1), F.to_date("last_purchase_date"))
-                   .cast("int").alias("recency_days"),
-                   F.col("sale_order_count").alias("frequency"),
-                   F.col("net_revenue").alias("monetary")))
+    rfm = rfm_as_of(txn, cutoffs)
     return score_and_segment(materialize(rfm), by=["cutoff_date"]).select(
         "cutoff_date", "customer_id", "recency_days", "frequency", "monetary", "r_score",
         "f_score", "m_score", "segment")

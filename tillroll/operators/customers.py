@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
@@ -103,26 +103,45 @@ def customer_table(txn: DataFrame) -> DataFrame:
     return customers_from_rollup(customer_invoice_rollup(txn))
 
 
-def customers_as_of(txn: DataFrame, cutoffs: Sequence[dt.datetime],
-                    key: str = "cutoff_ts") -> DataFrame:
-    """The customer table rebuilt from the lines known at each cutoff (ts <= cutoff).
+def rfm_as_of(txn: DataFrame, cutoffs: Sequence[dt.datetime]) -> DataFrame:
+    """Recency, frequency and value of customers, from the lines known at each cutoff (ts <= cutoff).
 
-    Each line is tagged with the first cutoff at or after it; the small
-    invoice roll-up, not the lines, is then repeated for the later cutoffs.
+    Each line counts as a change at the first cutoff that knows it. Running totals of
+    these changes give every cutoff, so more cutoffs add rows to the result but no
+    work on the lines. Recency runs to the day after the cutoff's date.
     """
     ordered = sorted(cutoffs)
-    bucket = F.lit(None).cast("timestamp_ntz")
-    for c in reversed(ordered):
-        bucket = F.when(F.col("invoice_ts") <= timestamp_literal(c),
-                        timestamp_literal(c)).otherwise(bucket)
-    rollup = customer_invoice_rollup(txn.withColumn("_bucket", bucket)
-                                     .where(F.col("_bucket").isNotNull()), [F.col("_bucket")])
-    spark = txn.sparkSession
-    cut = spark.createDataFrame([(c,) for c in ordered], f"{key} timestamp_ntz")
-    # The cutoff list is a handful of rows given by the caller.
-    expanded = (rollup.crossJoin(F.broadcast(cut)).where(F.col("_bucket") <= F.col(key))
-                .drop("_bucket"))
-    return customers_from_rollup(expanded, [key])
+    since = F.lit(None).cast("int")
+    for place, cutoff in reversed(list(enumerate(ordered))):
+        since = F.when(F.col("invoice_ts") <= timestamp_literal(cutoff), place).otherwise(since)
+    is_sale = F.col("transaction_type") == config.SALE
+    invoices = (txn.where(F.col("customer_id").isNotNull()
+                          & F.col("transaction_type").isin(config.SALE, config.CANCELLATION))
+                .withColumn("since", since).where(F.col("since").isNotNull())
+                .groupBy("customer_id", "invoice", "since")
+                .agg(F.max(F.when(is_sale, F.col("invoice_ts"))).alias("last_sale"),
+                     F.sum("line_value").alias("value")))
+    # An invoice is an order from the first cutoff on that knows a sale of it.
+    sold_since = F.min(F.when(F.col("last_sale").isNotNull(), F.col("since"))).over(
+        Window.partitionBy("customer_id", "invoice"))
+    changes = (invoices.withColumn("order", F.col("invoice").isNotNull()
+                                   & (F.col("since") == sold_since))
+               .groupBy("customer_id", "since")
+               .agg(F.count_if("order").alias("orders"), F.max("last_sale").alias("last_sale"),
+                    F.sum("value").alias("value")))
+    by_time = Window.partitionBy("customer_id").orderBy("since")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = changes.select(
+        "customer_id", "since", F.lead("since", 1, len(ordered)).over(by_time).alias("until"),
+        F.sum("orders").over(so_far).alias("frequency"),
+        F.max("last_sale").over(so_far).alias("last_sale"),
+        F.sum("value").over(so_far).cast(MONEY).alias("monetary")).where(F.col("frequency") > 0)
+    dates = F.array(*[F.lit(c.date()) for c in ordered])
+    return (known.withColumn("cutoff_date", F.explode(
+        F.slice(dates, F.col("since") + 1, F.col("until") - F.col("since"))))
+            .select("cutoff_date", "customer_id",
+                    (F.datediff("cutoff_date", F.to_date("last_sale")) + 1).cast("int")
+                    .alias("recency_days"), "frequency", "monetary"))
 
 
 def snapshot_date(txn: DataFrame, ts: str = "invoice_ts") -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.functions.rules import is_type, line_value, transaction_type
+from tillroll.sources.stages import materialize
 
 BUSINESS_KEY = ("invoice", "stock_code", "quantity", "invoice_ts", "price", "customer_id")
 
@@ -20,19 +21,28 @@ def _zero_sum(cond, col: str = "line_value"):
     return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0).cast("decimal(38,3)"))
 
 
-def revenue_tiers(txn: DataFrame) -> DataFrame:
-    """Gross sales, returns, net, non-merchandise and excluded value, reconciled with the raw total.
-
-    One aggregate pass; the reconciliation gap is the value of unclassified lines.
-    """
+def tier_sums() -> list[Column]:
+    """The sums over labelled lines that the revenue tiers follow from."""
     tt = F.col("transaction_type")
-    agg = txn.agg(
+    return [
         F.coalesce(F.sum("line_value"), F.lit(0).cast("decimal(38,3)")).alias("naive_raw_total"),
         _zero_sum(tt == config.SALE).alias("gross_merchandise_sales"),
         (-_zero_sum(tt == config.CANCELLATION)).alias("returns"),
         _zero_sum(tt == "non_merchandise").alias("non_merchandise_charges"),
         _zero_sum(tt.isin(*config.EXCLUDED_TYPES)).alias("excluded_non_revenue_total"),
-    )
+    ]
+
+
+def revenue_tiers(txn: DataFrame) -> DataFrame:
+    """Gross sales, returns, net, non-merchandise and excluded value, reconciled with the raw total.
+
+    One aggregate pass; the reconciliation gap is the value of unclassified lines.
+    """
+    return tiers_from_sums(txn.agg(*tier_sums()))
+
+
+def tiers_from_sums(agg: DataFrame) -> DataFrame:
+    """The revenue tiers from one row of their sums."""
     dec = "decimal(38,3)"
     return agg.select(
         F.col("naive_raw_total").cast(dec).alias("naive_raw_total"),
@@ -52,13 +62,17 @@ def revenue_tiers(txn: DataFrame) -> DataFrame:
 
 def transaction_type_summary(txn: DataFrame) -> DataFrame:
     """Per type: lines, share, distinct invoices and customers, units and value."""
-    per_type = txn.groupBy("transaction_type").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("invoice").alias("invoices"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("line_value").cast("decimal(38,3)").alias("total_value"))
-    total = txn.agg(F.count(F.lit(1)).alias("_all"))
+    # Lines shrink to invoices and customers once; the distinct counts follow from those.
+    held = materialize(txn.groupBy("transaction_type", "invoice", "customer_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("quantity"),
+        F.sum("line_value").alias("value")))
+    per_type = held.groupBy("transaction_type").agg(
+        F.sum("rows").alias("rows"), F.sum("quantity").alias("total_quantity"),
+        F.sum("value").cast("decimal(38,3)").alias("total_value"))
+    for key, name in (("invoice", "invoices"), ("customer_id", "customers")):
+        per_type = per_type.join(held.groupBy("transaction_type").agg(
+            F.count_distinct(key).alias(name)), "transaction_type")
+    total = held.agg(F.sum("rows").alias("_all"))
     return (per_type.crossJoin(total)
             .select("transaction_type", "rows",
                     (F.col("rows") * 100.0 / F.col("_all")).alias("pct_of_rows"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import customers as cust_ops
@@ -19,11 +19,12 @@ def classify_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     The value that no revenue tier can place is stored beside them, in the same run.
     """
     path = stage_path(spark, data_dir, "transactions")
-    write_stage(stages.Chain(spark, data_dir).classified, path)
-    stored = read_stage(spark, path)
-    write_stage(txn_ops.revenue_tiers(stored).select("reconciliation_diff"),
-                stage_path(spark, data_dir, "reconciliation_gap"))
-    return stored
+    seen = Observation()
+    write_stage(stages.Chain(spark, data_dir).classified.observe(seen, *txn_ops.tier_sums()), path)
+    tiers = txn_ops.tiers_from_sums(spark.createDataFrame(
+        [tuple(seen.get.values())], ", ".join(f"{name} decimal(38,3)" for name in seen.get)))
+    write_stage(tiers.select("reconciliation_diff"), stage_path(spark, data_dir, "reconciliation_gap"))
+    return read_stage(spark, path)
 
 
 def reconciliation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
