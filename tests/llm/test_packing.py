@@ -70,6 +70,37 @@ def test_neighbours_share_terms():
     assert sorted(index.neighbours(0, unused)) == [9, 11]
 
 
+def test_scores_equal_a_full_search():
+    """BM25 term by term, over documents with common, rare and repeated terms."""
+    rng = np.random.default_rng(6)
+    documents = [rng.zipf(1.3, rng.integers(1, 200)).clip(max=900) for _ in range(150)]
+    index = packing.LexicalIndex(documents)
+    n, mean = len(documents), np.mean([len(d) for d in documents])
+    holders = [set(d.tolist()) for d in documents]
+    spread = lambda t: sum(t in h for h in holders)
+    for seed in (0, 7, 149):
+        want = np.zeros(n)
+        for term in holders[seed]:
+            rarity = np.log1p((n - spread(term) + 0.5) / (spread(term) + 0.5))
+            for i, d in enumerate(documents):
+                times = (d == term).sum()
+                norm = packing.K1 * (1 - packing.B + packing.B * len(d) / mean)
+                want[i] += rarity * times * (packing.K1 + 1) / (times + norm)
+        np.testing.assert_allclose(index.scores(seed), want, rtol=1e-5)
+        best = index.neighbours(seed, np.ones(n, dtype=bool))
+        assert sorted(best) == np.flatnonzero(want).tolist()
+        assert np.all(np.diff(want[best]) <= 1e-4)
+        assert index.neighbours(seed, np.ones(n, dtype=bool), most=9) == best[:9]
+
+
+def test_a_window_takes_all_related_documents_first():
+    related = [np.array([5, 10 + i]) for i in range(8)]
+    documents = [related[0], *(np.array([50 + i, 90 + i]) for i in range(8)), *related[1:]]
+    index = packing.LexicalIndex(documents)
+    pieces = list(packing.pack_shard([2] * 16, index.neighbours, window=16))
+    assert {p[0] for p in pieces if p[3] == 0} == {0, *range(9, 16)}
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(df, MODEL).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -32,7 +33,11 @@ def test_random_texts(library, monkeypatch):
               for _ in range(2000)]
     texts += ["".join(rng.choice(a) for _ in range(60)) for a in alphabets for _ in range(100)]
     texts += ["".join(rng.choices(pieces, k=5)) for _ in range(2000)]
-    assert [transducer.count(t) for t in texts] == [len(x) for x in library.encode(texts)]
+    texts += ["".join(rng.choice("日本語中文字的一是不了人我在有") for _ in range(3000)), "né" * 4000]
+    expected = [len(x) for x in library.encode(texts)]
+    assert transducer.count(pa.array(texts)).tolist() == expected
+    assert [transducer.count(pa.array([t]))[0] for t in texts] == expected
+    assert max(map(len, transducer.chunks)) <= token_counts.BLOCK
 
 
 def test_all_documents(spark, sf001, library):

@@ -2,8 +2,8 @@
 
 Each task packs its documents in shards. A shard has an inverted index with BM25
 weights over token ids. The document at the start of a window is the seed; its
-best neighbours that are still unused fill the window. The last one is cut at the
-end, and its rest seeds the next window. So every window is full. What is left at
+best neighbours that are still unused fill the window, found with all its terms. Input
+order decides only when no unused document shares a term. The last one is cut at the end, and its rest seeds the next window. So every window is full. What is left at
 the end of a shard goes into sequences whose lengths are powers of two, which
 need no padding either.
 
@@ -37,8 +37,8 @@ SHARD_TOKENS = 2_000_000
 BLOCK_CHARS = 8_000_000
 # BM25: saturation of repeated terms and weight of the document length.
 K1, B = 1.2, 0.75
-# A seed looks for neighbours by so many of its weightiest terms, and takes up to so many.
-QUERY_TERMS, NEIGHBOURS = 24, 64
+# Terms in more than this share of a shard's documents have a full row of weights.
+COMMON_SHARE = 1 / 16
 # Words whose ids a worker keeps.
 MAX_KNOWN = 800_000
 
@@ -139,20 +139,37 @@ class LexicalIndex:
         self.weights = rarity[self.term_of] * times * (K1 + 1) / (times + norm[self.owners])
         self.ends = np.cumsum(spread)
         self.starts = self.ends - spread
+        # Postings of common terms as rows over all documents, which add up without being gathered.
+        common = np.flatnonzero(spread > max(1, n * COMMON_SHARE))
+        self.row_of = np.full(len(spread), -1)
+        self.row_of[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), n), dtype=np.float32)
+        among = self.row_of[self.term_of]
+        self.rows[among[among >= 0], self.owners[among >= 0]] = self.weights[among >= 0]
         by_owner = np.argsort(self.owners, kind="stable")
         bounds = np.searchsorted(self.owners[by_owner], np.arange(n + 1))
         self.postings_of = lambda d: by_owner[bounds[d]:bounds[d + 1]]
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> list[int]:
-        """Unused documents that share weighty terms with the seed, best first."""
-        own = self.postings_of(seed)
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.weights[own], QUERY_TERMS)[:QUERY_TERMS]]
-        lists = [slice(self.starts[t], self.ends[t]) for t in self.term_of[own]]
-        scores = np.bincount(np.concatenate([self.owners[s] for s in lists]),
-                             np.concatenate([self.weights[s] for s in lists]), self.size) * unused
-        best = np.argsort(-scores, kind="stable")[:NEIGHBOURS]
-        return [int(d) for d in best if scores[d] > 0]
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 score of every document for all terms of the seed."""
+        terms = self.term_of[self.postings_of(seed)]
+        rows = self.row_of[terms]
+        scores = self.rows[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
+        rare = terms[rows < 0]
+        sizes = self.ends[rare] - self.starts[rare]
+        places = np.arange(sizes.sum()) + np.repeat(self.ends[rare] - np.cumsum(sizes), sizes)
+        return scores + np.bincount(self.owners[places], self.weights[places], self.size)
+
+    def neighbours(self, seed: int, unused: np.ndarray, most: int = WINDOW) -> list[int]:
+        """The best unused documents that share a term with the seed, best first.
+
+        No window takes more than ``most``, as every document has a token.
+        """
+        scores = self.scores(seed) * unused
+        best = np.flatnonzero(scores > 0)
+        if len(best) > most:
+            best = best[np.argpartition(-scores[best], most)[:most]]
+        return best[np.lexsort((best, -scores[best]))].tolist()
 
 
 def window_sizes(tokens: int, window: int = WINDOW) -> Iterator[int]:
@@ -169,7 +186,7 @@ def pack_shard(lengths: list[int], neighbours: Callable[[int, np.ndarray], list[
     sizes = window_sizes(sum(lengths), window)
     unused = np.ones(len(lengths), dtype=bool)
     in_order = iter(range(len(lengths)))
-    near: list[int] = []
+    near = iter(())
     sequence, size, filled = 0, next(sizes, 0), 0
     for _ in lengths:
         document = next((d for d in near if unused[d]), None)
@@ -184,10 +201,10 @@ def pack_shard(lengths: list[int], neighbours: Callable[[int, np.ndarray], list[
             length = min(size - filled, lengths[document] - done)
             yield document, done, length, sequence, filled
             done, filled = done + length, filled + length
-        if seeds:
-            near = neighbours(document, unused)
         if filled == size:
-            sequence, size, filled, near = sequence + 1, next(sizes, 0), 0, []
+            sequence, size, filled, near = sequence + 1, next(sizes, 0), 0, iter(())
+        elif seeds:
+            near = iter(neighbours(document, unused))
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
