@@ -33,6 +33,19 @@ def test_odd_texts_read_back(spark):
         assert got[conv]["loss_sha256"] == digest(masked)
 
 
+def test_texts_that_look_like_placeholders_read_back(spark):
+    """A made-up text that says a placeholder stays apart from a real part."""
+    said = "<image:0> <\\image:0> <\\\\:7> [doc:1> <image:x> a < b: 1>"
+    rows = [(1, 0, "user", [("text", said, None, None)]), (2, 0, "user", [("image", None, "a", 1)]),
+            (3, 0, "user", [("<s>:1", None, "a", 1)])]
+    found = chat.format_conversations(spark.createDataFrame(
+        rows, f"conv_id long, turn long, role string, parts {chat.PART_TYPE}"))
+    read = {r["conv_id"]: r for r in found.select(
+        "conv_id", "formatted", chat.read_turns(F.col("formatted"))[0]["text"].alias("text")).collect()}
+    assert read[1]["text"] == said and "<image:0>" not in read[1]["formatted"]
+    assert read[2]["text"] == "<image:0>" and read[3]["text"] == "<_s__1:0>"
+
+
 def test_parts_become_placeholders(spark):
     rows = [(1, 0, "user", [("text", "see ", None, None), ("image", None, "a.png", 256),
                             ("document", None, "b.pdf", None), ("text", None, None, None)]),

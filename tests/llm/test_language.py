@@ -38,8 +38,16 @@ def test_a_prediction_does_not_depend_on_its_neighbours(model):
 
 
 def test_no_labels(spark):
-    with pytest.raises(ValueError, match="no document"):
-        language.fit_languages(spark.createDataFrame([(None, "en")], "text string, lang string"))
+    rows = spark.createDataFrame([(None, "en"), ("some text", None)], "text string, lang string")
+    model = language.fit_languages(rows)
+    found = rows.select(language.predict_language(spark, model, F.col("text")).alias("p"))
+    assert {r["lang"] for r in found.select("p.*").collect()} == {"und"}
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus.identify_languages(spark, str(tmp_path)).count() == 0
 
 
 def test_held_out_accuracy(spark, sf001):

@@ -58,3 +58,13 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(
         f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_copy_with_one_changed_word_leaves_no_fragment(spark):
+    rng = random.Random(4)
+    lines = [" ".join(str(rng.randrange(10**6)) for _ in range(12)) for _ in range(30)]
+    changed = [*lines[:14], f"new {lines[14]}", *lines[15:]]
+    docs = spark.createDataFrame(
+        [(i, "\n".join(t), "en", "web", 1) for i, t in enumerate([lines, changed])], SCHEMA)
+    left = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
+    assert [r["doc_id"] for r in left] == [0]

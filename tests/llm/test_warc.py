@@ -42,6 +42,18 @@ def test_transactions_hold_all_records(spark, scratch_dir):
     assert [r["metadata"][0]["payload"] for r in rows] == ["page-id: 1\r\n", "page-id: 2\r\n"]
 
 
+def test_plan_is_right_after_a_shuffle(spark):
+    pages = spark.range(4000).select(
+        F.col("id").alias("page_id"), F.lit("u").alias("url"),
+        F.repeat(F.concat(F.lit("page "), (F.col("id") % 900).cast("string")), F.lit(30)).alias("html"))
+    planned = warc.plan_captures(pages.repartition(7).join(pages.select("page_id"), "page_id")).collect()
+    ids = {r["record_id"]: r["page_id"] for r in planned}
+    assert len(ids) == 4000
+    for r in planned:
+        first = r["page_id"] % 900
+        assert (r["refers_to"] is None) if r["page_id"] == first else ids[r["refers_to"]] == first
+
+
 def test_empty_table(spark, scratch_dir):
     spark.createDataFrame([], PAGES).write.parquet(f"{scratch_dir}/pages.parquet")
     assert web.archive_pages(spark, scratch_dir).count() == 0

@@ -6,9 +6,9 @@ and token count are recorded as an attachment. A conversation is written as
 
     [INST]role[/INST]text</s>[INST]role[/INST]text</s>...
 
-The three marks may also occur inside a role or text. There each gets a
-backslash after its first character (``[\\INST]``), and a mark that already has
-backslashes there gets one more, so reading back removes exactly one.
+The three marks and placeholders may also occur inside a role or text. There each
+gets a backslash after its first character (``[\\INST]``), and a mark that already
+has backslashes there gets one more, so reading back removes exactly one.
 
 Everything is built from Spark column functions, so all work stays in the JVM.
 """
@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "[INST]", "[/INST]", "</s>"
-_PLAIN_MARK = r"([\[<])(\\*/?(?:INST\]|s>))"
-_ESCAPED_MARK = r"([\[<])\\(\\*/?(?:INST\]|s>))"
+_MARK = r"\\*(?:/?(?:INST\]|s>)|[\p{L}\p{N}_]*:[0-9]+>)"
+_PLAIN_MARK = rf"([\[<])({_MARK})"
+_ESCAPED_MARK = rf"([\[<])\\({_MARK})"
 
 PART_TYPE = "array<struct<kind:string,text:string,ref:string,tokens:bigint>>"
 
@@ -44,14 +45,16 @@ def flatten_parts(parts: Column) -> Column:
     """Visit the parts in order: struct of text, attachments and attachment_tokens.
 
     Parts other than text become ``<kind:n>``, n being the part's position in the
-    message from 0. A null list, part, kind or text contributes nothing.
+    message from 0; characters of a kind other than letters and digits become ``_``.
+    Marks in texts are escaped. A null list, part, kind or text contributes nothing.
     """
     parts = F.coalesce(parts, F.array().cast(PART_TYPE))
     is_text = lambda p: p["kind"] == "text"
-    placeholder = lambda p, i: F.concat(F.lit("<"), p["kind"], F.lit(":"), i.cast("string"),
-                                        F.lit(">"))
+    placeholder = lambda p, i: F.concat(
+        F.lit("<"), F.regexp_replace(p["kind"], r"[^\p{L}\p{N}_]", "_"), F.lit(":"),
+        i.cast("string"), F.lit(">"))
     pieces = F.transform(parts, lambda p, i: F.coalesce(
-        F.when(is_text(p), p["text"]).otherwise(placeholder(p, i)), F.lit("")))
+        F.when(is_text(p), escape_marks(p["text"])).otherwise(placeholder(p, i)), F.lit("")))
     numbered = F.transform(parts, lambda p, i: F.struct(
         placeholder(p, i).alias("placeholder"), p["kind"].alias("kind"), p["ref"].alias("ref"),
         F.coalesce(p["tokens"], F.lit(0)).cast("bigint").alias("tokens")))
@@ -81,8 +84,8 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
     turns = flat.select(
         "conv_id", "turn", "role", "flat",
         F.concat(F.lit(ROLE_OPEN), escape_marks(F.col("role")), F.lit(ROLE_CLOSE)).alias("head"),
-        escape_marks(F.col("flat.text")).alias("body"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "flat.text")
+        F.col("flat.text").alias("body"))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", unescape_marks(F.col("body")))
     placed = turns.select(
         "conv_id", "role", "flat", F.length("body").cast("bigint").alias("length"),
         F.concat("head", "body", F.lit(TURN_END)).alias("piece"), F.length("head").alias("skip"),

@@ -69,8 +69,8 @@ def ngram_buckets(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
 def fit_languages(documents: DataFrame) -> LanguageModel:
     """Fit on every row of ``documents`` whose text and lang are not null.
 
-    The model has one row of 65,536 numbers per distinct lang. Raises ValueError
-    when no row is labelled.
+    The model has one row of 65,536 numbers per distinct lang. When no row is
+    labelled, every text later counts as undetermined.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
@@ -92,7 +92,7 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
               .toPandas())
     if summed.empty:
-        raise ValueError("no document has both a text and a language")
+        return LanguageModel((UNDETERMINED,), np.zeros(1), np.zeros((1, 1 << BUCKET_BITS)))
     table = summed.pivot(index="lang", columns="bucket", values="n").sort_index()
     texts = summed.groupby("lang")["texts"].first().sort_index().to_numpy(float)
     counts = table.to_numpy(float) + 0.5

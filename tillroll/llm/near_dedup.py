@@ -261,8 +261,10 @@ def _compare_with_pivots(crowded: DataFrame, sets: DataFrame, texts: DataFrame,
     dealt = near.join(parts, "pivot").select(
         "pivot", F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").alias("part"), "doc_id")
     blocks = dealt.union(dealt.select("pivot", "part", F.col("pivot").alias("doc_id")).distinct())
-    read = texts.join(blocks.join(sets.select("doc_id", "text_hash"), "doc_id"),
-                      ["doc_id", "text_hash"])
+    # Stored, so that Spark knows its size and broadcasts it as long as it is small: then only
+    # the texts that are compared move.
+    wanted = materialize(blocks.join(sets.select("doc_id", "text_hash"), "doc_id"))
+    read = texts.join(wanted, ["doc_id", "text_hash"])
     grouped = read.groupBy("pivot", "part").agg(F.collect_list(F.struct("doc_id", "text")).alias("m"))
     gaps = grouped.select("pivot", F.col("m.doc_id").alias("ids"), F.col("m.text").alias("texts")) \
         .mapInPandas(compare, "pivot long, doc_id long, linked boolean, gap double")
@@ -362,7 +364,7 @@ def _confirm(clusters: DataFrame, sets: DataFrame, texts: DataFrame, percent: in
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     wanted = clusters.groupBy("doc_id").agg(F.collect_list("cluster").alias("clusters"))
-    chosen = wanted.join(sets.select("doc_id", "text_hash"), "doc_id")
+    chosen = materialize(wanted.join(sets.select("doc_id", "text_hash"), "doc_id"))
     placed = texts.join(chosen, ["doc_id", "text_hash"]).select("doc_id", "text", F.explode("clusters").alias("c"))
     grouped = placed.groupBy("c").agg(F.collect_list(F.struct("doc_id", "text")).alias("m"))
     return grouped.select(F.col("m.doc_id").alias("ids"), F.col("m.text").alias("texts")) \

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.sources.stages import materialize
+
 RECORD_END = "\r\n\r\n"
 CAPTURED = "1970-01-01T00:00:00Z"
 # Salts that spread the captures of one payload over tasks.
@@ -48,11 +50,12 @@ def plan_captures(pages: DataFrame, min_revisit_bytes: int = 100) -> DataFrame:
     the record id of the response that a revisit repeats.
     """
     html = F.coalesce("html", F.lit(""))
-    captures = pages.select(
+    # Stored once: rows that come out of a shuffle would get other numbers in each branch.
+    captures = materialize(pages.select(
         "page_id", "url", html.alias("html"),
         F.octet_length(html).cast("bigint").alias("payload_bytes"),
         F.sha2(html.cast("binary"), 256).alias("payload_digest"),
-        F.monotonically_increasing_id().alias("row"))
+        F.monotonically_increasing_id().alias("row")))
     record_id = lambda page, row: F.concat(
         F.lit("<urn:capture:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"),
         row.cast("string"), F.lit(">"))
