@@ -30,9 +30,13 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that earlier documents hold; a document that has nothing else goes."""
+    """Cut passages that earlier documents hold; what then falls short of the length rule goes.
+
+    Such a rest says little by itself, and being short it would pass for a new document.
+    """
     cut = line_dedup.remove_repeated_lines(docs)
-    left = cut.where("n_removed = 0 or trim(text) <> ''")
+    words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    left = cut.where((F.col("n_removed") == 0) | (words >= quality.QualityLimits().min_words))
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
