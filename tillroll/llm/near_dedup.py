@@ -364,8 +364,10 @@ def _confirm(clusters: DataFrame, sets: DataFrame, texts: DataFrame, percent: in
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     wanted = clusters.groupBy("doc_id").agg(F.collect_list("cluster").alias("clusters"))
-    chosen = materialize(wanted.join(sets.select("doc_id", "text_hash"), "doc_id"))
-    placed = texts.join(chosen, ["doc_id", "text_hash"]).select("doc_id", "text", F.explode("clusters").alias("c"))
+    # Only ids and hashes meet all texts: they are small enough to broadcast for longest.
+    chosen = materialize(wanted.select("doc_id").join(sets.select("doc_id", "text_hash"), "doc_id"))
+    placed = (texts.join(chosen, ["doc_id", "text_hash"]).select("doc_id", "text").join(wanted, "doc_id")
+              .select("doc_id", "text", F.explode("clusters").alias("c")))
     grouped = placed.groupBy("c").agg(F.collect_list(F.struct("doc_id", "text")).alias("m"))
     return grouped.select(F.col("m.doc_id").alias("ids"), F.col("m.text").alias("texts")) \
         .mapInPandas(confirm, "a long, b long")
