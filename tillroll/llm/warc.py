@@ -40,7 +40,8 @@ def _one_line(text: Column) -> Column:
                                 F.lit("\n"), F.lit("%0A")), F.lit(""))
 
 
-def plan_captures(pages: DataFrame, min_revisit_bytes: int = 100) -> DataFrame:
+def plan_captures(pages: DataFrame, min_revisit_bytes: int = 100,
+                  stored: bool = False) -> DataFrame:
     """Decide for each page whether it is archived as a response or as a revisit.
 
     ``pages`` has page_id, url and html; other columns are ignored and a null
@@ -48,14 +49,19 @@ def plan_captures(pages: DataFrame, min_revisit_bytes: int = 100) -> DataFrame:
     the one with the smallest page_id is the response (of repeated ids, one row).
     Adds record_id (unique per row), payload_bytes, payload_digest and refers_to,
     the record id of the response that a revisit repeats.
+
+    Rows are numbered and read twice, so they are stored first: rows that come out of
+    a shuffle would get other numbers the second time. ``stored`` says that ``pages``
+    is read straight from files, which makes the copy needless.
     """
     html = F.coalesce("html", F.lit(""))
-    # Stored once: rows that come out of a shuffle would get other numbers in each branch.
-    captures = materialize(pages.select(
+    captures = pages.select(
         "page_id", "url", html.alias("html"),
         F.octet_length(html).cast("bigint").alias("payload_bytes"),
         F.sha2(html.cast("binary"), 256).alias("payload_digest"),
-        F.monotonically_increasing_id().alias("row")))
+        F.monotonically_increasing_id().alias("row"))
+    if not stored:
+        captures = materialize(captures)
     record_id = lambda page, row: F.concat(
         F.lit("<urn:capture:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"),
         row.cast("string"), F.lit(">"))

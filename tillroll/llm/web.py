@@ -18,7 +18,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     The archives go to a new folder below ``spark.checkpoint.dir``.
     """
     path = f"{checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
-    warc.write_archives(warc.plan_captures(read_table(spark, data_dir, "pages")), path)
+    pages = read_table(spark, data_dir, "pages")
+    warc.write_archives(warc.plan_captures(pages, stored=True), path)
     captures = warc.assemble_transactions(warc.read_archives(spark, path, with_payload=False))
     page_id = F.regexp_extract(F.col("metadata")[0]["payload"], r"page-id: (-?\d+)", 1)
     return captures.select(
