@@ -2,10 +2,11 @@
 
 Each task packs its documents in shards. A shard has an inverted index with BM25
 weights over token ids. The document at the start of a window is the seed; its
-best neighbours that are still unused fill the window, found with all its terms. Input
-order decides only when no unused document shares a term. The last one is cut at the end, and its rest seeds the next window. So every window is full. What is left at
-the end of a shard goes into sequences whose lengths are powers of two, which
-need no padding either.
+best neighbours that are still unused fill the window, found with all its terms.
+Input order decides only when no unused document shares a term. The last one is
+cut at the end, and its rest seeds the next window. So every window is full. What
+is left at the end of a shard goes into sequences whose lengths are powers of two,
+which need no padding either.
 
 Texts aren't shuffled, and a shard's size bounds a task's memory.
 """
