@@ -15,6 +15,7 @@ from tests.lines import frame, line
 from tillroll.operators import customers as cust
 from tillroll.operators.segments import rfm_segments
 from tillroll.operators.transactions import classify_transactions
+from tillroll.plans import rfm, streaming
 from tillroll.sources.tables import FEED_SCHEMA, read_invoice_lines
 from tillroll.streaming import feed, jobs, segments
 
@@ -168,3 +169,15 @@ def test_stored_counts_give_exact_quantiles(spark, scratch_dir):
     assert np.allclose(counts.quantiles("a", probs, 0), np.quantile(values, probs))
     assert counts.quantiles("b", probs, 0) == [1.0] * 5
     assert counts.quantiles("b", probs, -1) == []
+
+
+def test_extract_and_feed_read_as_one_set(spark, sf0001, scratch_dir):
+    spark.conf.set("tillroll.stage.dir", scratch_dir)
+    try:
+        extract = rfm.classify_transactions(spark, sf0001).count()
+        delivered = streaming.feed_dedup_append(spark, sf0001).count()
+        lines = streaming.extract_and_feed_lines(spark, sf0001)
+        found = lines.agg(F.count("*"), F.count("line_ref"), F.count_distinct("line_ref")).first()
+    finally:
+        spark.conf.unset("tillroll.stage.dir")
+    assert tuple(found) == (extract + delivered, delivered, delivered)
