@@ -14,34 +14,57 @@ from pyspark.sql import functions as F
 from tillroll.llm import corpus, likelihood
 
 
-def trie_of(texts: list[str], least: int = 1) -> list[likelihood.Level]:
-    grams = likelihood.byte_grams(texts)[0]
-    counts = []
-    for order in range(likelihood.ORDER + 1):
-        found, times = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_counts=True)
-        counts.append((found[times >= least], times[times >= least]))
-    return likelihood.build_trie(counts, len(grams))
+def plain_log10(learnt: list[str], text: str) -> float:
+    """Prediction by partial matching with exclusion, byte by byte and context by context."""
+    pad = "\n" * likelihood.ORDER
+    body = lambda t: (pad + " ".join(t.lower().split()) + "\n").encode()
+    follows: dict[bytes, Counter] = {}
+    for data in map(body, learnt):
+        for i in range(likelihood.ORDER, len(data)):
+            for order in range(likelihood.ORDER + 1):
+                follows.setdefault(data[i - order:i], Counter())[data[i]] += 1
+    total, data = 0.0, body(text)
+    for i in range(likelihood.ORDER, len(data)):
+        excluded: set[int] = set()
+        for order in range(likelihood.ORDER, -1, -1):
+            seen = follows.get(data[i - order:i])
+            if not seen:
+                continue
+            room = len(seen) + sum(n for b, n in seen.items() if b not in excluded)
+            if data[i] in seen:
+                total += math.log10(seen[data[i]] / room)
+                break
+            total += math.log10(len(seen) / room)
+            excluded |= set(seen)
+        else:
+            total -= math.log10(256 - len(excluded))
+    return total
+
+
+@pytest.mark.parametrize("shared", [0, 40, 1_000_000])
+def test_byte_model_against_a_plain_one(spark, monkeypatch, shared):
+    monkeypatch.setattr(likelihood, "SHARED_GRAMS", shared)
+    rng = random.Random(1)
+    texts = ["".join(rng.choice("abc dé") for _ in range(rng.randint(0, 60))) for _ in range(40)]
+    rows = [*enumerate(texts), (90, "zebra  AB"), (91, "\x00 abc"), (92, "中文 ab"), (93, texts[3])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    learnt = [t for i, t in rows if i % 2]
+    got = likelihood.score_documents(df, F.col("doc_id") % 2 == 1).collect()
+    assert {r["doc_id"]: r["likelihood"]["score"] for r in got} == {
+        i: pytest.approx(plain_log10(learnt, t)) for i, t in rows}
 
 
-@pytest.mark.parametrize("least", [1, 3, 10**9])
-def test_probabilities_sum_to_one(least):
+def test_probabilities_sum_to_one():
     rng = random.Random(1)
     texts = ["".join(rng.choice("abc d") for _ in range(80)) for _ in range(30)] + ["", "é"]
-    levels = trie_of(texts, least)
+    grams = likelihood.byte_grams([likelihood.words_of(t) for t in texts])[0]
+    levels: list[likelihood.Level] = []
+    for n_bytes in range(1, likelihood.ORDER + 2):
+        levels = likelihood.longer_contexts(
+            levels, *likelihood.count_endings(grams, np.ones(len(grams)), n_bytes))
     for context in (b"\n\n\n\n\n", b"\n\nabc", b"c d a", b"zzzzz", b"ab\xc3ab", b"zzzza"):
-        grams = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)])
-        assert np.power(10, likelihood.gram_log10(levels, grams)).sum() == pytest.approx(1)
-
-
-def test_a_text_is_scored_alone():
-    levels = trie_of(["the cat sat", "the dog sat on the cat"])
-    texts = ["the cat", "", "a", "THE  cat\n", "the dog sat"]
-    def scores(part):
-        grams, starts = likelihood.byte_grams(part)
-        return np.add.reduceat(likelihood.gram_log10(levels, grams), starts)
-    together = scores(texts)
-    np.testing.assert_allclose(together, [scores([t])[0] for t in texts])
-    assert together[0] == together[3]
+        after = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)])
+        assert np.power(10, likelihood.gram_log10(levels, after)).sum() == pytest.approx(1)
 
 
 def plain_base(rows: list[tuple], training: list[str]) -> dict:
@@ -59,8 +82,7 @@ def test_base_score(spark, monkeypatch, shared_words):
     monkeypatch.setattr(likelihood, "SHARED_WORDS", shared_words)
     rows = [(1, "a b c a"), (2, "A d"), (3, None), (4, ""), (5, "new Words é"), (6, "a " * 30_000)]
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, likelihood int")
-    training = df.where("doc_id < 5")
-    got = likelihood.score_documents(df, training).collect()
+    got = likelihood.score_documents(df, F.col("doc_id") < 5).collect()
     assert {r["doc_id"]: tuple(r["likelihood"])[:4] for r in got} == plain_base(
         rows, [t for i, t in rows if i < 5])
     assert all(r["likelihood"]["score"] < 0 for r in got)
@@ -68,17 +90,23 @@ def test_base_score(spark, monkeypatch, shared_words):
 
 def test_no_training_texts(spark):
     df = spark.createDataFrame([(1, "ab")], "doc_id long, text string")
-    row = likelihood.score_documents(df, df.where("false")).first()["likelihood"]
+    row = likelihood.score_documents(df, F.lit(False)).first()["likelihood"]
     assert row["n_known"] == 0 and row["train_tokens"] == 0
     assert row["score"] == pytest.approx(-3 * math.log10(256))
 
 
+def test_no_documents(spark):
+    df = spark.createDataFrame([], "doc_id long, text string")
+    assert likelihood.score_documents(df, F.lit(True)).collect() == []
+
+
 def test_held_out_texts_are_likelier_than_backwards(spark, sf001):
-    documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
-    held_out = documents.where("doc_id % 5 = 1")
-    both = held_out.withColumn("backwards", F.lit(False)).unionByName(
-        held_out.select("doc_id", F.reverse("text").alias("text"), F.lit(True).alias("backwards")))
-    scored = likelihood.score_documents(both, documents.where("doc_id % 5 <> 1"))
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").select(
+        "doc_id", "text", F.lit(False).alias("backwards"))
+    held_out = F.col("doc_id") % 5 == 1
+    reverse = documents.where(held_out).select("doc_id", F.reverse("text").alias("text"),
+                                               F.lit(True).alias("backwards"))
+    scored = likelihood.score_documents(documents.unionByName(reverse), ~held_out).where(held_out)
     score = lambda backwards: F.max(F.when(F.col("backwards") == backwards, F.col("likelihood.score")))
     better = scored.groupBy("doc_id").agg((score(False) > score(True)).alias("better"))
     assert better.agg(F.avg(F.col("better").cast("double"))).first()[0] > 0.95

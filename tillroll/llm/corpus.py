@@ -75,7 +75,7 @@ def score_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with models learnt from four of five id folds."""
     held_out = id_fold(F.col("doc_id"), 5) == 1
     documents = read_documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
-    scored = likelihood.score_documents(documents, documents.where("not held_out"))
+    scored = likelihood.score_documents(documents, ~F.col("held_out"))
     return scored.select("doc_id", "held_out", "likelihood.*")
 
 
