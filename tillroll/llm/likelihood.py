@@ -165,11 +165,11 @@ def score_grams(counted: DataFrame) -> DataFrame:
     65,792 entries.
     """
     pairs = (counted.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram"))
-             .agg(F.sum("learnt").alias("learnt")).where("learnt > 0").toPandas())
+             .agg(F.sum("learnt").alias("learnt")).where("learnt > 0").toArrow())
     roots: list[Level] = []
     for n_bytes in (1, 2):
         roots = longer_contexts(roots, *count_endings(
-            pairs["gram"].to_numpy(np.int64), pairs["learnt"].to_numpy(np.int64), n_bytes))
+            pairs["gram"].to_numpy(), pairs["learnt"].to_numpy(), n_bytes))
 
     def score(branches: pd.DataFrame) -> pd.DataFrame:
         grams, times = branches["gram"].to_numpy(), branches["learnt"].to_numpy()
@@ -216,12 +216,12 @@ def score_documents(documents: DataFrame, learnt: Column) -> DataFrame:
     grams = materialize(score_grams(counted.where("gram is not null")))
     all_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     room = all_tokens + 0.5 * (distinct + 1)
-    frequent = most_frequent(words, SHARED_WORDS).toPandas()
+    frequent = most_frequent(words, SHARED_WORDS).toArrow().to_pandas()
     shared_words = spark.sparkContext.broadcast(
         dict(zip(frequent["word"].str.encode("utf-8"), np.log10((frequent["n"] + 0.5) / room))))
-    frequent = most_frequent(grams, SHARED_GRAMS).toPandas()
+    frequent = most_frequent(grams, SHARED_GRAMS).select("gram", "log10").toArrow()
     shared_grams = spark.sparkContext.broadcast(
-        (frequent["gram"].to_numpy(np.int64), frequent["log10"].to_numpy(float)))
+        (frequent["gram"].to_numpy(), frequent["log10"].to_numpy()))
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weight = shared_words.value
