@@ -138,14 +138,18 @@ def count_corpus(documents: DataFrame, learnt: Column) -> DataFrame:
         for batch in batches:
             texts, learns = batch["text"].tolist(), batch["learns"].to_numpy(bool)
             times: Counter = Counter({b"": int(learns.sum())})
-            for part in text_blocks(texts, 8_000_000):
+            parts = []
+            for part in text_blocks(texts):
                 words = [words_of(t) for t in texts[part]]
                 for own, learn in zip(words, learns[part]):
                     if learn:
                         times.update(own)
                 grams, starts = byte_grams(words)
                 marks = np.repeat(learns[part], np.diff(np.append(starts, len(grams))))
-                found, n = np.unique(grams << 1 | marks, return_counts=True)
+                parts.append(np.unique(grams << 1 | marks, return_counts=True))
+            if parts:
+                found, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
                 yield pd.DataFrame({"gram": found >> 1, "word": None, "learnt": n * (found & 1),
                                     "n": n})
             n = list(times.values())
