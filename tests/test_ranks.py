@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.operators.ranks import exact_quantiles, value_ranks
+from tillroll.operators.ranks import exact_quantiles, value_counts, value_ranks, with_mid_ranks
 
 
 def _data(seed, n, levels):
@@ -55,3 +56,21 @@ def test_several_buckets_per_group_match_numpy(spark):
         assert got[g] == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12, abs=1e-12)
         for v in set(xs):
             assert ranked[(g, v)] == (xs.count(v), bisect.bisect_left(xs, v))
+
+
+def test_rows_of_a_frequent_value_spread_over_tasks(spark):
+    rows = [(0.0 if i % 10 else i / 7, i) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "x double, i int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = with_mid_ranks(df, value_counts(df, "x"), "x", "rank")
+        got = ranked.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    zeros = sum(x == 0 for x, _ in rows)
+    place = {x: zeros + 1.0 + k for k, x in enumerate(sorted(x for x, _ in rows if x))}
+    assert {r["i"]: r["rank"] for r in got} == {i: place.get(x, (zeros + 1) / 2) for x, i in rows}
+    tasks = [sum(r["task"] == t for r in got) for t in range(8)]
+    assert max(tasks) < 1.3 * len(rows) / 8

@@ -32,6 +32,9 @@ from pyspark.sql import types as T
 
 from tillroll.sources.stages import materialize
 
+# Values that one in this many rows holds, of which there are as many at most, count as frequent.
+FREQUENT_ONE_IN = 1000
+
 
 def _buckets(df: DataFrame) -> int:
     return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -123,6 +126,26 @@ def mid_rank(below: Column | str = "below", t: Column | str = "t") -> Column:
     return below.cast("double") + (t.cast("double") + 1.0) / 2.0
 
 
+def with_mid_ranks(rows: DataFrame, counts: DataFrame, value: str, name: str,
+                   by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` and, as ``name``, the mid-rank of their ``value`` within each group.
+
+    ``counts`` holds (by..., value, t) as from :func:`value_counts`. Frequent
+    values get their ranks from a broadcast table, and their rows are dealt over
+    all tasks of the join that ranks the others. Values and group keys must not be null.
+    """
+    layout = _Layout(counts, value, by)
+    least = sum(layout.sizes.values()) / FREQUENT_ONE_IN
+    ranks = layout.ranked().select(*by, value, "t", mid_rank().alias("_rank"))
+    frequent = ranks.where(F.col("t") >= least).select(*by, value, F.col("_rank").alias("_known"))
+    others = ranks.where(F.col("t") < least).select(*by, value, "_rank",
+                                                    F.xxhash64(value).alias("_deal"))
+    deal = F.when(F.col("_known").isNull(), F.xxhash64(value)).otherwise(F.xxhash64(*rows.columns))
+    return (rows.join(F.broadcast(frequent), [*by, value], "left").withColumn("_deal", deal)
+            .join(others, [*by, value, "_deal"], "left")
+            .select(*rows.columns, F.coalesce("_known", "_rank").alias(name)))
+
+
 def tie_term(t: Column | str = "t") -> Column:
     """sum(t^3 - t) over tie groups, in double so it cannot overflow."""
     t = F.col(t) if isinstance(t, str) else t

@@ -20,7 +20,9 @@ from tillroll.functions.special import (
 )
 from tillroll.operators.ranks import (
     mid_rank, quantiles_from_counts, ranks_from_counts, tie_term, value_counts, value_ranks,
+    with_mid_ranks,
 )
+from tillroll.sources.stages import materialize
 
 
 def _keys(by: Sequence[str]) -> list[str]:
@@ -35,11 +37,10 @@ def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame
     by = _keys(by)
     base = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
             .select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")))
-    pairs = base.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_c"))
-    rx = ranks_from_counts(pairs.groupBy(*by, "_x").agg(F.sum("_c").alias("t")), "_x", by)
-    ry = ranks_from_counts(pairs.groupBy(*by, "_y").agg(F.sum("_c").alias("t")), "_y", by)
-    joined = (pairs.join(rx.select(*by, "_x", mid_rank().alias("_rx")), [*by, "_x"])
-              .join(ry.select(*by, "_y", mid_rank().alias("_ry")), [*by, "_y"]))
+    pairs = materialize(base.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_c")))
+    counts = lambda value: pairs.groupBy(*by, value).agg(F.sum("_c").alias("t"))
+    joined = with_mid_ranks(pairs, counts("_x"), "_x", "_rx", by)
+    joined = with_mid_ranks(joined, counts("_y"), "_y", "_ry", by)
     c = F.col("_c").cast("double")
     sums = joined.groupBy(*by).agg(
         F.sum(c).alias("_n"), F.sum(c * F.col("_rx")).alias("_sx"),
