@@ -4,23 +4,35 @@ from __future__ import annotations
 
 import random
 
+import regex
+
 from tillroll.llm import line_dedup
 
 SCHEMA = "doc_id long, text string, n_lines string, start long"
 
 
+def plain_lines(text: str) -> list[tuple]:
+    found = []
+    for line in regex.split(r"(?<=\n)", text):
+        long = len(line) >= line_dedup.LONG_LINE
+        found += [(x, long) for x in (regex.split(line_dedup.CLAUSE_END, line) if long else [line])]
+    return found
+
+
 def plain_removal(rows: list[tuple]) -> dict:
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
-        lines = text.split("\n")
-        filled = [i for i, line in enumerate(lines) if line.strip()]
+        lines = plain_lines(text)
+        filled = [i for i, (line, _) in enumerate(lines) if line.strip()]
         gone = set()
-        for a, b, c in zip(filled, filled[1:], filled[2:]):
-            window = tuple(lines[i].strip() for i in (a, b, c))
+        for at in zip(filled, filled[1:], filled[2:]):
+            window = "\n".join(lines[i][0].strip() for i in at)
+            if any(lines[i][1] for i in at) and len(window) < line_dedup.PART_WINDOW:
+                continue
             if window in seen:
-                gone.update(range(a, c + 1))
+                gone.update(range(at[0], at[2] + 1))
             seen.add(window)
-        kept[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        kept[doc_id] = "".join(line for i, (line, _) in enumerate(lines) if i not in gone)
     return kept
 
 
@@ -41,9 +53,23 @@ def test_against_plain_removal(spark):
     assert {r["doc_id"]: r["text"] for r in got} == plain_removal(rows)
     originals = dict(rows)
     for r in got:
-        assert r["n_lines"] == len(originals[r["doc_id"]].split("\n"))
-        left = len(r["text"].split("\n")) if r["text"] or r["n_removed"] < r["n_lines"] else 0
-        assert r["n_removed"] == r["n_lines"] - left
+        assert r["n_lines"] == len(plain_lines(originals[r["doc_id"]]))
+        assert (r["n_removed"] > 0) == (r["text"] != originals[r["doc_id"]])
+
+
+def test_passages_inside_long_lines(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    passage = " ".join(words(9) + mark for mark in ".,.;.,")
+    phrase = "On the other hand, as they say, it may be."
+    rows = [(i, f"{words(12)}. {passage} {words(15)}.") for i in range(3)]
+    rows += [(10 + i, f"{words(15)}. {phrase} {words(15)}.") for i in range(3)]
+    rows += [(20, f"J. R. Doe, 五十，六十。{words(30)}.\n\n"), (21, "a, b. c! " * 40)]
+    got = {r["doc_id"]: r["text"] for r in run(spark, rows)}
+    assert got == plain_removal(rows)
+    assert got[0] == rows[0][1]
+    assert all(got[i] == rows[i][1].replace(passage + " ", "") for i in (1, 2))
+    assert all(got[doc_id] == text for doc_id, text in rows[3:7])
 
 
 def test_nulls_and_repeated_rows(spark):

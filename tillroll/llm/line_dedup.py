@@ -4,6 +4,10 @@ Every three consecutive lines with text form a window. Of equal windows anywhere
 in the corpus the first stays (by document id, then position) and the lines of
 all later ones go. Overlapping windows merge, so a long passage goes as a whole,
 and each distinct line survives where it occurs first.
+
+Prose often has whole paragraphs on one line. A long line is therefore broken after
+its clauses, and each part counts as a line. Three such parts can be a common phrase,
+so a window with parts in it also needs a minimum length.
 """
 
 from __future__ import annotations
@@ -11,11 +15,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.plans.stages import materialize
+
 WINDOW_LINES = 3
+# Lines from this many characters on are broken after their clauses.
+LONG_LINE = 80
+# Characters that a window with parts of broken lines has at least, about 20 words.
+PART_WINDOW = 100
+# Clauses end in a mark after a word of three letters or more, which passes over initials.
+CLAUSE_END = r"(?<=[\p{L}\p{M}]{3}[.!?,;:]\s)|(?<=[。！？，；：])"
 
 
 def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+    """The lines of a text with their line breaks, as structs of line and part."""
+    def parts(line: Column) -> Column:
+        broken = F.transform(F.split(line, CLAUSE_END),
+                             lambda x: F.struct(x.alias("line"), F.lit(True).alias("part")))
+        whole = F.array(F.struct(line.alias("line"), F.lit(False).alias("part")))
+        return F.when(F.length(line) >= LONG_LINE, broken).otherwise(whole)
+
+    return F.flatten(F.transform(F.split(text, r"(?<=\n)"), parts))
 
 
 def line_windows(texts: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
@@ -24,8 +43,9 @@ def line_windows(texts: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     Lines count without white space at their ends, and blank lines are passed
     over. Texts with fewer lines have no window.
     """
-    numbered = F.transform(_lines(F.col("text")), lambda line, i: F.struct(
-        i.alias("at"), F.regexp_replace(line, r"^\s+|\s+$", "").alias("line")))
+    numbered = F.transform(_lines(F.col("text")), lambda x, i: F.struct(
+        i.alias("at"), F.regexp_replace(x["line"], r"^\s+|\s+$", "").alias("line"),
+        x["part"].alias("part")))
     filled = texts.select("document", F.filter(numbered, lambda x: x["line"] != "").alias("lines"))
     starts = F.sequence(F.lit(1), F.size("lines") - size + 1)
     window = F.slice("lines", F.col("first"), size)
@@ -34,8 +54,11 @@ def line_windows(texts: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
             .select("document", window.alias("window"))
             .select("document", F.col("window")[0]["at"].alias("start"),
                     F.col("window")[size - 1]["at"].alias("end"),
-                    F.unhex(F.md5(F.array_join("window.line", "\n").cast("binary")))
-                    .alias("digest")))
+                    F.array_contains("window.part", True).alias("parts"),
+                    F.array_join("window.line", "\n").alias("content"))
+            .where(~F.col("parts") | (F.length("content") >= PART_WINDOW))
+            .select("document", "start", "end",
+                    F.unhex(F.md5(F.col("content").cast("binary"))).alias("digest")))
 
 
 def later_occurrences(windows: DataFrame) -> DataFrame:
@@ -50,14 +73,15 @@ def later_occurrences(windows: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """All rows and columns of ``documents``, with later occurrences cut out of ``text``.
 
-    Adds n_lines and n_removed; columns of these names are replaced. Only doc_id
+    Adds n_lines and n_removed, which count the parts of a broken line one by one;
+    columns of these names are replaced. Only doc_id
     and text decide. Rows with equal id and text count as one document, so they
     come out equal. A null text stays null, with no lines. A text that repeats
     earlier documents entirely becomes empty.
     """
     document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     texts = documents.select(document.alias("document"), "text").where("text is not null")
-    removed = (later_occurrences(line_windows(texts)).groupBy("document")
+    removed = (later_occurrences(materialize(line_windows(texts))).groupBy("document")
                .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
                .select(F.col("document.doc_id").alias("id"), "document.text_hash", "spans"))
     rows = documents.select(F.struct(*documents.columns).alias("row"),
@@ -68,7 +92,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"])))
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
+        F.array_join(F.transform(stay, lambda i: F.get(lines, i)["line"]), ""))
     count = lambda n: F.coalesce(n, F.lit(0)).cast("bigint")
     others = [F.col("row")[c].alias(c) for c in documents.columns
               if c not in ("text", "n_lines", "n_removed")]
