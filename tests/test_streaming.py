@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillroll.operators import customers as cust
 from tillroll.operators.segments import rfm_segments
 from tillroll.operators.transactions import classify_transactions
 from tillroll.plans import rfm, streaming
+from tillroll.session import stage_path
 from tillroll.sources.tables import FEED_SCHEMA, read_invoice_lines
 from tillroll.streaming import feed, jobs, segments
 
@@ -181,3 +183,23 @@ def test_extract_and_feed_read_as_one_set(spark, sf0001, scratch_dir):
     finally:
         spark.conf.unset("tillroll.stage.dir")
     assert tuple(found) == (extract + delivered, delivered, delivered)
+
+
+@pytest.mark.parametrize("job, place", [
+    (streaming.feed_customer_segments, "customer_segments"),
+])
+def test_small_feed_files_share_a_batch(spark, scratch_dir, job, place):
+    """A batch has a fixed cost, so its number follows the volume of the feed, not its files."""
+    data = os.path.join(scratch_dir, "data")
+    frame(spark, [line("800", "10001", 2, "2011-11-01 10:00", 3, 7)]).write.parquet(
+        f"{data}/invoice_lines.parquet")
+    for rows in (FILE_1, FILE_2):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{data}/line_feed.parquet")
+    spark.conf.set("tillroll.stage.dir", f"{scratch_dir}/stages")
+    try:
+        assert job(spark, data).count() > 0
+        batches = os.listdir(stage_path(spark, data, f"_progress/{place}/commits"))
+    finally:
+        spark.conf.unset("tillroll.stage.dir")
+    assert [b for b in batches if b.isdigit()] == ["0"]

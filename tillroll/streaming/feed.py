@@ -24,13 +24,20 @@ from tillroll.sources.tables import FEED_SCHEMA
 FEED_LINE_COLUMNS = ("line_ref", "invoice", "stock_code", "description", "quantity", "invoice_ts",
                      "price", "customer_id", "country", "first_arrived_at", "transaction_type",
                      "line_value")
+# Bytes of feed files that one micro-batch takes when it isn't told how many files to take.
+BATCH_BYTES = 512 * 1024 * 1024
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The feed files under ``source`` (a folder or a glob) as a stream."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+def feed_stream(spark: SparkSession, source: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The feed files under ``source`` (a folder or a glob) as a stream.
+
+    With None for ``files_per_trigger``, a batch takes files up to BATCH_BYTES. A batch has
+    a fixed cost, so many small files are then read in a few batches.
+    """
+    limit = (("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None
+             else ("maxFilesPerTrigger", files_per_trigger))
+    return spark.readStream.schema(FEED_SCHEMA).option(*limit).parquet(source)
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -80,7 +87,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def run_deduplicated(spark: SparkSession, source: str, checkpoint: str,
                      on_lines: Callable[[DataFrame, int], None],
-                     files_per_trigger: int = 1) -> None:
+                     files_per_trigger: int | None = 1) -> None:
     """Hand ``on_lines`` the new labelled lines of each batch available now, and stop.
 
     Computing the lines updates the state, so ``on_lines`` runs them once: it writes them,
@@ -95,7 +102,7 @@ def run_deduplicated(spark: SparkSession, source: str, checkpoint: str,
 
 
 def append_feed_lines(spark: SparkSession, source: str, stage: str, checkpoint: str,
-                      files_per_trigger: int = 1) -> DataFrame:
+                      files_per_trigger: int | None = 1) -> DataFrame:
     """Append each new deduplicated, labelled feed line to the stage exactly once."""
     def write(lines: DataFrame, batch_id: int) -> None:
         lines.write.mode("overwrite").parquet(batch_path(stage, batch_id))

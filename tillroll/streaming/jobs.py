@@ -78,7 +78,7 @@ def classify_feed(feed: DataFrame) -> DataFrame:
 
 
 def incremental_customer_upsert(spark: SparkSession, txn: DataFrame, source: str, root: str,
-                                checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                                checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Customer table over the extract plus every deduplicated feed line, merged per batch."""
     store = CustomerUpsert(spark, root)
     store.initial(txn)
@@ -96,7 +96,7 @@ def _on_time(close_days: int):
 
 
 def daily_revenue(spark: SparkSession, source: str, root: str, checkpoint: str,
-                  close_days: int = 3, files_per_batch: int = 1) -> DataFrame:
+                  close_days: int = 3, files_per_batch: int | None = 1) -> DataFrame:
     """Daily gross sales, returns and net sales of on-time feed lines.
 
     A line is on time when it arrives before its invoice date plus
@@ -184,7 +184,7 @@ def daily_view(spark: SparkSession, root: str, close_days: int = 3) -> DataFrame
 
 
 def monthly_activity(spark: SparkSession, txn: DataFrame, source: str, root: str,
-                     checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                     checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Distinct (customer, sale month) pairs over the extract and the feed, with cohorts.
 
     The stored table holds only the pairs, appended per batch after dropping

@@ -211,7 +211,7 @@ class SegmentFeed:
 
 
 def customer_segments(spark: SparkSession, txn: DataFrame, source: str, root: str, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = 1) -> DataFrame:
     """Segments over the extract plus every deduplicated feed line, and who moved since the extract."""
     feed = SegmentFeed(spark, root)
     feed.start(txn)
