@@ -187,6 +187,7 @@ def test_extract_and_feed_read_as_one_set(spark, sf0001, scratch_dir):
 
 @pytest.mark.parametrize("job, place", [
     (streaming.feed_customer_segments, "customer_segments"),
+    (streaming.streaming_monthly_activity, "monthly_activity"),
     (streaming.incremental_customer_upsert, "customer_upsert"),
 ])
 def test_small_feed_files_share_a_batch(spark, scratch_dir, job, place):
