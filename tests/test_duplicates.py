@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.lines import frame, line
 from tillroll.functions.digests import row_digest
 from tillroll.operators import profiling
-from tillroll.operators.transactions import BUSINESS_KEY
+from tillroll.operators.transactions import (
+    BUSINESS_KEY, classify_transactions, duplicate_revenue_impact,
+)
 from tillroll.sources.tables import LINE_COLUMNS
 
 
@@ -38,3 +40,10 @@ def test_duplicate_lines_are_shuffled_as_digests(spark):
     assert _shuffled_by(found).isdisjoint(LINE_COLUMNS)
     assert {r["basis"]: (r["duplicate_rows"], r["extra_rows"]) for r in found.collect()} == {
         "all_columns": (2, 1), "business_key": (3, 2)}
+
+
+def test_repeated_sales_are_shuffled_as_digests(spark):
+    found = duplicate_revenue_impact(classify_transactions(_lines(spark)))
+    assert _shuffled_by(found).isdisjoint(LINE_COLUMNS)
+    row = found.first()
+    assert (row["sale_revenue_all"], row["sale_revenue_dedup"], row["duplicate_sale_rows"]) == (24, 12, 2)
