@@ -239,6 +239,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 32
         for ids, tokens in shards(batches):
+            # Arrow keeps the memory of encoded blocks, also while the worker waits for a next task.
+            pa.default_memory_pool().release_unused()
             pieces = pd.DataFrame(
                 pack_shard([len(t) for t in tokens], LexicalIndex(tokens).neighbours),
                 columns=["document", "start", "length", "sequence_id", "offset"])
