@@ -10,7 +10,7 @@ from tests.lines import frame, line
 from tillroll.functions.digests import row_digest
 from tillroll.operators import profiling
 from tillroll.operators.transactions import (
-    BUSINESS_KEY, classify_transactions, duplicate_revenue_impact,
+    BUSINESS_KEY, classify_transactions, duplicate_revenue_impact, repeated_lines,
 )
 from tillroll.sources.tables import LINE_COLUMNS
 
@@ -47,3 +47,38 @@ def test_repeated_sales_are_shuffled_as_digests(spark):
     assert _shuffled_by(found).isdisjoint(LINE_COLUMNS)
     row = found.first()
     assert (row["sale_revenue_all"], row["sale_revenue_dedup"], row["duplicate_sale_rows"]) == (24, 12, 2)
+
+
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"hashpartitioning\(.*", plan)
+
+
+def test_lines_are_shuffled_once_for_both_counts_and_not_grouped_before(spark):
+    found = profiling.profile_duplicates(_lines(spark), BUSINESS_KEY)
+    assert len(_shuffles(found)) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("hashpartitioning("):].split("\n:")[0].split("BroadcastExchange")[0]
+    assert "Aggregate" not in below
+
+
+def test_repeated_lines_serve_both_reports(spark):
+    one = line("800", "10001", 2, "2011-11-01 10:00", 3, 7)
+    other = line("800", "10001", 2, "2011-11-01 10:00", 3, 7, desc="OTHER")
+    back = line("C801", "10001", -1, "2011-11-02 10:00", 3, 7)
+    lines = frame(spark, [one, one, one, other, other, back, back,
+                          line("802", "10001", 1, "2011-11-03 10:00", 5, None)])
+    txn = classify_transactions(lines)
+    repeated = repeated_lines(txn)
+    assert sorted((r["key_rows"], r["copy_rows"], r["extra_copies"], r["key_value"])
+                  for r in repeated.collect() if r["key_value"]) == [(5, 5, 3, 6)]
+    for alone, shared in (
+            (profiling.profile_duplicates(lines, BUSINESS_KEY),
+             profiling.profile_duplicates(lines, BUSINESS_KEY, repeated)),
+            (duplicate_revenue_impact(txn), duplicate_revenue_impact(txn, repeated))):
+        assert sorted(alone.collect()) == sorted(shared.collect())
+    assert {r["basis"]: (r["duplicate_rows"], r["extra_rows"])
+            for r in profiling.profile_duplicates(lines, BUSINESS_KEY, repeated).collect()} == {
+        "all_columns": (7, 4), "business_key": (7, 5)}
+    row = duplicate_revenue_impact(txn, repeated).first()
+    assert (row["sale_revenue_all"], row["sale_revenue_dedup"], row["duplicate_sale_rows"]) == (35, 11, 4)

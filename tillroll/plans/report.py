@@ -15,7 +15,7 @@ from tillroll.operators import value as val_ops
 from tillroll.plans import stages
 from tillroll.plans.value import combined_pinned
 from tillroll.session import stage_path
-from tillroll.sources.stages import path_exists
+from tillroll.sources.stages import materialize, path_exists
 
 BASE_RATE = 0.20
 
@@ -97,6 +97,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = stages.Chain(spark, data_dir)
     lines = chain.lines
     txn = chain.classified
+    # Both sections on duplicates follow from the few lines that share their key.
+    repeated = materialize(txn_ops.repeated_lines(txn))
     negative = prof.profile_negative_prices(lines)
     neg_path = stage_path(spark, data_dir, "dq_negative_price_lines")
     negative.write.mode("overwrite").parquet(neg_path)
@@ -112,8 +114,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "top_countries": report.section_array(prof.profile_top_values(lines), "top_countries",
                                               ["rank"]),
         "missing": report.section_array(prof.profile_missing(lines), "missing", ["column_name"]),
-        "duplicates": report.section_array(prof.profile_duplicates(lines, txn_ops.BUSINESS_KEY),
-                                           "duplicates", ["basis"]),
+        "duplicates": report.section_array(
+            prof.profile_duplicates(lines, txn_ops.BUSINESS_KEY, repeated), "duplicates", ["basis"]),
         "signs": report.section_array(prof.profile_signs(lines), "signs", ["measure"]),
         "prefix_by_sign": report.section_array(prof.profile_prefix_by_sign(lines),
                                                "prefix_by_sign", ["prefix"]),
@@ -127,7 +129,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_types": report.section_array(txn_ops.transaction_type_summary(txn),
                                                   "transaction_types", ["transaction_type"]),
         "revenue_tiers": report.section_struct(txn_ops.revenue_tiers(txn), "revenue_tiers"),
-        "duplicate_revenue": report.section_struct(txn_ops.duplicate_revenue_impact(txn),
+        "duplicate_revenue": report.section_struct(txn_ops.duplicate_revenue_impact(txn, repeated),
                                                    "duplicate_revenue"),
     })
     path = stage_path(spark, data_dir, "data_quality_report")
