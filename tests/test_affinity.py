@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same
 from tests.lines import frame, line
-from tillroll.operators.affinity import product_affinity
+from tillroll.operators.affinity import _pair_counts, product_affinity
 from tillroll.operators.transactions import classify_transactions
 
 COLUMNS = ["stock_code_a", "stock_code_b", "pair_invoices", "invoices_a", "invoices_b",
@@ -51,3 +51,24 @@ def test_matches_a_count_of_every_pair(spark, block):
 
 def test_no_lines(spark):
     assert product_affinity(classify_transactions(frame(spark, []))).count() == 0
+
+
+@pytest.mark.parametrize("frequent, block", [(2, 200), (8, 4), (4096, 4)])
+def test_frequent_and_other_codes_are_counted_alike(spark, frequent, block):
+    rng = random.Random(7)
+    codes = [f"4{i:04}" for i in range(14)]
+    baskets = {str(i): {c for k, c in enumerate(codes) if rng.random() < 2 / (2 + k)} or {codes[0]}
+               for i in range(80)}
+    rows = [line(inv, code, 1, "2011-01-01 10:00", 2, None) for inv, held in baskets.items()
+            for code in held]
+    txn = classify_transactions(frame(spark, rows))
+    got = product_affinity(txn, min_invoices=3, block=block, frequent=frequent)
+    want = every_pair(baskets, 3)
+    assert want
+    assert_same([r.asDict() for r in got.collect()], want, COLUMNS)
+
+
+def test_counts_of_several_tasks_add_up(spark):
+    baskets = spark.createDataFrame([(list(range(30)), 0)] * 6, "codes array<long>, own int").repartition(3)
+    counts = _pair_counts(baskets, 20).collect()
+    assert sorted(counts) == [(a, b, 6) for a, b in combinations(range(30), 2)]
